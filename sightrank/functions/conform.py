@@ -85,3 +85,25 @@ def conform_late_detections(df: DataFrame) -> DataFrame:
         F.col(S.ITEM),
         id_or_zero(S.TIME),
     )
+
+
+# SQL statements of the same bindings, over tables named detections and
+# geolocations; the tests run them in a second engine as an independent check.
+CONFORMED_CTE = """conformed AS (
+  SELECT COALESCE(geographical_location_oid, 0) AS geographical_location_oid,
+         COALESCE(video_camera_oid, 0) AS video_camera_oid,
+         COALESCE(detection_oid, 0) AS detection_oid,
+         item_name,
+         COALESCE(timestamp_detected, 0) AS timestamp_detected
+  FROM detections
+)"""
+
+LOCS_CTE = """locs AS (
+  SELECT COALESCE(geographical_location_oid, 0) AS geographical_location_oid,
+         geographical_location
+  FROM geolocations
+)"""
+
+CONFORM_DETECTIONS_SQL = f"WITH {CONFORMED_CTE} SELECT * FROM conformed"
+
+CONFORM_LOCATIONS_SQL = f"WITH {LOCS_CTE} SELECT * FROM locs"

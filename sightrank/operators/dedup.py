@@ -41,3 +41,17 @@ def dedup_detections(detections: DataFrame) -> DataFrame:
     with the earliest time, then the smallest item name, null item last.
     """
     return keep_one(detections, S.DETECTION_KEY, survivor_order())
+
+
+# The survivors as SQL, built on the ``conformed`` statement of
+# functions.conform.
+SURVIVORS_CTE = """survivors AS (
+  SELECT geographical_location_oid, video_camera_oid, detection_oid, item_name,
+         timestamp_detected
+  FROM (
+    SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY detection_oid, video_camera_oid, geographical_location_oid
+        ORDER BY timestamp_detected, item_name NULLS LAST) AS copy_no
+    FROM conformed
+  ) WHERE copy_no = 1
+)"""

@@ -55,3 +55,16 @@ def unmatched_detections(survivors: DataFrame, locations: DataFrame) -> DataFram
         F.min(S.TIME).alias("first_detected"),
         F.max(S.TIME).alias("last_detected"),
     )
+
+
+# The unique dimension as SQL, built on the ``locs`` statement of
+# functions.conform.
+NAMES_CTE = """names AS (
+  SELECT geographical_location_oid, MAX(geographical_location) AS geographical_location
+  FROM locs GROUP BY geographical_location_oid
+)"""
+
+LOCATED_CTE = """located AS (
+  SELECT s.*, n.geographical_location
+  FROM survivors s JOIN names n ON s.geographical_location_oid = n.geographical_location_oid
+)"""

@@ -48,10 +48,6 @@ def count_items(survivors: DataFrame, names: DataFrame) -> DataFrame:
     return count_by_name(survivors, names, (S.ITEM,))
 
 
-def _pairs(item: str, count: str) -> Column:
-    return F.struct(F.col(item).alias(S.ITEM), F.col(count).alias(S.COUNT))
-
-
 def collect_items(
     counts: DataFrame, group: Sequence[str] = (S.LOC_NAME,), item: str = S.ITEM, count: str = S.COUNT
 ) -> DataFrame:
@@ -116,3 +112,19 @@ def format_ranking(ranked: DataFrame) -> DataFrame:
         F.col(S.RANK).cast("string").alias(S.RANK),
         F.col(S.ITEM),
     )
+
+
+# Counts and ranks as SQL, built on the ``located`` statement of
+# operators.lookup.
+COUNTS_CTE = """counts AS (
+  SELECT geographical_location, item_name, COUNT(*) AS item_count
+  FROM located GROUP BY geographical_location, item_name
+)"""
+
+RANKED_CTE = """ranked AS (
+  SELECT geographical_location, item_name, item_count,
+         CAST(ROW_NUMBER() OVER (
+             PARTITION BY geographical_location
+             ORDER BY item_count DESC, item_name NULLS LAST) AS INTEGER) AS item_rank
+  FROM counts
+)"""
