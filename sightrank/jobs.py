@@ -22,6 +22,10 @@ from sightrank.plans import ranking_job as J
 from sightrank.plans import reports as P
 from sightrank.session import scratch_path
 from sightrank.sources import parquet as io
+from sightrank.streaming import counts as SC
+from sightrank.streaming import dedup as SD
+from sightrank.streaming import store as SS
+from sightrank.streaming import windowed as SW
 
 
 def detections_path(tables_dir: str) -> str:
@@ -316,3 +320,80 @@ def ranking_changes_after_late(spark: SparkSession, tables_dir: str, top_x: int
         scan_locations(spark, tables_dir),
         top_x,
     )
+
+
+# Streaming: each job runs its stream over every file present now
+# (Trigger.AvailableNow), waits for it, and returns what it published.
+
+
+def streaming_dedup_detections(
+    spark: SparkSession,
+    tables_dir: str,
+    store_path: str | None = None,
+    checkpoint_path: str | None = None,
+) -> DataFrame:
+    """Deduplicate the detection stream into a survivor store and read the store."""
+    store = store_path or scratch_path(spark, "survivor-store")
+    checkpoint = checkpoint_path or scratch_path(spark, "survivor-checkpoint")
+    SD.start_dedup_stream(spark, detections_path(tables_dir), store, checkpoint).awaitTermination()
+    return SS.read_store(spark, store)
+
+
+def streaming_merge_late_detections(
+    spark: SparkSession,
+    tables_dir: str,
+    store_path: str | None = None,
+    checkpoint_path: str | None = None,
+) -> DataFrame:
+    """Stream late deliveries into a store that starts as the deduplicated detections."""
+    store = store_path or scratch_path(spark, "late-store")
+    checkpoint = checkpoint_path or scratch_path(spark, "late-checkpoint")
+    SD.start_late_merge_stream(
+        spark, _survivors(spark, tables_dir), late_path(tables_dir), store, checkpoint
+    ).awaitTermination()
+    return SS.read_store(spark, store)
+
+
+def _run_counts(spark: SparkSession, tables_dir: str, ranking_path: str | None, top_x: int):
+    counts_path = scratch_path(spark, "stream-counts")
+    SC.start_count_stream(
+        spark,
+        detections_path(tables_dir),
+        _names(spark, tables_dir),
+        scratch_path(spark, "stream-count-deltas"),
+        counts_path,
+        scratch_path(spark, "stream-count-checkpoint"),
+        ranking_path=ranking_path,
+        top_x=top_x,
+    ).awaitTermination()
+    return counts_path
+
+
+def streaming_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts per location name and item over the detection stream."""
+    return spark.read.parquet(_run_counts(spark, tables_dir, None, 10))
+
+
+def streaming_top_items_per_location(
+    spark: SparkSession, tables_dir: str, top_x: int = 10
+) -> DataFrame:
+    """The top items per location name, republished after every micro-batch."""
+    ranking_path = scratch_path(spark, "stream-ranking")
+    _run_counts(spark, tables_dir, ranking_path, top_x)
+    return io.read_ranking(spark, ranking_path)
+
+
+def streaming_windowed_item_counts(
+    spark: SparkSession, tables_dir: str, delay: str = "1 hour"
+) -> DataFrame:
+    """Closed hourly counts per location name and item from the detection stream."""
+    output = scratch_path(spark, "stream-hourly")
+    SW.start_hourly_stream(
+        spark,
+        detections_path(tables_dir),
+        _names(spark, tables_dir),
+        output,
+        scratch_path(spark, "stream-hourly-checkpoint"),
+        delay=delay,
+    ).awaitTermination()
+    return SW.read_hourly(spark, output)
