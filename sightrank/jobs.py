@@ -360,6 +360,7 @@ def _run_counts(spark: SparkSession, tables_dir: str, ranking_path: str | None,
         spark,
         detections_path(tables_dir),
         _names(spark, tables_dir),
+        scratch_path(spark, "stream-survivors"),
         scratch_path(spark, "stream-count-deltas"),
         counts_path,
         scratch_path(spark, "stream-count-checkpoint"),

@@ -1,38 +1,48 @@
 """Running item counts and top items per location name over a detection stream.
 
 A count must follow a detection when a better copy arrives later and
-replaces its survivor: the old item loses one, the new item gains one. The
-survivor of each key is therefore kept as per-key state with
-``applyInPandasWithState``, which emits count moves (+1 for the new item,
--1 for the replaced one) only when a key's survivor changes. The pandas
-function folds the key's rows one Arrow batch at a time, so even a key
-delivered very often in one micro-batch is held in bounded memory.
-
-``foreachBatch`` then sums the moves per (location id, item), writes them
-to a delta table under this micro-batch's epoch (replaced on a rerun, so a
-batch is counted exactly once), and republishes the counts per location
-name, and optionally the top-X ranking, from the small delta table.
+replaces its survivor: the old item loses one, the new item gains one.
+
+The survivor of each key is kept by Spark's streaming aggregation (as in
+``streaming.dedup``): JVM state in the checkpoint, with a partial aggregate
+before the state shuffle so repeated copies collapse in every task. In
+update mode each micro-batch yields the keys it touched with their best copy
+so far. ``foreachBatch`` then
+
+1. looks up the previous survivor of just those keys in the survivor store
+   (a semi-join against the touched keys, before any shuffle);
+2. writes the keys whose survivor changed, with the item they replaced,
+   to the store's epoch for this micro-batch;
+3. turns those changes into count moves (+1 new item, -1 replaced item),
+   summed per (location id, item) into a delta table for the epoch;
+4. republishes counts per location name, and optionally the top-X ranking,
+   from the small delta table.
+
+Every write replaces only this epoch's folders and the published tables, and
+the lookup reads only earlier epochs, so a micro-batch that runs again after
+a restart produces the same rows: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightrank import schemas as S
+from sightrank.functions.columns import survivor_struct
 from sightrank.functions.conform import conform_detections
 from sightrank.operators.lookup import lookup_location
 from sightrank.operators.ranking import format_ranking, rank_items, top_items
 from sightrank.sources.parquet import write_ranking
+from sightrank.streaming.dedup import survivor_updates
 from sightrank.streaming.source import detection_stream
+from sightrank.streaming.store import epoch_path, init_store, read_store
 
 DELTA = "delta"
+OLD_ITEM = "replaced_item"
+REPLACED = "replaced"
 MOVES = T.StructType(
     [
         T.StructField(S.LOC_ID, T.LongType()),
@@ -40,66 +50,40 @@ MOVES = T.StructType(
         T.StructField(DELTA, T.LongType()),
     ]
 )
-SURVIVOR_STATE = T.StructType(
-    [
-        T.StructField("t", T.LongType()),
-        T.StructField("n", T.BooleanType()),
-        T.StructField("i", T.StringType()),
-    ]
-)
 
 
-def _best_copy(pdf: pd.DataFrame) -> tuple[int, bool, str | None]:
-    """The survivor-order minimum of one batch of copies: (time, item is null, item)."""
-    missing = pdf[S.ITEM].isna()
-    order = pd.DataFrame(
-        {"t": pdf[S.TIME].astype("int64"), "n": missing, "i": pdf[S.ITEM].where(~missing, "")}
+def survivor_changes(updates: DataFrame, previous: DataFrame) -> DataFrame:
+    """Keys whose best copy beats their previous survivor (or that are new).
+
+    Returns the five detection columns of the new survivor, the item it
+    replaced and whether there was one.
+    """
+    old = previous.select(
+        *S.DETECTION_KEY, F.col(S.ITEM).alias("__old_item"), F.col(S.TIME).alias("__old_time")
+    )
+    joined = updates.join(old, list(S.DETECTION_KEY), "left")
+    better = F.col("__old_time").isNull() | (
+        survivor_struct() < survivor_struct("__old_time", "__old_item")
     )
-    first = order.sort_values(["t", "n", "i"], kind="mergesort").iloc[0]
-    return int(first["t"]), bool(first["n"]), None if first["n"] else str(first["i"])
-
-
-def _sort_key(copy: tuple[int, bool, str | None]) -> tuple[int, bool, str]:
-    t, n, i = copy
-    return t, n, "" if i is None else i
-
-
-def advance_survivor(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold a key's new copies into its survivor and emit the resulting count moves."""
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            candidate = _best_copy(pdf)
-            if best is None or _sort_key(candidate) < _sort_key(best):
-                best = candidate
-    if best is None:
-        return
-    old = tuple(state.get) if state.exists else None
-    if old is not None and not _sort_key(best) < _sort_key(old):
-        return
-    state.update(best)
-    location = key[S.DETECTION_KEY.index(S.LOC_ID)]
-    moves = [(location, best[2], 1)]
-    if old is not None:
-        moves.append((location, old[2], -1))
-    yield pd.DataFrame(moves, columns=[S.LOC_ID, S.ITEM, DELTA])
-
-
-def count_moves(conformed: DataFrame) -> DataFrame:
-    """Count moves per key from a conformed detection stream (append mode)."""
-    return conformed.groupBy(*S.DETECTION_KEY).applyInPandasWithState(
-        advance_survivor,
-        outputStructType=MOVES,
-        stateStructType=SURVIVOR_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    return joined.where(better).select(
+        *S.DETECTION_COLUMNS,
+        F.col("__old_item").alias(OLD_ITEM),
+        F.col("__old_time").isNotNull().alias(REPLACED),
     )
 
 
-def _delta_path(deltas_path: str, epoch: int) -> str:
-    return f"{deltas_path.rstrip('/')}/epoch={int(epoch)}"
+def count_moves(changes: DataFrame) -> DataFrame:
+    """Count moves per (location id, item): +1 for new survivors, -1 for replaced ones."""
+    gained = changes.select(S.LOC_ID, S.ITEM, F.lit(1).cast("bigint").alias(DELTA))
+    lost = changes.where(F.col(REPLACED)).select(
+        S.LOC_ID, F.col(OLD_ITEM).alias(S.ITEM), F.lit(-1).cast("bigint").alias(DELTA)
+    )
+    return (
+        gained.unionByName(lost)
+        .groupBy(S.LOC_ID, S.ITEM)
+        .agg(F.sum(DELTA).cast("bigint").alias(DELTA))
+        .where(F.col(DELTA) != 0)
+    )
 
 
 def read_counts(spark: SparkSession, deltas_path: str, names: DataFrame) -> DataFrame:
@@ -122,6 +106,7 @@ def start_count_stream(
     spark: SparkSession,
     detections_path: str,
     names: DataFrame,
+    store_path: str,
     deltas_path: str,
     counts_path: str,
     checkpoint_path: str,
@@ -135,22 +120,29 @@ def start_count_stream(
     ``names`` is the unique location dimension; it is read again for every
     micro-batch, so renamed locations take effect on the next batch.
     """
-    empty = spark.createDataFrame([], MOVES)
-    empty.write.mode("overwrite").parquet(_delta_path(deltas_path, -1))
-
-    def publish(moves: DataFrame, epoch: int) -> None:
-        per_id = moves.groupBy(S.LOC_ID, S.ITEM).agg(F.sum(DELTA).alias(DELTA))
-        per_id.write.mode("overwrite").parquet(_delta_path(deltas_path, epoch))
-        counts = read_counts(moves.sparkSession, deltas_path, names)
-        counts.write.mode("overwrite").parquet(counts_path)
+    init_store(spark, store_path)
+    spark.createDataFrame([], MOVES).write.mode("overwrite").parquet(epoch_path(deltas_path, -1))
+
+    def publish(updates: DataFrame, epoch: int) -> None:
+        session = updates.sparkSession
+        # The touched keys are used twice (lookup and comparison); keep them so
+        # the micro-batch is computed once. Its size is bounded by the trigger.
+        updates = updates.persist()
+        previous = read_store(session, store_path, before_epoch=epoch, keys=updates)
+        changes = survivor_changes(updates, previous)
+        changes.write.mode("overwrite").parquet(epoch_path(store_path, epoch))
+        updates.unpersist()
+        written = session.read.parquet(epoch_path(store_path, epoch))
+        count_moves(written).write.mode("overwrite").parquet(epoch_path(deltas_path, epoch))
+        read_counts(session, deltas_path, names).write.mode("overwrite").parquet(counts_path)
         if ranking_path is not None:
-            stored = moves.sparkSession.read.parquet(counts_path)
-            write_ranking(format_ranking(top_items(rank_items(stored), top_x)), ranking_path)
+            counts = session.read.parquet(counts_path)
+            write_ranking(format_ranking(top_items(rank_items(counts), top_x)), ranking_path)
 
     stream = detection_stream(spark, detections_path, max_files_per_trigger)
     writer = (
-        count_moves(conform_detections(stream))
-        .writeStream.outputMode("append")
+        survivor_updates(conform_detections(stream))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
     )

@@ -11,6 +11,7 @@ current store is simply the best row per key over all epochs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -52,7 +53,22 @@ def init_store(spark: SparkSession, store_path: str, base: DataFrame | None = No
     write_epoch(rows, store_path, BASE_EPOCH)
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current survivors: the best row per detection key over all epochs."""
+def read_store(
+    spark: SparkSession,
+    store_path: str,
+    before_epoch: int | None = None,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """The current survivors: the best row per detection key over all epochs.
+
+    ``before_epoch`` reads the store as it was before that epoch (the filter
+    prunes epoch folders). ``keys`` restricts it to those detection keys; the
+    semi-join runs before the per-key reduction, so only matching rows are
+    shuffled, and Spark broadcasts ``keys`` when they are small enough.
+    """
     rows = spark.read.schema(_STORED).parquet(store_path)
+    if before_epoch is not None:
+        rows = rows.where(F.col(EPOCH) < F.lit(int(before_epoch)))
+    if keys is not None:
+        rows = rows.join(keys.select(*S.DETECTION_KEY), list(S.DETECTION_KEY), "left_semi")
     return keep_one(rows, S.DETECTION_KEY, survivor_order()).select(*S.DETECTION_COLUMNS)

@@ -75,7 +75,7 @@ def test_count_and_top_stream_follow_replaced_survivors(spark, tmp_dir):
     names = unique_locations(conform_locations(locations_df(spark, LOCATIONS)))
     counts_path, ranking_path = f"{tmp_dir}/counts", f"{tmp_dir}/ranking"
     start_count_stream(
-        spark, source, names, f"{tmp_dir}/deltas", counts_path, f"{tmp_dir}/ckpt",
+        spark, source, names, f"{tmp_dir}/store", f"{tmp_dir}/deltas", counts_path, f"{tmp_dir}/ckpt",
         ranking_path=ranking_path, top_x=3, max_files_per_trigger=1,
     ).awaitTermination()
     survivors = dedup_detections(conform_detections(detections_df(spark, rows)))
