@@ -46,15 +46,23 @@ def unmatched_detections(survivors: DataFrame, locations: DataFrame) -> DataFram
     """Per unknown location id: detections, distinct cameras and first/last time.
 
     These are the deduplicated detections the ranking drops silently because
-    their location id is not in the location table.
+    their location id is not in the location table. Detections are first
+    summarised per (location id, camera), so the anti-join and the final
+    grouping move one row per camera, and a hot unknown id costs no more
+    than a quiet one.
     """
-    unknown = survivors.join(location_ids(locations), S.LOC_ID, "left_anti")
-    return unknown.groupBy(S.LOC_ID).agg(
+    per_camera = survivors.groupBy(S.LOC_ID, S.CAMERA_ID).agg(
         F.count(F.lit(1)).alias("detection_count"),
-        F.count_distinct(S.CAMERA_ID).alias("camera_count"),
         F.min(S.TIME).alias("first_detected"),
         F.max(S.TIME).alias("last_detected"),
     )
+    unknown = per_camera.join(location_ids(locations), S.LOC_ID, "left_anti")
+    return unknown.groupBy(S.LOC_ID).agg(
+        F.sum("detection_count").cast("bigint").alias("detection_count"),
+        F.count(F.lit(1)).alias("camera_count"),
+        F.min("first_detected").alias("first_detected"),
+        F.max("last_detected").alias("last_detected"),
+    )
 
 
 # The unique dimension as SQL, built on the ``locs`` statement of
