@@ -254,3 +254,20 @@ SELECT delivery AS ingest_batch, CAST(SUM(delivery_rows) AS BIGINT) AS batch_row
        CAST(SUM(CASE WHEN quality >= quality_before THEN 1 ELSE 0 END) AS BIGINT) AS unchanged_keys
 FROM history WHERE delivery <> CAST(-9223372036854775808 AS BIGINT)
 GROUP BY delivery"""
+
+ITEM_LABEL_VARIANTS_SQL = f"""WITH {CONFORMED_CTE},\n{SURVIVORS_CTE},
+per_label AS (
+  SELECT item_name, COUNT(*) AS detections FROM survivors
+  WHERE item_name IS NOT NULL GROUP BY item_name
+), keyed AS (
+  SELECT *, trim(regexp_replace(lower(nfc_normalize(item_name)), '[ \t\n\r_]+', ' ', 'g'), ' ')
+           AS label_key
+  FROM per_label
+)
+SELECT label_key, list(item_name ORDER BY item_name) AS variants,
+       CAST(SUM(detections) AS BIGINT) AS detections
+FROM keyed GROUP BY label_key HAVING COUNT(*) >= 2"""
+
+SILENT_LOCATIONS_SQL = f"""{_BASE}
+SELECT n.geographical_location_oid, n.geographical_location FROM names n
+WHERE n.geographical_location_oid NOT IN (SELECT geographical_location_oid FROM survivors)"""

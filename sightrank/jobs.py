@@ -252,6 +252,16 @@ def detection_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def item_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels counted apart that differ only in case, spacing or Unicode form."""
+    return Q.item_label_variants(_survivors(spark, tables_dir))
+
+
+def silent_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations without any deduplicated detection."""
+    return Q.silent_locations(_survivors(spark, tables_dir), _locations(spark, tables_dir))
+
+
 # Approximate reports
 
 

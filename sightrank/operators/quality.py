@@ -10,8 +10,13 @@ one row per task.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightrank import schemas as S
 from sightrank.functions.columns import survivor_struct
@@ -138,3 +143,50 @@ def detection_quality_summary(raw_detections: DataFrame, locations: DataFrame) -
         total("conflicting").alias("conflicting_keys"),
         total(F.when(F.col("__known").isNull(), F.col("keys"))).alias("unmatched_keys"),
     )
+
+
+@F.pandas_udf(T.StringType())
+def label_key(labels: pd.Series) -> pd.Series:
+    """The form of a label that ignores case, spacing, underscores and Unicode form.
+
+    Composed and decomposed spellings become one (NFC), letters are lower
+    case, and every run of spaces, tabs, line breaks or underscores becomes
+    one space, trimmed at both ends.
+    """
+    return labels.map(
+        lambda s: None
+        if s is None
+        else _SEPARATORS.sub(" ", unicodedata.normalize("NFC", s).lower()).strip(" ")
+    )
+
+
+_SEPARATORS = re.compile(r"[ \t\n\r_]+")
+
+
+def item_label_variants(survivors: DataFrame) -> DataFrame:
+    """Labels that the ranking counts apart although they differ only in form.
+
+    Per normalised label with two or more distinct stored spellings:
+    label_key, variants (the spellings, ascending by code point) and
+    detections (deduplicated detections carrying any of them). Labels are
+    counted first, so the Python normaliser runs once per distinct label,
+    not once per detection.
+    """
+    per_label = survivors.where(F.col(S.ITEM).isNotNull()).groupBy(S.ITEM).agg(
+        F.count(F.lit(1)).alias("detections")
+    )
+    keyed = per_label.withColumn("label_key", label_key(F.col(S.ITEM)))
+    return (
+        keyed.groupBy("label_key")
+        .agg(
+            F.sort_array(F.collect_list(S.ITEM)).alias("variants"),
+            F.sum("detections").cast("bigint").alias("detections"),
+        )
+        .where(F.size("variants") >= 2)
+    )
+
+
+def silent_locations(survivors: DataFrame, locations: DataFrame) -> DataFrame:
+    """Location ids in the location table without any deduplicated detection, with their name."""
+    active = survivors.select(S.LOC_ID).distinct()
+    return unique_locations(locations).join(active, S.LOC_ID, "left_anti")

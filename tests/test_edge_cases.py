@@ -127,3 +127,20 @@ def test_failed_job_leaves_existing_output(spark, tmp_dir):
     with pytest.raises(SchemaError, match="geographical_location_oid"):
         run_ranking_job(spark, dets_path, f"{tmp_dir}/bad", out, 10)
     assert {tuple(r) for r in read_ranking(spark, out).collect()} == before == {("P", "1", "a")}
+
+
+def test_label_variants_and_silent_locations(spark):
+    from sightrank.operators.quality import item_label_variants, silent_locations
+
+    composed, decomposed = "caf\u00e9", "cafe\u0301"
+    labels = ["car", "Car", " car", "traffic_light", "traffic light", composed, decomposed, "bus", None]
+    dets = [(1, 1, i, label, 0) for i, label in enumerate(labels)]
+    survivors = dedup_detections(conform_detections(detections_df(spark, dets)))
+    got = {r.label_key: (tuple(r.variants), r.detections) for r in item_label_variants(survivors).collect()}
+    assert got == {
+        "car": ((" car", "Car", "car"), 3),
+        "traffic light": (("traffic light", "traffic_light"), 2),
+        composed: ((decomposed, composed), 2),
+    }
+    locs = conform_locations(locations_df(spark, [(1, "P"), (2, "Q"), (2, "R"), (None, "Z")]))
+    assert {tuple(r) for r in silent_locations(survivors, locs).collect()} == {(2, "R"), (0, "Z")}

@@ -59,6 +59,8 @@ EXACT_JOBS = {
         jobs.detection_quality_summary,
         Q.DETECTION_QUALITY_SUMMARY_SQL,
     ),
+    "item_label_variants": (jobs.item_label_variants, Q.ITEM_LABEL_VARIANTS_SQL),
+    "silent_locations": (jobs.silent_locations, Q.SILENT_LOCATIONS_SQL),
     "merge_late_detections": (jobs.merge_late_detections, Q.MERGE_LATE_DETECTIONS_SQL),
     "late_batch_summary": (jobs.late_batch_summary, Q.LATE_BATCH_SUMMARY_SQL),
     "top_items_with_late_detections": (
