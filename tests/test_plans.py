@@ -34,3 +34,28 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     read = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "detection_oid" in read and "video_camera_oid" in read
     assert "item_name" not in read and "timestamp_detected" not in read
+
+
+def test_shuffle_join_when_dimension_is_too_large_to_broadcast(spark, data_root):
+    folder = f"{data_root}/odd"
+    with_broadcast = sorted(map(tuple, jobs.count_items(spark, folder).collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.count_items(spark, folder)
+        without = sorted(map(tuple, df.collect()), key=str)
+        plan = _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert without == with_broadcast
+
+
+def test_late_rankings_scan_detections_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    df = jobs.ranking_changes_after_late(spark, folder)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [line for line in final.split("\n") if "FileScan parquet" in line and "detections" in line]
+    assert len(scans) == 2  # detections and late_detections, once each

@@ -68,3 +68,35 @@ def test_ranks_prefixes_and_totals(spark, dets, locs):
         low = {tuple(r) for r in top_items(ranked, x).collect()}
         high = {tuple(r) for r in top_items(ranked, x + 1).collect()}
         assert low <= high
+
+
+late_row = st.tuples(st.integers(1, 3), small_id, small_id, small_id,
+                     st.one_of(st.none(), st.sampled_from(["a", "b", "B"])),
+                     st.one_of(st.none(), st.integers(0, 3)))
+
+
+@SETTINGS
+@given(st.lists(detection, max_size=15), st.lists(late_row, max_size=15), st.randoms())
+def test_late_batches_in_any_order_give_the_same_store(spark, dets, late, rnd):
+    from pyspark.sql import functions as F
+
+    from sightrank import schemas as S
+    from sightrank.functions.conform import conform_late_detections
+    from sightrank.operators.late import late_batch_summary, merge_late_detections
+
+    base = conform_detections(detections_df(spark, dets))
+    late_df = conform_late_detections(spark.createDataFrame(late, S.LATE_DETECTIONS))
+    all_at_once = sorted(map(tuple, merge_late_detections(base, late_df).collect()), key=str)
+    order = [1, 2, 3]
+    rnd.shuffle(order)
+    store = dedup_detections(base)
+    for batch in order:
+        store = merge_late_detections(store, late_df.where(F.col(S.BATCH) == batch))
+    assert sorted(map(tuple, store.collect()), key=str) == all_at_once
+    summary = late_batch_summary(base, late_df).collect()
+    for row in summary:
+        keys = {(r[1], r[2], r[3]) for r in late if r[0] == row.ingest_batch}
+        assert row.new_keys + row.replaced_keys + row.unchanged_keys == len(
+            {tuple(0 if v is None else v for v in k) for k in keys}
+        )
+        assert row.batch_rows == sum(1 for r in late if r[0] == row.ingest_batch)

@@ -127,3 +127,22 @@ def test_hourly_stream_counts_closed_hours(spark, tmp_dir):
     got = {(r.item_name, r.item_count) for r in read_hourly(spark, out).collect()}
     # the first hour closes once the watermark passes it; the last hour stays open
     assert got == {("car", 5)}
+
+
+def test_count_stream_restart_counts_each_detection_once(spark, tmp_dir):
+    rows = _made_up_detections(5)
+    source = f"{tmp_dir}/src"
+    names = unique_locations(conform_locations(locations_df(spark, LOCATIONS)))
+    paths = dict(
+        store_path=f"{tmp_dir}/store",
+        deltas_path=f"{tmp_dir}/deltas",
+        counts_path=f"{tmp_dir}/counts",
+        checkpoint_path=f"{tmp_dir}/ckpt",
+    )
+    _write_files(spark, rows[:250], source, 2)
+    start_count_stream(spark, source, names, max_files_per_trigger=1, **paths).awaitTermination()
+    # the same files again under another name: repeated deliveries change nothing
+    _write_files(spark, rows[:100] + rows[250:], f"{source}/later", 3)
+    start_count_stream(spark, source, names, max_files_per_trigger=1, **paths).awaitTermination()
+    survivors = dedup_detections(conform_detections(detections_df(spark, rows)))
+    assert _rows(spark.read.parquet(paths["counts_path"])) == _rows(count_items(survivors, names))
