@@ -136,12 +136,18 @@ def unique_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surviving detections with their location name; unknown ids dropped."""
-    return K.lookup_location(_survivors(spark, tables_dir), _names(spark, tables_dir))
+    detections = _detections(spark, tables_dir)
+    return K.lookup_location(
+        D.dedup_detections(detections), _names(spark, tables_dir), counted=detections
+    )
 
 
 def drop_unknown_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surviving detections whose location id is in the location table."""
-    return K.drop_unknown_locations(_survivors(spark, tables_dir), _locations(spark, tables_dir))
+    detections = _detections(spark, tables_dir)
+    return K.drop_unknown_locations(
+        D.dedup_detections(detections), _locations(spark, tables_dir), counted=detections
+    )
 
 
 def unmatched_detections(spark: SparkSession, tables_dir: str) -> DataFrame:

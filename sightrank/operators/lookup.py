@@ -29,17 +29,93 @@ def location_ids(locations: DataFrame) -> DataFrame:
     return locations.select(S.LOC_ID).distinct()
 
 
-def lookup_location(survivors: DataFrame, names: DataFrame) -> DataFrame:
+def attach_names(per_id: DataFrame, names: DataFrame) -> DataFrame:
+    """Name the rows of a table already aggregated per location id; unknown ids dropped.
+
+    Such a table holds few rows per id, so a plain join is safe from skew.
+    """
+    return per_id.join(names, S.LOC_ID, "inner")
+
+
+# A location id with more detections than this is split across several tasks
+# in detection-level joins: about this many rows per task.
+HOT_KEY_ROWS = 4_000_000
+
+
+def join_spreading_hot_keys(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int = HOT_KEY_ROWS,
+    spread_by: tuple[str, ...] = S.DETECTION_KEY,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``facts`` to ``dim`` (unique on ``key``) so that no key lands in one task whole.
+
+    Keys with more than ``hot_rows`` fact rows are hot. There are at most
+    (fact rows / ``hot_rows``) of them, which bounds the broadcast of the hot
+    list. A hot key's fact rows get a salt from a hash of ``spread_by`` (so a
+    retried task salts the same way), its dimension row is repeated once per
+    salt, and the join runs on (key, salt): each hot key is spread over
+    ceil(rows / ``hot_rows``) tasks. Other keys keep salt 0 and join as usual,
+    by broadcast when Spark finds the dimension small enough, else by shuffle.
+
+    ``counted`` may give a cheaper table whose rows per key bound those of
+    ``facts`` (for deduplicated detections: the detections before dedup, a
+    scan and a map-side count instead of a second dedup).
+    """
+    spread = (
+        (facts if counted is None else counted)
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") > F.lit(hot_rows))
+        .select(key, F.ceil(F.col("__rows") / F.lit(hot_rows)).cast("int").alias("__spread"))
+    )
+    hot = F.broadcast(spread)
+    salted_facts = facts.join(hot, key, "left").select(
+        *facts.columns,
+        F.coalesce(
+            F.pmod(F.xxhash64(*spread_by), F.col("__spread").cast("bigint")), F.lit(0).cast("bigint")
+        ).alias("__salt"),
+    )
+    salted_dim = dim.join(hot, key, "left").select(
+        *dim.columns,
+        F.explode(
+            F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("__spread"), F.lit(1)).cast("bigint") - 1)
+        ).alias("__salt"),
+    )
+    return salted_facts.join(salted_dim, [key, "__salt"], how).drop("__salt")
+
+
+def lookup_location(
+    survivors: DataFrame,
+    names: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Attach the location name to each detection whose id has one; drop the rest.
 
-    ``names`` must hold one row per id (see ``unique_locations``).
+    ``names`` must hold one row per id (see ``unique_locations``). A location
+    holding a large share of all detections is spread over several tasks;
+    ``counted`` (the detections before dedup) makes finding such locations
+    cheaper.
     """
-    return survivors.join(names, S.LOC_ID, "inner")
+    return join_spreading_hot_keys(
+        survivors, names, S.LOC_ID, "inner", hot_rows, counted=counted
+    )
 
 
-def drop_unknown_locations(survivors: DataFrame, locations: DataFrame) -> DataFrame:
+def drop_unknown_locations(
+    survivors: DataFrame,
+    locations: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Keep each detection once if its location id appears in the location table."""
-    return survivors.join(location_ids(locations), S.LOC_ID, "left_semi")
+    return join_spreading_hot_keys(
+        survivors, location_ids(locations), S.LOC_ID, "left_semi", hot_rows, counted=counted
+    )
 
 
 def unmatched_detections(survivors: DataFrame, locations: DataFrame) -> DataFrame:

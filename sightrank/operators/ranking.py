@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sightrank import schemas as S
 from sightrank.functions.columns import count_order
-from sightrank.operators.lookup import lookup_location
+from sightrank.operators.lookup import attach_names
 
 
 def count_rows(df: DataFrame, by: Sequence[str | Column], count: str = S.COUNT) -> DataFrame:
@@ -39,7 +39,7 @@ def count_by_name(
     by_cols = [c if isinstance(c, Column) else F.col(c) for c in by]
     per_id = survivors.groupBy(F.col(S.LOC_ID), *by_cols).agg(F.count(F.lit(1)).alias(count))
     out_cols = [c for c in per_id.columns if c not in (S.LOC_ID, count)]
-    named = lookup_location(per_id, names)
+    named = attach_names(per_id, names)
     return named.groupBy(S.LOC_NAME, *out_cols).agg(F.sum(count).cast("bigint").alias(count))
 
 

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sightrank import schemas as S
 from sightrank.functions.columns import survivor_struct
 from sightrank.functions.conform import conform_detections
-from sightrank.operators.lookup import lookup_location
+from sightrank.operators.lookup import attach_names
 from sightrank.operators.ranking import format_ranking, rank_items, top_items
 from sightrank.sources.parquet import write_ranking
 from sightrank.streaming.dedup import survivor_updates
@@ -96,7 +96,7 @@ def read_counts(spark: SparkSession, deltas_path: str, names: DataFrame) -> Data
         .where(F.col(S.COUNT) > 0)
     )
     return (
-        lookup_location(per_id, names)
+        attach_names(per_id, names)
         .groupBy(S.LOC_NAME, S.ITEM)
         .agg(F.sum(S.COUNT).cast("bigint").alias(S.COUNT))
     )

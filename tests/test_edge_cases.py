@@ -144,3 +144,20 @@ def test_label_variants_and_silent_locations(spark):
     }
     locs = conform_locations(locations_df(spark, [(1, "P"), (2, "Q"), (2, "R"), (None, "Z")]))
     assert {tuple(r) for r in silent_locations(survivors, locs).collect()} == {(2, "R"), (0, "Z")}
+
+
+def test_hot_locations_are_spread_without_changing_results(spark, data_root):
+    from sightrank import jobs
+    from sightrank.operators.lookup import drop_unknown_locations, lookup_location
+
+    folder = f"{data_root}/odd"
+    survivors = jobs.dedup_detections(spark, folder)
+    names = jobs.unique_locations(spark, folder)
+    locations = jobs.conform_locations(spark, folder)
+    plain = sorted(map(tuple, survivors.join(names, "geographical_location_oid").collect()), key=str)
+    for hot_rows in (10, 1000, 10**9):
+        salted = lookup_location(survivors, names, hot_rows=hot_rows).select(*names.columns[:1], *[
+            c for c in survivors.columns if c != "geographical_location_oid"], "geographical_location")
+        assert sorted(map(tuple, salted.collect()), key=str) == plain
+        kept = drop_unknown_locations(survivors, locations, hot_rows=hot_rows)
+        assert kept.count() == len(plain)
