@@ -42,7 +42,7 @@ def generate_detections(
 ) -> DataFrame:
     """``locations * per_location`` detections in the classic volume layout."""
     row = F.col("id")
-    n = F.floor(row / per_location) + 1
+    n = F.expr(f"id div {int(per_location)}") + 1
     i = F.pmod(row, F.lit(per_location)) + 1
     loc = (F.lit(LOCATION_ID_BASE) + n).cast("bigint")
     return spark.range(0, locations * per_location, numPartitions=partitions).select(
