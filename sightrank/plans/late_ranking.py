@@ -21,7 +21,7 @@ from sightrank.functions.columns import survivor_struct
 from sightrank.operators.lookup import unique_locations
 from sightrank.operators.ranking import count_by_name, rank_items, top_items
 from sightrank.plans.ranking_job import DEFAULT_TOP_X, top_items_per_location
-from sightrank.session import scratch_path
+from sightrank.session import remove_scratch, scratch_path
 from sightrank.sources.parquet import (
     read_ranking,
     scan_detections,
@@ -138,6 +138,9 @@ def run_late_ranking_job(
         int(top_x),
     )
     staging = scratch_path(spark, "late-ranking-staging")
-    write_ranking(ranking, staging)
-    write_ranking(read_ranking(spark, staging), output_path)
+    try:
+        write_ranking(ranking, staging)
+        write_ranking(read_ranking(spark, staging), output_path)
+    finally:
+        remove_scratch(spark, staging)
     return read_ranking(spark, output_path)

@@ -20,7 +20,7 @@ from sightrank.functions.conform import conform_detections, conform_locations
 from sightrank.operators.dedup import dedup_detections
 from sightrank.operators.lookup import unique_locations
 from sightrank.operators.ranking import count_items, format_ranking, rank_items, top_items
-from sightrank.session import scratch_path
+from sightrank.session import remove_scratch, scratch_path
 from sightrank.sources.parquet import read_ranking, scan_detections, scan_locations, write_ranking
 
 DEFAULT_TOP_X = 10
@@ -57,42 +57,10 @@ def run_ranking_job(
     locations = scan_locations(spark, locations_path)
     ranking = top_items_per_location(detections, locations, int(top_x))
     staging = scratch_path(spark, "ranking-staging")
-    write_ranking(ranking, staging)
-    write_ranking(read_ranking(spark, staging), output_path)
+    try:
+        write_ranking(ranking, staging)
+        write_ranking(read_ranking(spark, staging), output_path)
+    finally:
+        remove_scratch(spark, staging)
     return read_ranking(spark, output_path)
 
-
-# The ranking as SQL over tables named detections and geolocations; used by
-# the tests as an independent statement of what the job returns.
-TOP_ITEMS_PER_LOCATION_SQL = """
-WITH d AS (
-  SELECT COALESCE(geographical_location_oid, 0) AS geographical_location_oid,
-         COALESCE(video_camera_oid, 0) AS video_camera_oid,
-         COALESCE(detection_oid, 0) AS detection_oid,
-         item_name,
-         COALESCE(timestamp_detected, 0) AS timestamp_detected
-  FROM detections
-), numbered AS (
-  SELECT *, ROW_NUMBER() OVER (
-      PARTITION BY detection_oid, video_camera_oid, geographical_location_oid
-      ORDER BY timestamp_detected, item_name NULLS LAST) AS copy_no
-  FROM d
-), names AS (
-  SELECT COALESCE(geographical_location_oid, 0) AS geographical_location_oid,
-         MAX(geographical_location) AS geographical_location
-  FROM geolocations GROUP BY 1
-), counts AS (
-  SELECT n.geographical_location, s.item_name, COUNT(*) AS item_count
-  FROM numbered s JOIN names n USING (geographical_location_oid)
-  WHERE s.copy_no = 1
-  GROUP BY n.geographical_location, s.item_name
-), ranked AS (
-  SELECT *, ROW_NUMBER() OVER (
-      PARTITION BY geographical_location
-      ORDER BY item_count DESC, item_name NULLS LAST) AS rn
-  FROM counts
-)
-SELECT geographical_location, CAST(rn AS VARCHAR) AS item_rank, item_name
-FROM ranked WHERE rn <= {top_x}
-"""
-

@@ -36,3 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path under the checkpoint folder for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/sightrank/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` handed out in this run, and nothing else."""
+    own_root = f"{checkpoint_root(spark)}/sightrank/"
+    if not path.startswith(own_root) or "/" in path[len(own_root) :].rstrip("/"):
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)

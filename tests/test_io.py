@@ -98,3 +98,20 @@ def test_generated_bulk_ranking_ties(spark):
         dedup_detections(conform_detections(dets)), unique_locations(conform_locations(locs))
     ).collect()
     assert len(counts) == 5 * 20 and {r.item_count for r in counts} == {25}
+
+
+def test_ranking_job_removes_its_staging_table(spark, tmp_dir):
+    import os
+
+    from sightrank.session import checkpoint_root, remove_scratch
+
+    dets, locs, out = f"{tmp_dir}/d", f"{tmp_dir}/l", f"{tmp_dir}/out"
+    detections_df(spark, [(1, 1, 1, "a", 0)]).write.parquet(dets)
+    locations_df(spark, [(1, "P")]).write.parquet(locs)
+    root = checkpoint_root(spark).removeprefix("file:") + "/sightrank"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    run_ranking_job(spark, dets, locs, out, 10)
+    after = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert not {name for name in after - before if name.startswith("ranking-staging")}
+    with pytest.raises(ValueError):
+        remove_scratch(spark, out)
