@@ -403,8 +403,17 @@ def streaming_top_items_per_location(
 def streaming_windowed_item_counts(
     spark: SparkSession, tables_dir: str, delay: str = "1 hour"
 ) -> DataFrame:
-    """Closed hourly counts per location name and item from the detection stream."""
+    """Closed hourly counts per location name and item from the detection stream.
+
+    Rows with a clock more than a day ahead go to a quarantine table instead.
+    """
     output = scratch_path(spark, "stream-hourly")
+    SW.start_clock_quarantine_stream(
+        spark,
+        detections_path(tables_dir),
+        scratch_path(spark, "stream-clock-quarantine"),
+        scratch_path(spark, "stream-clock-quarantine-checkpoint"),
+    ).awaitTermination()
     SW.start_hourly_stream(
         spark,
         detections_path(tables_dir),

@@ -19,7 +19,11 @@ from sightrank.sources.parquet import read_ranking
 from sightrank.streaming.counts import start_count_stream
 from sightrank.streaming.dedup import start_dedup_stream, start_late_merge_stream
 from sightrank.streaming.store import read_store
-from sightrank.streaming.windowed import read_hourly, start_hourly_stream
+from sightrank.streaming.windowed import (
+    read_hourly,
+    start_clock_quarantine_stream,
+    start_hourly_stream,
+)
 
 ITEMS = ["car", "Car", "car ", "bus", None, "person"]
 
@@ -129,6 +133,31 @@ def test_hourly_stream_counts_closed_hours(spark, tmp_dir):
     assert got == {("car", 5)}
 
 
+def test_future_clocks_are_quarantined_not_counted(spark, tmp_dir):
+    hour = 3_600_000
+    base = 1_772_000_000_000 - (1_772_000_000_000 % hour)
+    far_future = 4_102_444_800_000  # 2100-01-01, a broken clock
+    rows = [(1, 10, i, "car", base + i) for i in range(4)] + [(1, 10, 99, "bus", far_future)]
+    later = [(1, 10, 200, "car", base + 5 * hour)]
+    source = f"{tmp_dir}/src"
+    detections_df(spark, rows).coalesce(1).write.parquet(f"{source}/a")
+    detections_df(spark, later).coalesce(1).write.parquet(f"{source}/b")
+    names = unique_locations(conform_locations(locations_df(spark, [(1, "North Gate")])))
+    start_clock_quarantine_stream(
+        spark, source, f"{tmp_dir}/quarantine", f"{tmp_dir}/qckpt", max_files_per_trigger=1
+    ).awaitTermination()
+    start_hourly_stream(
+        spark, source, names, f"{tmp_dir}/hours", f"{tmp_dir}/ckpt", delay="10 minutes",
+        max_files_per_trigger=1,
+    ).awaitTermination()
+    quarantined = [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/quarantine").collect()]
+    assert quarantined == [(1, 10, 99, "bus", far_future)]
+    # without the broken clock the watermark stays near real time, so the first hour closes
+    # with all of its rows instead of everything after the broken row being dropped as late
+    got = {(r.item_name, r.item_count) for r in read_hourly(spark, f"{tmp_dir}/hours").collect()}
+    assert got == {("car", 4)}
+
+
 def test_count_stream_restart_counts_each_detection_once(spark, tmp_dir):
     rows = _made_up_detections(5)
     source = f"{tmp_dir}/src"
