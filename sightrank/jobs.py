@@ -305,7 +305,8 @@ def merge_late_detections(
 ) -> DataFrame:
     """Upsert every late batch into a store of survivors and read the store back."""
     path = store_path or scratch_path(spark, "delivery-store")
-    L.write_delivery_store(_detections(spark, tables_dir), _late(spark, tables_dir), path)
+    L.init_delivery_store(_detections(spark, tables_dir), path)
+    L.upsert_late_deliveries(spark, path, _late(spark, tables_dir))
     return L.read_delivery_store(spark, path)
 
 

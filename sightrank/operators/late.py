@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sightrank import schemas as S
 from sightrank.functions.columns import survivor_order, survivor_struct
@@ -100,17 +101,67 @@ def write_delivery_store(base: DataFrame, late: DataFrame, store_path: str) -> N
     a failure rewrites the same rows: no batch is lost or applied twice.
     """
     history = delivery_history(tag_deliveries(base, late))
-    changes = history.where(F.col("status") != UNCHANGED).select(*S.DETECTION_COLUMNS, DELIVERY)
+    _write_changes(history.where(F.col("status") != UNCHANGED), store_path)
+
+
+_STORED = T.StructType([*S.DETECTIONS.fields, T.StructField(DELIVERY, T.LongType())])
+
+
+def _write_changes(changes: DataFrame, store_path: str) -> None:
     (
-        changes.write.mode("overwrite")
+        changes.select(*S.DETECTION_COLUMNS, DELIVERY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DELIVERY)
         .parquet(store_path)
     )
 
 
+def _stored_rows(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(store_path)
+
+
 def read_delivery_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current survivors of a delivery store: the latest change of every key."""
-    changes = spark.read.parquet(store_path)
-    latest = keep_one(changes, S.DETECTION_KEY, [F.col(DELIVERY).desc()])
-    return latest.select(*S.DETECTION_COLUMNS)
+    """The current survivors of a delivery store: the best stored row of every key.
+
+    Taking the best row rather than the latest delivery keeps the answer
+    right even when deliveries were applied out of order.
+    """
+    best = keep_one(_stored_rows(spark, store_path), S.DETECTION_KEY, survivor_order())
+    return best.select(*S.DETECTION_COLUMNS)
+
+
+def init_delivery_store(detections: DataFrame, store_path: str) -> None:
+    """Start a store from conformed detections: their survivors as the base delivery.
+
+    Writing it again replaces only the base partition with the same rows.
+    """
+    survivors = keep_one(detections.select(*S.DETECTION_COLUMNS), S.DETECTION_KEY, survivor_order())
+    _write_changes(survivors.withColumn(DELIVERY, F.lit(BASE_DELIVERY).cast("bigint")), store_path)
+
+
+def upsert_late_deliveries(spark: SparkSession, store_path: str, late: DataFrame) -> None:
+    """Apply the late batches the store does not hold yet, in ingest_batch order.
+
+    Only the current survivors of keys that the new rows touch are read back
+    (a semi-join against those keys before any shuffle), the new batches are
+    replayed against them with ``delivery_history``, and only the new
+    batches' partitions are written, in one job with dynamic partition
+    overwrite. A batch already in the store is skipped, so a rerun after a
+    stop applies nothing twice; a batch whose write did not commit is simply
+    applied again.
+    """
+    stored = _stored_rows(spark, store_path)
+    applied = stored.select(F.col(DELIVERY).alias(S.BATCH)).distinct()
+    new_rows = late.join(applied, S.BATCH, "left_anti")
+    touched = new_rows.select(*S.DETECTION_KEY).distinct()
+    current = keep_one(
+        stored.join(touched, list(S.DETECTION_KEY), "left_semi"),
+        S.DETECTION_KEY,
+        survivor_order(),
+    ).select(*S.DETECTION_COLUMNS)
+    history = delivery_history(tag_deliveries(current, new_rows))
+    changes = history.where(
+        (F.col("status") != UNCHANGED) & (F.col(DELIVERY) != BASE_DELIVERY)
+    )
+    _write_changes(changes, store_path)
