@@ -15,6 +15,7 @@ from sightrank.functions.conform import conform_locations
 from sightrank.plans.ranking_job import run_ranking_job, top_items_per_location
 from sightrank.sources.parquet import read_ranking
 
+# Small made-up inputs: (detections, locations, X, expected ranking rows).
 CASES = [
     # one detection id on two cameras counts twice
     ([(1, 1, 1, "b", 0), (1, 2, 1, "b", 0), (1, 1, 2, "a", 0)], [(1, "P")], 2,

@@ -10,6 +10,7 @@ from sightrank.operators.lookup import unique_locations
 from sightrank.operators.ranking import count_items
 from sightrank.plans.ranking_job import top_items_per_location
 
+# The classic eleven-row example, made up for testing: location, camera, detection, item, time.
 GOLDEN_DETECTIONS = [
     (1001, 5001, 9001, "Item_1", 1717000000000),
     (1001, 5001, 9002, "Item_2", 1717000000010),

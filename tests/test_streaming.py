@@ -45,6 +45,7 @@ def _made_up_detections(seed: int, n: int = 400):
     return rows
 
 
+# Made up for the test: a shared name, an id with two names and a null id.
 LOCATIONS = [(1, "North Gate"), (2, "North Gate"), (3, "Depot"), (3, "depot"), (None, "Zero")]
 
 
