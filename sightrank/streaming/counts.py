@@ -21,14 +21,25 @@ so far. ``foreachBatch`` then
 Every write replaces only this epoch's folders and the published tables, and
 the lookup reads only earlier epochs, so a micro-batch that runs again after
 a restart produces the same rows: nothing is lost or counted twice.
+
+That lookup scans the store's key columns once per micro-batch, which suits
+backfills and large, infrequent micro-batches. For a long-running stream of
+small micro-batches, ``survivors_in="state"`` keeps each key's survivor in
+per-key state instead (``applyInPandasWithState``, RocksDB-backed on a
+cluster): the work per micro-batch is then proportional to the keys it
+touches, at the price of a Python call per touched key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightrank import schemas as S
 from sightrank.functions.columns import survivor_struct
@@ -86,6 +97,70 @@ def count_moves(changes: DataFrame) -> DataFrame:
     )
 
 
+SURVIVOR_STATE = T.StructType(
+    [
+        T.StructField("t", T.LongType()),
+        T.StructField("n", T.BooleanType()),
+        T.StructField("i", T.StringType()),
+    ]
+)
+_LOC_POSITION = S.DETECTION_KEY.index(S.LOC_ID)
+
+
+def _best_copy(pdf: pd.DataFrame) -> tuple[int, bool, str | None]:
+    """The survivor-order minimum of one batch of copies: (time, item is null, item)."""
+    times = pdf[S.TIME].to_numpy()
+    earliest = times.min()
+    items = [i for i in pdf[S.ITEM].to_numpy()[times == earliest] if isinstance(i, str)]
+    if items:
+        return int(earliest), False, min(items)
+    return int(earliest), True, None
+
+
+def _order(copy: tuple[int, bool, str | None]) -> tuple[int, bool, str]:
+    t, n, i = copy
+    return t, n, "" if i is None else i
+
+
+def advance_survivor(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Fold a key's new copies into its stored survivor; emit count moves if it changes.
+
+    The copies arrive one Arrow batch at a time, so a key delivered very often
+    is held in bounded memory.
+    """
+    best = None
+    for pdf in batches:
+        if len(pdf):
+            candidate = _best_copy(pdf)
+            if best is None or _order(candidate) < _order(best):
+                best = candidate
+    if best is None:
+        return
+    old = tuple(state.get) if state.exists else None
+    if old is not None and not _order(best) < _order(old):
+        return
+    state.update(best)
+    location = int(key[_LOC_POSITION])
+    items, deltas = [best[2]], [1]
+    if old is not None:
+        items.append(old[2])
+        deltas.append(-1)
+    yield pd.DataFrame({S.LOC_ID: [location] * len(items), S.ITEM: items, DELTA: deltas})
+
+
+def count_moves_with_state(conformed: DataFrame) -> DataFrame:
+    """Count moves from a conformed detection stream, survivors kept in per-key state."""
+    return conformed.groupBy(*S.DETECTION_KEY).applyInPandasWithState(
+        advance_survivor,
+        outputStructType=MOVES,
+        stateStructType=SURVIVOR_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
 def read_counts(spark: SparkSession, deltas_path: str, names: DataFrame) -> DataFrame:
     """Current counts per (location name, item) from the delta table."""
     schema = T.StructType([*MOVES.fields, T.StructField("epoch", T.LongType())])
@@ -114,15 +189,43 @@ def start_count_stream(
     top_x: int = 10,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    survivors_in: str = "store",
 ) -> StreamingQuery:
     """Keep counts per location name and item (and optionally the top X) current.
 
     ``names`` is the unique location dimension; it is read again for every
     micro-batch, so renamed locations take effect on the next batch.
+    ``survivors_in`` is ``"store"`` (JVM aggregation plus a store lookup) or
+    ``"state"`` (per-key state); ``store_path`` is used only by the former.
     """
-    init_store(spark, store_path)
     spark.createDataFrame([], MOVES).write.mode("overwrite").parquet(epoch_path(deltas_path, -1))
 
+    def publish_counts(session: SparkSession) -> None:
+        read_counts(session, deltas_path, names).write.mode("overwrite").parquet(counts_path)
+        if ranking_path is not None:
+            counts = session.read.parquet(counts_path)
+            write_ranking(format_ranking(top_items(rank_items(counts), top_x)), ranking_path)
+
+    stream = conform_detections(detection_stream(spark, detections_path, max_files_per_trigger))
+    if survivors_in == "state":
+
+        def publish_moves(moves: DataFrame, epoch: int) -> None:
+            summed = moves.groupBy(S.LOC_ID, S.ITEM).agg(F.sum(DELTA).cast("bigint").alias(DELTA))
+            summed.write.mode("overwrite").parquet(epoch_path(deltas_path, epoch))
+            publish_counts(moves.sparkSession)
+
+        writer = (
+            count_moves_with_state(stream)
+            .writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint_path)
+            .foreachBatch(publish_moves)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()
+    if survivors_in != "store":
+        raise ValueError(f"survivors_in must be 'store' or 'state', not {survivors_in!r}")
+    init_store(spark, store_path)
+
     def publish(updates: DataFrame, epoch: int) -> None:
         session = updates.sparkSession
         # The touched keys are used twice (lookup and comparison); keep them so
@@ -134,14 +237,10 @@ def start_count_stream(
         updates.unpersist()
         written = session.read.parquet(epoch_path(store_path, epoch))
         count_moves(written).write.mode("overwrite").parquet(epoch_path(deltas_path, epoch))
-        read_counts(session, deltas_path, names).write.mode("overwrite").parquet(counts_path)
-        if ranking_path is not None:
-            counts = session.read.parquet(counts_path)
-            write_ranking(format_ranking(top_items(rank_items(counts), top_x)), ranking_path)
+        publish_counts(session)
 
-    stream = detection_stream(spark, detections_path, max_files_per_trigger)
     writer = (
-        survivor_updates(conform_detections(stream))
+        survivor_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)

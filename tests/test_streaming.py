@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from conftest import detections_df, locations_df
 from pyspark.sql import functions as F
 
@@ -71,7 +73,8 @@ def test_dedup_stream_restarts_without_loss(spark, tmp_dir):
     assert _rows(read_store(spark, store)) == _rows(expected)
 
 
-def test_count_and_top_stream_follow_replaced_survivors(spark, tmp_dir):
+@pytest.mark.parametrize("survivors_in", ["store", "state"])
+def test_count_and_top_stream_follow_replaced_survivors(spark, tmp_dir, survivors_in):
     rows = _made_up_detections(2)
     # a better copy arriving in the last file moves a count to another item
     rows.append((1, 10, 7, "late-better", -5))
@@ -81,7 +84,7 @@ def test_count_and_top_stream_follow_replaced_survivors(spark, tmp_dir):
     counts_path, ranking_path = f"{tmp_dir}/counts", f"{tmp_dir}/ranking"
     start_count_stream(
         spark, source, names, f"{tmp_dir}/store", f"{tmp_dir}/deltas", counts_path, f"{tmp_dir}/ckpt",
-        ranking_path=ranking_path, top_x=3, max_files_per_trigger=1,
+        ranking_path=ranking_path, top_x=3, max_files_per_trigger=1, survivors_in=survivors_in,
     ).awaitTermination()
     survivors = dedup_detections(conform_detections(detections_df(spark, rows)))
     assert _rows(spark.read.parquet(counts_path)) == _rows(count_items(survivors, names))
@@ -159,7 +162,8 @@ def test_future_clocks_are_quarantined_not_counted(spark, tmp_dir):
     assert got == {("car", 4)}
 
 
-def test_count_stream_restart_counts_each_detection_once(spark, tmp_dir):
+@pytest.mark.parametrize("survivors_in", ["store", "state"])
+def test_count_stream_restart_counts_each_detection_once(spark, tmp_dir, survivors_in):
     rows = _made_up_detections(5)
     source = f"{tmp_dir}/src"
     names = unique_locations(conform_locations(locations_df(spark, LOCATIONS)))
@@ -170,9 +174,13 @@ def test_count_stream_restart_counts_each_detection_once(spark, tmp_dir):
         checkpoint_path=f"{tmp_dir}/ckpt",
     )
     _write_files(spark, rows[:250], source, 2)
-    start_count_stream(spark, source, names, max_files_per_trigger=1, **paths).awaitTermination()
+    start_count_stream(
+        spark, source, names, max_files_per_trigger=1, survivors_in=survivors_in, **paths
+    ).awaitTermination()
     # the same files again under another name: repeated deliveries change nothing
     _write_files(spark, rows[:100] + rows[250:], f"{source}/later", 3)
-    start_count_stream(spark, source, names, max_files_per_trigger=1, **paths).awaitTermination()
+    start_count_stream(
+        spark, source, names, max_files_per_trigger=1, survivors_in=survivors_in, **paths
+    ).awaitTermination()
     survivors = dedup_detections(conform_detections(detections_df(spark, rows)))
     assert _rows(spark.read.parquet(paths["counts_path"])) == _rows(count_items(survivors, names))
