@@ -162,3 +162,21 @@ def test_hot_locations_are_spread_without_changing_results(spark, data_root):
         assert sorted(map(tuple, salted.collect()), key=str) == plain
         kept = drop_unknown_locations(survivors, locations, hot_rows=hot_rows)
         assert kept.count() == len(plain)
+
+
+def test_quality_summary_counts_label_conflicts_with_null_as_a_value(spark):
+    from sightrank.operators.quality import detection_quality_summary
+
+    # made up for the test: keys with one label, two labels, a label and null, only nulls
+    dets = [
+        (1, 1, 1, "a", 0), (1, 1, 1, "a", 1),
+        (1, 1, 2, "a", 0), (1, 1, 2, "b", 0),
+        (1, 1, 3, "a", 0), (1, 1, 3, None, 0),
+        (1, 1, 4, None, 0), (1, 1, 4, None, 0),
+        (None, 1, 5, "a", None),
+    ]
+    locs = conform_locations(locations_df(spark, [(1, "P")]))
+    row = detection_quality_summary(detections_df(spark, dets), locs).collect()[0]
+    assert (row.total_rows, row.distinct_keys, row.duplicate_rows) == (9, 5, 4)
+    assert (row.conflicting_keys, row.unmatched_keys) == (2, 1)
+    assert (row.null_location_ids, row.null_items, row.null_times) == (1, 3, 1)
