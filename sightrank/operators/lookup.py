@@ -1,10 +1,11 @@
 """Location names for detections: the unique dimension, lookups and unmatched ids.
 
 The dimension is reduced to one name per id before any join, so a repeated id
-never multiplies detections. The joins carry no broadcast hint: Spark
-broadcasts the dimension only when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks the
-measured size at run time); a larger dimension gets a shuffle join instead.
+never multiplies detections. Joins with the dimension carry no broadcast
+hint: Spark broadcasts it only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``; a larger dimension gets a shuffle
+join instead. The one explicit broadcast is the list of hot location ids in
+``join_spreading_hot_keys``, whose length is bounded by the row count.
 """
 
 from __future__ import annotations
@@ -73,17 +74,13 @@ def join_spreading_hot_keys(
         .select(key, F.ceil(F.col("__rows") / F.lit(hot_rows)).cast("int").alias("__spread"))
     )
     hot = F.broadcast(spread)
+    spread_of = F.coalesce(F.col("__spread"), F.lit(1)).cast("bigint")
     salted_facts = facts.join(hot, key, "left").select(
-        *facts.columns,
-        F.coalesce(
-            F.pmod(F.xxhash64(*spread_by), F.col("__spread").cast("bigint")), F.lit(0).cast("bigint")
-        ).alias("__salt"),
+        *facts.columns, F.pmod(F.xxhash64(*spread_by), spread_of).alias("__salt")
     )
     salted_dim = dim.join(hot, key, "left").select(
         *dim.columns,
-        F.explode(
-            F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("__spread"), F.lit(1)).cast("bigint") - 1)
-        ).alias("__salt"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), spread_of - 1)).alias("__salt"),
     )
     return salted_facts.join(salted_dim, [key, "__salt"], how).drop("__salt")
 
