@@ -1,6 +1,7 @@
 """Run the ranking job from the command line.
 
-    spark-submit --py-files sightrank.zip -m sightrank \\
+    python -m sightrank DETECTIONS_PATH LOCATIONS_PATH OUTPUT_PATH TOP_X
+    spark-submit --py-files sightrank.zip sightrank/__main__.py \\
         DETECTIONS_PATH LOCATIONS_PATH OUTPUT_PATH TOP_X
 
 Reads both Parquet inputs, writes the top TOP_X items of every location name
