@@ -184,3 +184,15 @@ def test_count_stream_restart_counts_each_detection_once(spark, tmp_dir, survivo
     ).awaitTermination()
     survivors = dedup_detections(conform_detections(detections_df(spark, rows)))
     assert _rows(spark.read.parquet(paths["counts_path"])) == _rows(count_items(survivors, names))
+
+
+@pytest.mark.parametrize("seed,pieces", [(11, 1), (12, 3), (13, 7)])
+def test_dedup_stream_any_order_and_batch_sizes(spark, tmp_dir, seed, pieces):
+    rows = _made_up_detections(seed, 300)
+    random.Random(seed).shuffle(rows)
+    source = f"{tmp_dir}/src"
+    _write_files(spark, rows, source, pieces)
+    store, ckpt = f"{tmp_dir}/store", f"{tmp_dir}/ckpt"
+    start_dedup_stream(spark, source, store, ckpt, max_files_per_trigger=2).awaitTermination()
+    expected = dedup_detections(conform_detections(detections_df(spark, rows)))
+    assert _rows(read_store(spark, store)) == _rows(expected)
