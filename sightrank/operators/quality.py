@@ -2,9 +2,9 @@
 
 These explain what the ranking does silently: which keys arrived more than
 once, which ids carry several names, which names merge several ids, and a
-one-row summary. Every report aggregates per key (or per key and item)
-first, so duplicates collapse in map-side partial aggregates before they
-are shuffled, and a key delivered very often costs one row per task.
+one-row summary. Every report aggregates per key and item first, then per
+key or id, so duplicates collapse in map-side partial aggregates before
+they are shuffled, and a key delivered very often costs one row per task.
 """
 
 from __future__ import annotations
@@ -102,13 +102,9 @@ def detection_quality_summary(raw_detections: DataFrame, locations: DataFrame) -
 
     Counts nulls per column on the raw rows, then distinct keys (null ids as
     0), duplicate rows, keys whose copies carry different labels, and keys
-    whose location id is not in the location table.
-
-    One aggregation per key does all of it: a key's copies hold two or more
-    distinct labels (null counting as one) exactly when its smallest and
-    largest non-null labels differ, or when it has both a null and a
-    non-null label. Keys are then summed per location id before the lookup
-    of known ids, so the join sees one row per id.
+    whose location id is not in the location table. Rows are summed per
+    (key, label), then per key, then per location id, all in hash aggregates
+    that combine map-side; the lookup of known ids sees one row per id.
     """
     check_schema(raw_detections, S.DETECTION_SPEC, "detections")
     flags = [F.col(c).isNull().cast("bigint").alias(name) for name, c in _NULL_FLAGS.items()]
@@ -116,23 +112,22 @@ def detection_quality_summary(raw_detections: DataFrame, locations: DataFrame) -
         id_or_zero(S.LOC_ID),
         id_or_zero(S.CAMERA_ID),
         id_or_zero(S.DETECTION_ID),
-        F.col(S.ITEM),
+        F.col(S.ITEM).alias("__item"),
         *flags,
     )
-    per_key = rows.groupBy(*S.DETECTION_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.sum(name).alias(name) for name in _NULL_FLAGS],
-        F.min(S.ITEM).alias("__lowest"),
-        F.max(S.ITEM).alias("__highest"),
-        F.count(S.ITEM).alias("__labelled"),
+    sums = [F.sum(name).alias(name) for name in _NULL_FLAGS]
+    per_item = rows.groupBy(*S.DETECTION_KEY, "__item").agg(
+        F.count(F.lit(1)).alias("rows"), *sums
     )
-    conflicting = (F.col("__lowest") != F.col("__highest")) | (
-        (F.col("null_items") > 0) & (F.col("__labelled") > 0)
+    per_key = per_item.groupBy(*S.DETECTION_KEY).agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("labels"),
+        *[F.sum(name).alias(name) for name in _NULL_FLAGS],
     )
     per_loc = per_key.groupBy(S.LOC_ID).agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("keys"),
-        F.sum(conflicting.cast("bigint")).alias("conflicting"),
+        F.sum((F.col("labels") >= 2).cast("bigint")).alias("conflicting"),
         *[F.sum(name).alias(name) for name in _NULL_FLAGS],
     )
     known = location_ids(locations).withColumn("__known", F.lit(True))
