@@ -303,10 +303,16 @@ def approx_top_items_per_location(
 def merge_late_detections(
     spark: SparkSession, tables_dir: str, store_path: str | None = None
 ) -> DataFrame:
-    """Upsert every late batch into a store of survivors and read the store back."""
+    """Upsert every late batch into a store of survivors and read the store back.
+
+    A new store is built in one job that replays all batches in order; an
+    existing one only takes the batches it does not hold yet.
+    """
     path = store_path or scratch_path(spark, "delivery-store")
-    L.init_delivery_store(_detections(spark, tables_dir), path)
-    L.upsert_late_deliveries(spark, path, _late(spark, tables_dir))
+    if L.delivery_store_exists(spark, path):
+        L.upsert_late_deliveries(spark, path, _late(spark, tables_dir))
+    else:
+        L.write_delivery_store(_detections(spark, tables_dir), _late(spark, tables_dir), path)
     return L.read_delivery_store(spark, path)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from sightrank import schemas as S
 from sightrank.functions.columns import survivor_order, survivor_struct
@@ -117,6 +118,20 @@ def _write_changes(changes: DataFrame, store_path: str) -> None:
     )
 
 
+def delivery_store_exists(spark: SparkSession, store_path: str) -> bool:
+    """Whether a store with a committed base delivery exists at ``store_path``.
+
+    Partitions appear only when their job commits, so a build that failed
+    half-way leaves no base partition and the store is simply built again.
+    """
+    base = f"{store_path.rstrip('/')}/{DELIVERY}={BASE_DELIVERY}"
+    try:
+        spark.read.schema(S.DETECTIONS).parquet(base).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def _stored_rows(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(_STORED).parquet(store_path)
 
