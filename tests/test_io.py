@@ -115,3 +115,31 @@ def test_ranking_job_removes_its_staging_table(spark, tmp_dir):
     assert not {name for name in after - before if name.startswith("ranking-staging")}
     with pytest.raises(ValueError):
         remove_scratch(spark, out)
+
+
+def test_volume_layout_ranks_ties_by_item_name(spark, tmp_dir):
+    base = f"{tmp_dir}/bulk"
+    write_dataset(generate_detections(spark, 3), generate_locations(spark, 3), base)
+    out = run_ranking_job(
+        spark, f"{base}/detections.parquet", f"{base}/geolocations.parquet", f"{tmp_dir}/out", 10
+    )
+    rows = out.collect()
+    assert len(rows) == 30
+    expected = ["Item_1"] + [f"Item_{k}" for k in range(10, 19)]
+    for n in (1, 2, 3):
+        ranked = sorted((int(r.item_rank), r.item_name) for r in rows if r.geographical_location == f"Location_{n}")
+        assert [name for _, name in ranked] == expected
+
+
+def test_command_line_runs_the_job(spark, tmp_dir):
+    from test_golden import GOLDEN_DETECTIONS, GOLDEN_LOCATIONS
+
+    from sightrank.__main__ import main
+
+    detections_df(spark, GOLDEN_DETECTIONS).write.parquet(f"{tmp_dir}/d")
+    locations_df(spark, GOLDEN_LOCATIONS).write.parquet(f"{tmp_dir}/l")
+    main([f"{tmp_dir}/d", f"{tmp_dir}/l", f"{tmp_dir}/out", "1"])
+    assert {tuple(r) for r in read_ranking(spark, f"{tmp_dir}/out").collect()} == {
+        ("Location_1", "1", "Item_1"),
+        ("Location_2", "1", "Item_4"),
+    }
