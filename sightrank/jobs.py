@@ -29,14 +29,17 @@ from sightrank.streaming import windowed as SW
 
 
 def detections_path(tables_dir: str) -> str:
+    """Where the detections table lives in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/detections.parquet"
 
 
 def locations_path(tables_dir: str) -> str:
+    """Where the location table lives in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/geolocations.parquet"
 
 
 def late_path(tables_dir: str) -> str:
+    """Where the late deliveries live in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/late_detections.parquet"
 
 
