@@ -48,13 +48,14 @@ def join_spreading_hot_keys(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot_rows: int = HOT_KEY_ROWS,
+    hot_rows: int | None = None,
     spread_by: tuple[str, ...] = S.DETECTION_KEY,
     counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dim`` (unique on ``key``) so that no key lands in one task whole.
 
-    Keys with more than ``hot_rows`` fact rows are hot. There are at most
+    Keys with more than ``hot_rows`` fact rows (default ``HOT_KEY_ROWS``, read
+    at call time) are hot. There are at most
     (fact rows / ``hot_rows``) of them, which bounds the broadcast of the hot
     list. A hot key's fact rows get a salt from a hash of ``spread_by`` (so a
     retried task salts the same way), its dimension row is repeated once per
@@ -66,6 +67,7 @@ def join_spreading_hot_keys(
     ``facts`` (for deduplicated detections: the detections before dedup, a
     scan and a map-side count instead of a second dedup).
     """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else int(hot_rows)
     spread = (
         (facts if counted is None else counted)
         .groupBy(key)
@@ -88,7 +90,7 @@ def join_spreading_hot_keys(
 def lookup_location(
     survivors: DataFrame,
     names: DataFrame,
-    hot_rows: int = HOT_KEY_ROWS,
+    hot_rows: int | None = None,
     counted: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the location name to each detection whose id has one; drop the rest.
@@ -106,7 +108,7 @@ def lookup_location(
 def drop_unknown_locations(
     survivors: DataFrame,
     locations: DataFrame,
-    hot_rows: int = HOT_KEY_ROWS,
+    hot_rows: int | None = None,
     counted: DataFrame | None = None,
 ) -> DataFrame:
     """Keep each detection once if its location id appears in the location table."""

@@ -180,3 +180,16 @@ def test_quality_summary_counts_label_conflicts_with_null_as_a_value(spark):
     assert (row.total_rows, row.distinct_keys, row.duplicate_rows) == (9, 5, 4)
     assert (row.conflicting_keys, row.unmatched_keys) == (2, 1)
     assert (row.null_location_ids, row.null_items, row.null_times) == (1, 3, 1)
+
+
+def test_hot_key_threshold_is_read_at_call_time(spark, monkeypatch):
+    import sightrank.operators.lookup as lookup
+
+    survivors = dedup_detections(conform_detections(detections_df(
+        spark, [(1, 1, i, "a", 0) for i in range(6)] + [(2, 1, 0, "b", 0)]
+    )))
+    names = unique_locations(conform_locations(locations_df(spark, [(1, "P"), (2, "Q")])))
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 2)
+    plan = lookup.lookup_location(survivors, names)._jdf.queryExecution().optimizedPlan().toString()
+    assert "> 2)" in plan
+    assert lookup.lookup_location(survivors, names).count() == 7
