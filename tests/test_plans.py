@@ -59,3 +59,18 @@ def test_late_rankings_scan_detections_once(spark, data_root):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     scans = [line for line in final.split("\n") if "FileScan parquet" in line and "detections" in line]
     assert len(scans) == 2  # detections and late_detections, once each
+
+
+def test_per_camera_top_x_is_cut_before_the_shuffle(spark, data_root):
+    df = jobs.top_items_per_camera(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("WindowGroupLimit") >= 4  # partial and final, for dedup and for top X
+
+
+def test_approximate_distinct_count_does_not_deduplicate(spark, data_root):
+    df = jobs.approx_distinct_detections(spark, f"{data_root}/sf0.001")
+    df.collect()
+    plan = _plan(df)
+    assert "Window" not in plan
+    assert "HyperLogLogPlusPlus" in plan or "approx_count_distinct" in plan
