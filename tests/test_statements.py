@@ -132,3 +132,10 @@ def test_job_columns_are_typed(spark, data_root):
         "array<struct<item_name:string,item_count:bigint>>",
     )
     assert types["hourly_item_counts"][1] == ("window_start", "timestamp")
+
+
+def test_large_x_without_the_per_task_cut_is_still_exact(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = rows_of_job(spark, lambda s, d: jobs.top_items(s, d, 1500), folder)
+    expected = rows_of_sql(Q.TOP_ITEMS_SQL.format(top_x=1500), folder)
+    assert got == expected
