@@ -196,3 +196,13 @@ def test_dedup_stream_any_order_and_batch_sizes(spark, tmp_dir, seed, pieces):
     start_dedup_stream(spark, source, store, ckpt, max_files_per_trigger=2).awaitTermination()
     expected = dedup_detections(conform_detections(detections_df(spark, rows)))
     assert _rows(read_store(spark, store)) == _rows(expected)
+
+
+def test_unknown_survivor_keeper_is_rejected(spark, tmp_dir):
+    names = unique_locations(conform_locations(locations_df(spark, [(1, "P")])))
+    detections_df(spark, [(1, 1, 1, "a", 0)]).write.parquet(f"{tmp_dir}/src/a")
+    with pytest.raises(ValueError, match="survivors_in"):
+        start_count_stream(
+            spark, f"{tmp_dir}/src", names, f"{tmp_dir}/store", f"{tmp_dir}/deltas",
+            f"{tmp_dir}/counts", f"{tmp_dir}/ckpt", survivors_in="memory",
+        )
