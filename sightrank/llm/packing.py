@@ -8,18 +8,32 @@ slots by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import bisect
+import json
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
+from unicodedata import is_normalized
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sightrank.llm.staging import ROW_ID, numbered, staged, with_row_id
 
-#: Words whose ids a task remembers; the memory starts afresh beyond it.
+#: Words whose ids a Python worker remembers; the memory starts afresh beyond it.
 REMEMBERED_WORDS = 300_000
+#: Documents that a task encodes before it hands their ids on.
+DOCUMENTS_AT_ONCE = 256
+#: Characters that, at the end of a word, the tokenizer always splits from the letters before them.
+CLOSING = ".,;:!?%&*$#|)]}"
+#: How byte-level vocabularies spell bytes: as the Latin-1 character where it prints, else as one from 256 on.
+BYTE_LETTERS = dict(
+    zip((b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)), range(256, 512))
+)
 
 
 class Slots(NamedTuple):
@@ -33,40 +47,80 @@ class Slots(NamedTuple):
     offset: int
 
 
+class WordEncoder:
+    """Token ids of whole texts, put together from those of their words.
+
+    The tokenizer must drop white space, never join characters across it, read
+    letters without regard to case and mark the token that ends a word with
+    ``</w>``. The ids of a text are then those of its words in order, so a word is
+    encoded once and looked up afterwards.
+    """
+
+    def __init__(self, definition: str) -> None:
+        whole = json.loads(definition)
+        self.tokenizer = Tokenizer.from_str(definition)
+        # Words of lower-case letters pass normalisation unchanged and need the vocabulary's merges alone.
+        self.merges = Tokenizer.from_str(json.dumps(whole | {"normalizer": None, "pre_tokenizer": None}))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
+
+    def ids(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        words = text.replace("\n", " ").split(" ")
+        missing = set(words).difference(self.words)
+        if missing:
+            if len(self.words) + len(missing) > REMEMBERED_WORDS:
+                self.words, self.stems, missing = {}, {"": b""}, set(words)
+            self._learn(missing)
+        return b"".join(map(self.words.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {}
+        for word in words:
+            stem = word.rstrip(CLOSING)
+            stem = stem if stem[-1:].isalnum() else word
+            parts[word] = (stem.lower() if stem.isascii() else stem, word[len(stem) :])
+        new = {part for pair in parts.values() for part in pair}.difference(self.stems)
+        plain = [x for x in new if x.isalpha() and x.islower() and is_normalized("NFC", x)]
+        if plain:
+            spelt = [x if x.isascii() else x.encode().decode("latin-1").translate(BYTE_LETTERS) for x in plain]
+            found = self.merges.encode(spelt, is_pretokenized=True, add_special_tokens=False).ids
+            ids = np.asarray(found, "<u4")
+            edges = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+            joined = ids.tobytes()
+            self.stems.update((x, joined[a:b]) for x, a, b in zip(plain, edges[:-1], edges[1:], strict=True))
+        other = list(new.difference(plain))
+        for x, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.stems[x] = np.asarray(found.ids, "<u4").tobytes()
+        self.words.update((word, self.stems[a] + self.stems[b]) for word, (a, b) in parts.items())
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> WordEncoder:
+    """One encoder for each Python worker, which serves many tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+    return WordEncoder(definition)
+
+
 def token_ids(text, tokenizer_file: str, separator: int = 0):
     """Column expression: the text's token ids and a closing ``separator``, as
-    little-endian unsigned 32-bit integers in one binary value.
+    little-endian unsigned 32-bit integers in one binary value; null reads as empty.
 
-    The tokenizer must drop white space and never join characters across it.
-    Its ids of a text are then those of the words in order, so each task encodes
-    a word once and looks it up afterwards. A null text reads as empty.
+    See ``WordEncoder`` for what the tokenizer must be like.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = separator.to_bytes(4, "little")
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import numpy as np
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        known: dict[str, bytes] = {}
-
-        def ids_of(text: str | None) -> bytes:
-            words = (text or "").replace("\n", " ").split(" ")
-            missing = list(set(words).difference(known))
-            if missing:
-                if len(known) + len(missing) > REMEMBERED_WORDS:
-                    known.clear()
-                    missing = list(set(words))
-                for word, found in zip(
-                    missing, tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-                ):
-                    known[word] = np.asarray(found.ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, words)) + end
-
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids = encoder(definition).ids
         for texts in batches:
-            yield texts.map(ids_of, na_action=None)
+            for at in range(0, len(texts), DOCUMENTS_AT_ONCE):
+                part = texts.slice(at, DOCUMENTS_AT_ONCE).to_pylist()
+                yield pa.array([ids(text or "") + end for text in part], pa.binary())
 
     return encode(text)
 

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightrank.llm.language_id import identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
 from sightrank.llm.mixing import mix
 from sightrank.llm.packing import pack, token_pieces
 from sightrank.llm.resharding import reshard
+from sightrank.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +24,33 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _held_out(folds: int, fold: int):
+    """Column expression: whether a document belongs to the fold that models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the languages of three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _held_out(4, 2)
+    return identify_languages(docs.select("doc_id", "text"), docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four fifths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = _held_out(5, 0)
+    return score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens in sequences of at most 2048, with a checksum of each piece."""
     pieces = token_pieces(_table(spark, tables_dir, "documents"), tokenizer_file())
