@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightrank.llm.fingerprints import fingerprint, likeness, with_next
 from sightrank.llm.language_id import identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
 from sightrank.llm.mixing import mix
@@ -38,6 +39,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited one, whose last half comes from the next document."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(docs.withColumn("fingerprint", fingerprint("text")), ["text", "fingerprint"])
+    n_chars = F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", 1, n_chars - half), F.substring("next_text", 1, half))
+    return (
+        pairs.select(
+            "doc_id", n_chars.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited")
+        )
+        .withColumn("edited_fingerprint", fingerprint("edited"))
+        .select(
+            "doc_id",
+            "n_chars",
+            F.sha2("edited", 256).alias("edited_sha256"),
+            "fingerprint",
+            "edited_fingerprint",
+            likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+            likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        )
+    )
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels of four fifths of them."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
