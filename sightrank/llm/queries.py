@@ -11,6 +11,7 @@ from sightrank.llm.fingerprints import fingerprint, likeness, with_next
 from sightrank.llm.language_id import identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
 from sightrank.llm.mixing import mix
+from sightrank.llm.near_duplicates import near_duplicates
 from sightrank.llm.packing import pack, token_pieces
 from sightrank.llm.resharding import reshard
 from sightrank.llm.toxicity import score_toxicity
@@ -96,6 +97,11 @@ def resharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and whether it is the one to keep."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents after removing passages of three lines or more that occurred before."""
     return drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "lines_removed")
