@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightrank.llm.embedding_dedup import near_duplicate_vectors
 from sightrank.llm.fingerprints import fingerprint, likeness, with_next
 from sightrank.llm.language_id import identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
@@ -97,6 +98,11 @@ def resharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many embeddings lie within a cosine of 0.95 of each one, and the group they form."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, and whether it is the one to keep."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
