@@ -15,6 +15,7 @@ from sightrank.llm.mixing import mix
 from sightrank.llm.near_duplicates import near_duplicates
 from sightrank.llm.packing import pack, token_pieces
 from sightrank.llm.resharding import reshard
+from sightrank.llm.secret_scan import find_secrets
 from sightrank.llm.toxicity import score_toxicity
 
 
@@ -124,3 +125,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source",
         "copies",
     )
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials found in the documents, false positives sorted out."""
+    return find_secrets(_table(spark, tables_dir, "documents"))
