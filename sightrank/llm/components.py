@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightrank.llm.staging import staged
 
+#: Links in a file of the tables between passes, about.
+LINKS_IN_FILE = 500_000
+
+
+def spanning_links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Rows (id, smallest id that it reaches) that connect all that the links a-b of one task connect."""
+    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = at[: len(a)], at[len(a) :]
+    least = np.arange(len(ids))
+    while True:
+        lower = least.copy()
+        np.minimum.at(lower, x, least[y])
+        np.minimum.at(lower, y, least[x])
+        lower = lower[lower]
+        if (lower == least).all():
+            moved = least != np.arange(len(ids))
+            return np.column_stack([ids[moved], ids[least[moved]]])
+        least = lower
+
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches, as a table (id, component).
@@ -30,13 +50,11 @@ def components(links: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "component") % (1 << 31))).first()
         if state == before or not state[0]:
             return edges
-        before = state
+        before, files = state, -(-state[0] // LINKS_IN_FILE)
         both = edges.union(edges.select("component", "id"))
-        lowest = staged(both.groupBy("id").agg(F.least(F.min("component"), "id").alias("low")), "lowest")
-        hung = both.join(lowest, "id").where("component > id").select(F.col("component").alias("id"), "low")
-        large = staged(hung.distinct(), "large-star")
-        lowest = staged(large.groupBy("id").agg(F.min("low").alias("lowest")), "lowest")
+        lowest = both.groupBy("id").agg(F.least(F.min("component"), "id").alias("low"))
+        hung = both.join(staged(lowest.coalesce(files), "lowest"), "id").where("component > id")
+        large = staged(hung.select(F.col("component").alias("id"), "low").distinct().coalesce(files), "large-star")
+        lowest = staged(large.groupBy("id").agg(F.min("low").alias("lowest")).coalesce(files), "lowest")
         moved = large.join(lowest, "id").where("low != lowest").select("low", "lowest")
-        edges = staged(
-            lowest.union(moved).distinct().toDF("id", "component"), "small-star"
-        )
+        edges = staged(lowest.union(moved).distinct().toDF("id", "component").coalesce(files), "small-star")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightrank.llm.components import components
+from sightrank.llm.components import components, spanning_links
 from sightrank.llm.staging import staged
 
 SIMILARITY = 0.95
@@ -153,31 +153,15 @@ def _compare(dimensions: int, similarity: float):
                 close = here & ((unit[x] * guests[y]).sum(axis=1) >= similarity) & (ids[x] != guest_ids[y])
                 x, y = x[close], y[close]
                 np.add.at(links, x, copies[y])
-                joined.append(_spanning(ids[x], guest_ids[y]))
+                joined.append(spanning_links(ids[x], guest_ids[y]))
         counted = pd.DataFrame({"vec_id": ids, "other": ids, "links": links})[links > 0]
         pairs = np.concatenate(joined) if joined else np.empty((0, 2), np.int64)
-        pairs = _spanning(pairs[:, 0], pairs[:, 1])
+        pairs = spanning_links(pairs[:, 0], pairs[:, 1])
         return pd.concat([counted, pd.DataFrame({"vec_id": pairs[:, 0], "other": pairs[:, 1], "links": 0})])
 
     return compare
 
 
-def _spanning(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Pairs (id, smallest id that it reaches) that connect what the links a-b connect, one for each id."""
-    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = at[: len(a)], at[len(a) :]
-    least = np.arange(len(ids))
-    while True:
-        lower = least.copy()
-        np.minimum.at(lower, x, least[y])
-        np.minimum.at(lower, y, least[x])
-        lower = lower[lower]
-        if (lower == least).all():
-            moved = least != np.arange(len(ids))
-            return np.column_stack([ids[moved], ids[least[moved]]])
-        least = lower
-
-
 def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links between all vectors with a cosine of ``similarity`` or more, in double precision.
 

@@ -14,12 +14,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
-from sightrank.llm.components import components
+from sightrank.llm.components import components, spanning_links
 from sightrank.llm.staging import staged
 from sightrank.llm.word_hashes import ODD, mixed, runs_of_words, word_hashes
 
@@ -28,6 +29,8 @@ SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share a band with a probability of 0.9999.
 BANDS, BAND_WIDTH = 24, 5
 COORDINATES = BANDS * BAND_WIDTH
+#: Documents of a bucket that one task compares with as many others.
+TILE = 1000
 #: Chances that a region gets at most 0, 1, 2, ... darts in a unit of time.
 DARTS_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
 
@@ -119,10 +122,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null text reads as empty, and empty texts equal each other. Rows with the same
     doc_id are one document, and those without any are each on their own.
 
-    Groups can be very large, so their pairs are never listed. In each round, every
-    document of a band's bucket is compared with one other document there, unless
-    links already connect the two; the other one changes from round to round, and
-    the search ends when a round finds no new link.
+    Groups can be very large, so their pairs are never listed. First, every document of
+    a band's bucket is compared with the first one there, which settles most buckets.
+    Where several groups remain, the rest of the bucket is compared in full, in tiles of
+    a bounded size, and only the links that connect different groups come out.
     """
     text = F.coalesce("text", F.lit(""))
     rows = staged(
@@ -151,27 +154,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "band-runs",
     )
     found = _confirmed(members.join(shared, "key").select("doc_id", F.col("least").alias("other")), compared)
-    turn = 0
-    while True:
-        turn += 1
-        links = staged(links.union(found), "links")
-        groups = components(links)
-        # Who stands for its bucket in this round is drawn anew in every bucket.
-        member = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        )
-        draw = F.struct(F.xxhash64(F.lit(turn), "key", "doc_id").alias("draw"), "doc_id", "component")
-        stands = (
-            member.groupBy("key")
-            .agg(F.min(draw).alias("other"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high")
-        )
-        apart = member.join(staged(stands.select("key", "other"), "band-anchors"), "key").where(
-            "component != other.component"
-        )
-        found = staged(_confirmed(apart.select("doc_id", F.col("other.doc_id").alias("other")), compared), "new-links")
-        if found.isEmpty():
-            break
+    links = staged(links.union(found), "links")
+    groups = components(links)
+    of_member = groups.withColumnRenamed("id", "doc_id")
+    rest = staged(
+        members.join(shared, "key")
+        .where("doc_id != least")
+        .join(of_member, "doc_id", "left")
+        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")),
+        "band-rest",
+    )
+    unsettled = (
+        rest.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .where("low < high")
+        .select("key", F.ceil(F.col("n") / TILE).alias("tiles"))
+    )
+    own = F.pmod(F.xxhash64("doc_id"), F.col("tiles"))
+    crowded = (
+        rest.join(staged(unsettled, "unsettled-bands"), "key")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("key", "doc_id", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    )
+    crossing = (
+        crowded.join(compared, "doc_id").groupBy("key", "one", "two").applyInPandas(_crossing, "doc_id long, other long")
+    )
+    crossing = staged(crossing.distinct(), "crossing-links")
+    if not crossing.isEmpty():
+        groups = components(groups.toDF("doc_id", "other").union(crossing))
     class_id = F.coalesce("component", "doc_id")
     return (
         rows.select("doc_id")
@@ -180,6 +191,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def _crossing(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between different groups among the documents of one tile, enough to connect them."""
+    sets = [np.unique(np.frombuffer(x, "<u4")) for x in rows["runs"]]
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, run, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = often[run] > 1
+    owner, run = owner[common], run[common]
+    _, run = np.unique(run, return_inverse=True)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(run, kind="stable")
+    owner, run = owner[order], run[order]
+    for first in range(0, int(run[-1]) + 1 if len(run) else 0, 4096):
+        part = slice(*np.searchsorted(run, [first, first + 4096]))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[part], run[part] - first] = 1
+        shared += has @ has.T
+    group, ids = rows["component"].to_numpy(), rows["doc_id"].to_numpy()
+    alike = shared >= SIMILARITY * np.maximum(sizes[:, None] + sizes - shared, 1)
+    a, b = np.nonzero(np.triu(alike & (group[:, None] != group)))
+    links = spanning_links(ids[a], ids[b])
+    return pd.DataFrame({"doc_id": links[:, 0], "other": links[:, 1]})
+
+
 def _confirmed(pairs: DataFrame, compared: DataFrame) -> DataFrame:
     """Those of ``pairs`` (doc_id, other) whose texts are similar enough."""
     pairs = pairs.where("doc_id != other").select(
