@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightrank import schemas as S
 from sightrank.functions import conform as C
 from sightrank.operators import dedup as D
 from sightrank.operators import late as L
@@ -155,7 +156,7 @@ def drop_unknown_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unknown location id: what the ranking drops."""
-    return K.unmatched_detections(_survivors(spark, tables_dir), _locations(spark, tables_dir))
+    return K.unmatched_detections(_detections(spark, tables_dir), _locations(spark, tables_dir))
 
 
 # Counting and ranking
@@ -268,7 +269,7 @@ def item_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silent_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations without any deduplicated detection."""
-    return Q.silent_locations(_survivors(spark, tables_dir), _locations(spark, tables_dir))
+    return Q.silent_locations(_detections(spark, tables_dir), _locations(spark, tables_dir))
 
 
 # Approximate reports
@@ -306,17 +307,11 @@ def approx_top_items_per_location(
 def merge_late_detections(
     spark: SparkSession, tables_dir: str, store_path: str | None = None
 ) -> DataFrame:
-    """Upsert every late batch into a store of survivors and read the store back.
-
-    A new store is built in one job that replays all batches in order; an
-    existing one only takes the batches it does not hold yet.
-    """
-    path = store_path or scratch_path(spark, "delivery-store")
-    if L.delivery_store_exists(spark, path):
-        L.upsert_late_deliveries(spark, path, _late(spark, tables_dir))
-    else:
-        L.write_delivery_store(_detections(spark, tables_dir), _late(spark, tables_dir), path)
-    return L.read_delivery_store(spark, path)
+    """Upsert all detections and late batches into a table of survivors and read it back."""
+    path = store_path or scratch_path(spark, "detection-store")
+    late = _late(spark, tables_dir).select(*S.DETECTION_COLUMNS)
+    L.upsert_detections(_detections(spark, tables_dir).unionByName(late), path)
+    return L.read_detection_store(spark, path)
 
 
 def late_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from sightrank import schemas as S
 from sightrank.functions.columns import survivor_order, survivor_struct
 from sightrank.operators.dedup import keep_one
+from sightrank.sources.publish import publish, table_exists
 
 DELIVERY = "delivery"
 # The base table sorts before every late batch, whatever numbers the batches carry.
@@ -76,8 +75,12 @@ def delivery_history(tagged: DataFrame) -> DataFrame:
 
 
 def late_batch_summary(base: DataFrame, late: DataFrame) -> DataFrame:
-    """Per late batch: its rows, and how many of its keys were new, replaced or unchanged."""
-    history = delivery_history(tag_deliveries(base, late)).where(
+    """Per late batch: its rows, and how many of its keys were new, replaced or unchanged.
+
+    Only the base rows whose key is delivered again matter, so the others go first.
+    """
+    touched = base.join(late.select(*S.DETECTION_KEY).distinct(), list(S.DETECTION_KEY), "left_semi")
+    history = delivery_history(tag_deliveries(touched, late)).where(
         F.col(DELIVERY) != BASE_DELIVERY
     )
 
@@ -92,91 +95,21 @@ def late_batch_summary(base: DataFrame, late: DataFrame) -> DataFrame:
     )
 
 
-def write_delivery_store(base: DataFrame, late: DataFrame, store_path: str) -> None:
-    """Upsert every late delivery, in order, into a store of survivors at ``store_path``.
-
-    The store is a Parquet table partitioned by delivery: the base delivery
-    holds the deduplicated base, and each later delivery holds only the rows it
-    added or replaced. Every partition is a pure function of the inputs and
-    is written with dynamic partition overwrite in one job, so a rerun after
-    a failure rewrites the same rows: no batch is lost or applied twice.
-    """
-    history = delivery_history(tag_deliveries(base, late))
-    _write_changes(history.where(F.col("status") != UNCHANGED), store_path)
-
-
-_STORED = T.StructType([*S.DETECTIONS.fields, T.StructField(DELIVERY, T.LongType())])
-
-
-def _write_changes(changes: DataFrame, store_path: str) -> None:
-    (
-        changes.select(*S.DETECTION_COLUMNS, DELIVERY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DELIVERY)
-        .parquet(store_path)
-    )
-
-
-def delivery_store_exists(spark: SparkSession, store_path: str) -> bool:
-    """Whether a store with a committed base delivery exists at ``store_path``.
-
-    Partitions appear only when their job commits, so a build that failed
-    half-way leaves no base partition and the store is simply built again.
-    """
-    base = f"{store_path.rstrip('/')}/{DELIVERY}={BASE_DELIVERY}"
-    try:
-        spark.read.schema(S.DETECTIONS).parquet(base).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def _stored_rows(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.schema(_STORED).parquet(store_path)
-
-
-def read_delivery_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current survivors of a delivery store: the best stored row of every key.
-
-    Taking the best row rather than the latest delivery keeps the answer
-    right even when deliveries were applied out of order.
-    """
-    best = keep_one(_stored_rows(spark, store_path), S.DETECTION_KEY, survivor_order())
-    return best.select(*S.DETECTION_COLUMNS)
-
-
-def init_delivery_store(detections: DataFrame, store_path: str) -> None:
-    """Start a store from conformed detections: their survivors as the base delivery.
+def upsert_detections(rows: DataFrame, store_path: str) -> None:
+    """Merge detections into the table of survivors at ``store_path``, or start it.
 
-    Writing it again replaces only the base partition with the same rows.
+    ``rows`` has the five conformed detection columns. The stored table has one row
+    per key at any time, since the merged one replaces it only when complete. A
+    survivor is a minimum, so rows may come in any order and more than once, and a
+    rerun after a stop neither loses any nor counts one twice.
     """
-    survivors = keep_one(detections.select(*S.DETECTION_COLUMNS), S.DETECTION_KEY, survivor_order())
-    _write_changes(survivors.withColumn(DELIVERY, F.lit(BASE_DELIVERY).cast("bigint")), store_path)
+    rows = rows.select(*S.DETECTION_COLUMNS)
+    if table_exists(rows.sparkSession, store_path):
+        rows = rows.unionByName(read_detection_store(rows.sparkSession, store_path))
+    survivors = keep_one(rows, S.DETECTION_KEY, survivor_order())
+    publish(survivors.select(*S.DETECTION_COLUMNS), store_path)
 
 
-def upsert_late_deliveries(spark: SparkSession, store_path: str, late: DataFrame) -> None:
-    """Apply the late batches the store does not hold yet, in ingest_batch order.
-
-    Only the current survivors of keys that the new rows touch are read back
-    (a semi-join against those keys before any shuffle), the new batches are
-    replayed against them with ``delivery_history``, and only the new
-    batches' partitions are written, in one job with dynamic partition
-    overwrite. A batch already in the store is skipped, so a rerun after a
-    stop applies nothing twice; a batch whose write did not commit is simply
-    applied again.
-    """
-    stored = _stored_rows(spark, store_path)
-    applied = stored.select(F.col(DELIVERY).alias(S.BATCH)).distinct()
-    new_rows = late.join(applied, S.BATCH, "left_anti")
-    touched = new_rows.select(*S.DETECTION_KEY).distinct()
-    current = keep_one(
-        stored.join(touched, list(S.DETECTION_KEY), "left_semi"),
-        S.DETECTION_KEY,
-        survivor_order(),
-    ).select(*S.DETECTION_COLUMNS)
-    history = delivery_history(tag_deliveries(current, new_rows))
-    changes = history.where(
-        (F.col("status") != UNCHANGED) & (F.col(DELIVERY) != BASE_DELIVERY)
-    )
-    _write_changes(changes, store_path)
+def read_detection_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The survivors stored by ``upsert_detections``."""
+    return spark.read.schema(S.DETECTIONS).parquet(store_path)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightrank import schemas as S
+from sightrank.functions.columns import survivor_order
+from sightrank.operators.dedup import keep_one
 
 
 def unique_locations(locations: DataFrame) -> DataFrame:
@@ -117,22 +119,22 @@ def drop_unknown_locations(
     )
 
 
-def unmatched_detections(survivors: DataFrame, locations: DataFrame) -> DataFrame:
+def unmatched_detections(detections: DataFrame, locations: DataFrame) -> DataFrame:
     """Per unknown location id: detections, distinct cameras and first/last time.
 
     These are the deduplicated detections the ranking drops silently because
-    their location id is not in the location table. Detections are first
-    summarised per (location id, camera), so the anti-join and the final
-    grouping move one row per camera, and a hot unknown id costs no more
-    than a quiet one.
+    their location id is not in the location table. Takes conformed detections:
+    those of known ids go first, so only the few others are deduplicated. They are
+    then summarised per camera before the final grouping, so a hot unknown id
+    costs no more than a quiet one.
     """
-    per_camera = survivors.groupBy(S.LOC_ID, S.CAMERA_ID).agg(
+    unknown = detections.join(location_ids(locations), S.LOC_ID, "left_anti")
+    per_camera = keep_one(unknown, S.DETECTION_KEY, survivor_order()).groupBy(S.LOC_ID, S.CAMERA_ID).agg(
         F.count(F.lit(1)).alias("detection_count"),
         F.min(S.TIME).alias("first_detected"),
         F.max(S.TIME).alias("last_detected"),
     )
-    unknown = per_camera.join(location_ids(locations), S.LOC_ID, "left_anti")
-    return unknown.groupBy(S.LOC_ID).agg(
+    return per_camera.groupBy(S.LOC_ID).agg(
         F.sum("detection_count").cast("bigint").alias("detection_count"),
         F.count(F.lit(1)).alias("camera_count"),
         F.min("first_detected").alias("first_detected"),

@@ -187,7 +187,10 @@ def item_label_variants(survivors: DataFrame) -> DataFrame:
     )
 
 
-def silent_locations(survivors: DataFrame, locations: DataFrame) -> DataFrame:
-    """Location ids in the location table without any deduplicated detection, with their name."""
-    active = survivors.select(S.LOC_ID).distinct()
+def silent_locations(detections: DataFrame, locations: DataFrame) -> DataFrame:
+    """Location ids in the location table without any detection, with their name.
+
+    Repeated deliveries don't matter: deduplication never removes a location's last row.
+    """
+    active = detections.select(S.LOC_ID).distinct()
     return unique_locations(locations).join(active, S.LOC_ID, "left_anti")

@@ -1,10 +1,7 @@
 """Approximate counts with mergeable sketches, for reports that need not be exact.
 
-Distinct counts use HyperLogLog sketches built by Spark itself:
-``approx_count_distinct`` (HLL++) where the group is a column of the input,
-and ``hll_sketch_agg`` / ``hll_union_agg`` (Apache DataSketches HLL) where
-sketches built per location id must be merged per location name. A sketch
-has a fixed size, so a location with billions of detections costs the same
+Distinct counts use the HyperLogLog sketches of ``hll_sketch_agg``, which count
+small groups exactly and can be merged per location name. A sketch has a fixed size, so a location with billions of detections costs the same
 memory as a small one, and partial sketches merge map-side before any shuffle.
 
 Item frequencies are counted exactly: their error bound is relative to all
@@ -21,9 +18,6 @@ from pyspark.sql import functions as F
 from sightrank import schemas as S
 from sightrank.operators.ranking import count_items, rank_items, top_items
 
-# Relative standard error of the HLL++ estimate; 5 % relative error is then
-# five standard errors away.
-HLL_RSD = 0.01
 # log2 of the number of buckets of a DataSketches HLL sketch; 2^14 buckets give
 # a relative standard error of about 0.8 %.
 HLL_LG_K = 14
@@ -36,9 +30,9 @@ def approx_distinct_detections(detections: DataFrame) -> DataFrame:
     distinct (detection_oid, video_camera_oid) pair.
     """
     return detections.groupBy(S.LOC_ID).agg(
-        F.approx_count_distinct(F.struct(S.DETECTION_ID, S.CAMERA_ID), rsd=HLL_RSD).alias(
-            "approx_detections"
-        )
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(S.DETECTION_ID, S.CAMERA_ID), HLL_LG_K))
+        .cast("bigint")
+        .alias("approx_detections")
     )
 
 

@@ -21,7 +21,6 @@ from sightrank.functions.columns import survivor_struct
 from sightrank.operators.lookup import unique_locations
 from sightrank.operators.ranking import count_by_name, rank_items, top_items
 from sightrank.plans.ranking_job import DEFAULT_TOP_X, top_items_per_location
-from sightrank.session import remove_scratch, scratch_path
 from sightrank.sources.parquet import (
     read_ranking,
     scan_detections,
@@ -128,8 +127,7 @@ def run_late_ranking_job(
 ) -> DataFrame:
     """Recompute the ranking with late deliveries and replace the stored one.
 
-    Like the plain ranking job, the result is staged under the checkpoint
-    folder first, so a failure leaves the stored ranking in place.
+    Like the plain ranking job, a failure leaves the stored ranking in place.
     """
     ranking = top_items_with_late_detections(
         scan_detections(spark, detections_path),
@@ -137,10 +135,5 @@ def run_late_ranking_job(
         scan_locations(spark, locations_path),
         int(top_x),
     )
-    staging = scratch_path(spark, "late-ranking-staging")
-    try:
-        write_ranking(ranking, staging)
-        write_ranking(read_ranking(spark, staging), output_path)
-    finally:
-        remove_scratch(spark, staging)
+    write_ranking(ranking, output_path)
     return read_ranking(spark, output_path)

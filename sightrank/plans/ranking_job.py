@@ -20,7 +20,6 @@ from sightrank.functions.conform import conform_detections, conform_locations
 from sightrank.operators.dedup import dedup_detections
 from sightrank.operators.lookup import unique_locations
 from sightrank.operators.ranking import count_items, format_ranking, rank_items, top_items
-from sightrank.session import remove_scratch, scratch_path
 from sightrank.sources.parquet import read_ranking, scan_detections, scan_locations, write_ranking
 
 DEFAULT_TOP_X = 10
@@ -49,18 +48,13 @@ def run_ranking_job(
 ) -> DataFrame:
     """Read both tables, rank, replace the Parquet output, and return it read back.
 
-    Schema problems raise before anything is written. The ranking is first
-    materialised in a staging table, then copied over the output, so an
-    error while computing it reaches the caller and leaves the old output.
+    Schema problems raise before anything is written. The ranking replaces the
+    old output only once it is complete, so an error on the way reaches the
+    caller and leaves the old output in place.
     """
     detections = scan_detections(spark, detections_path)
     locations = scan_locations(spark, locations_path)
     ranking = top_items_per_location(detections, locations, int(top_x))
-    staging = scratch_path(spark, "ranking-staging")
-    try:
-        write_ranking(ranking, staging)
-        write_ranking(read_ranking(spark, staging), output_path)
-    finally:
-        remove_scratch(spark, staging)
+    write_ranking(ranking, output_path)
     return read_ranking(spark, output_path)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightrank import schemas as S
 from sightrank.functions.conform import check_schema, select_typed
+from sightrank.sources.publish import publish
 
 
 def scan_detections(spark: SparkSession, path: str) -> DataFrame:
@@ -36,13 +37,13 @@ def scan_late_detections(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ranking(ranking: DataFrame, path: str) -> None:
-    """Store a ranking as Parquet at ``path``, replacing what is there.
+    """Store a ranking as Parquet at ``path``, replacing what is there once it is complete.
 
     The output is unpartitioned, unordered and keeps its three nullable string
     columns even when there are no rows.
     """
     check_schema(ranking, S.RANKING_SPEC, "ranking")
-    select_typed(ranking, S.RANKING).write.mode("overwrite").parquet(path)
+    publish(select_typed(ranking, S.RANKING), path)
 
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:

@@ -47,6 +47,7 @@ from sightrank.functions.conform import conform_detections
 from sightrank.operators.lookup import attach_names
 from sightrank.operators.ranking import format_ranking, rank_items, top_items
 from sightrank.sources.parquet import write_ranking
+from sightrank.sources.publish import publish
 from sightrank.streaming.dedup import survivor_updates
 from sightrank.streaming.source import detection_stream
 from sightrank.streaming.store import epoch_path, init_store, read_store
@@ -201,7 +202,7 @@ def start_count_stream(
     spark.createDataFrame([], MOVES).write.mode("overwrite").parquet(epoch_path(deltas_path, -1))
 
     def publish_counts(session: SparkSession) -> None:
-        read_counts(session, deltas_path, names).write.mode("overwrite").parquet(counts_path)
+        publish(read_counts(session, deltas_path, names), counts_path)
         if ranking_path is not None:
             counts = session.read.parquet(counts_path)
             write_ranking(format_ranking(top_items(rank_items(counts), top_x)), ranking_path)

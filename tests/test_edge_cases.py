@@ -130,6 +130,18 @@ def test_failed_job_leaves_existing_output(spark, tmp_dir):
     assert {tuple(r) for r in read_ranking(spark, out).collect()} == before == {("P", "1", "a")}
 
 
+def test_failed_write_leaves_existing_output(spark, tmp_dir):
+    from sightrank.sources.publish import publish
+
+    path = f"{tmp_dir}/table"
+    publish(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark.range(9).selectExpr("IF(id = 8, raise_error('made to fail'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    publish(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_label_variants_and_silent_locations(spark):
     from sightrank.operators.quality import item_label_variants, silent_locations
 

@@ -73,4 +73,4 @@ def test_approximate_distinct_count_does_not_deduplicate(spark, data_root):
     df.collect()
     plan = _plan(df)
     assert "Window" not in plan
-    assert "HyperLogLogPlusPlus" in plan or "approx_count_distinct" in plan
+    assert "hll_sketch_agg" in plan

@@ -73,3 +73,15 @@ def test_approx_top_items_bounds(spark, data_root):
         for item, c in items.items():
             if c > cx + 2 * e * total:
                 assert item in returned
+
+
+def test_small_locations_are_within_bounds(spark):
+    from sightrank.operators.sketches import approx_distinct_detections
+
+    # 20,000 locations with 10 to 19 detections each, made up for the test
+    rows = spark.range(20_000).selectExpr(
+        "id AS geographical_location_oid", "explode(sequence(1, 10 + id % 10)) AS detection_oid"
+    ).selectExpr("*", "detection_oid % 3 AS video_camera_oid")
+    counts = approx_distinct_detections(rows)
+    off = "abs(approx_detections - (10 + geographical_location_oid % 10)) > 0.05 * (10 + geographical_location_oid % 10)"
+    assert counts.where(off).count() == 0
