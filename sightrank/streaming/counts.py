@@ -227,7 +227,7 @@ def start_count_stream(
         raise ValueError(f"survivors_in must be 'store' or 'state', not {survivors_in!r}")
     init_store(spark, store_path)
 
-    def publish(updates: DataFrame, epoch: int) -> None:
+    def publish_changes(updates: DataFrame, epoch: int) -> None:
         session = updates.sparkSession
         # The touched keys are used twice (lookup and comparison); keep them so
         # the micro-batch is computed once. Its size is bounded by the trigger.
@@ -244,7 +244,7 @@ def start_count_stream(
         survivor_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publish)
+        .foreachBatch(publish_changes)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
