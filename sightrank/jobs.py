@@ -23,11 +23,15 @@ from sightrank.plans import ranking_job as J
 from sightrank.plans import reports as P
 from sightrank.session import scratch_path
 from sightrank.sources import parquet as io
+from sightrank.sources.publish import publish
 from sightrank.streaming import counts as SC
 from sightrank.streaming import dedup as SD
 from sightrank.streaming import store as SS
 from sightrank.streaming import windowed as SW
 
+#: Files that one micro-batch of the streaming jobs takes at most, so that a backfill runs in bounded steps.
+FILES_AT_ONCE = 1000
+
 
 def detections_path(tables_dir: str) -> str:
     """Where the detections table lives in a folder of tables."""
@@ -347,17 +351,30 @@ def ranking_changes_after_late(spark: SparkSession, tables_dir: str, top_x: int
 # (Trigger.AvailableNow), waits for it, and returns what it published.
 
 
+def _published(spark: SparkSession, store: str, table_path: str | None) -> DataFrame:
+    """Publish the store's current survivors as a plain table, one row per key, and read it."""
+    path = table_path or scratch_path(spark, "survivors")
+    publish(SS.read_store(spark, store), path)
+    return spark.read.schema(S.DETECTIONS).parquet(path)
+
+
 def streaming_dedup_detections(
     spark: SparkSession,
     tables_dir: str,
     store_path: str | None = None,
     checkpoint_path: str | None = None,
+    table_path: str | None = None,
 ) -> DataFrame:
-    """Deduplicate the detection stream into a survivor store and read the store."""
+    """Deduplicate the detection stream and publish the survivors, one row per key.
+
+    With the paths of an earlier run, only files that came since then are read.
+    """
     store = store_path or scratch_path(spark, "survivor-store")
     checkpoint = checkpoint_path or scratch_path(spark, "survivor-checkpoint")
-    SD.start_dedup_stream(spark, detections_path(tables_dir), store, checkpoint).awaitTermination()
-    return SS.read_store(spark, store)
+    SD.start_dedup_stream(
+        spark, detections_path(tables_dir), store, checkpoint, max_files_per_trigger=FILES_AT_ONCE
+    ).awaitTermination()
+    return _published(spark, store, table_path)
 
 
 def streaming_merge_late_detections(
@@ -365,44 +382,58 @@ def streaming_merge_late_detections(
     tables_dir: str,
     store_path: str | None = None,
     checkpoint_path: str | None = None,
+    table_path: str | None = None,
 ) -> DataFrame:
-    """Stream late deliveries into a store that starts as the deduplicated detections."""
+    """Stream late deliveries onto the deduplicated detections and publish one row per key."""
     store = store_path or scratch_path(spark, "late-store")
     checkpoint = checkpoint_path or scratch_path(spark, "late-checkpoint")
     SD.start_late_merge_stream(
-        spark, _survivors(spark, tables_dir), late_path(tables_dir), store, checkpoint
+        spark,
+        _survivors(spark, tables_dir),
+        late_path(tables_dir),
+        store,
+        checkpoint,
+        max_files_per_trigger=FILES_AT_ONCE,
     ).awaitTermination()
-    return SS.read_store(spark, store)
+    return _published(spark, store, table_path)
 
 
-def _run_counts(spark: SparkSession, tables_dir: str, ranking_path: str | None, top_x: int):
-    counts_path = scratch_path(spark, "stream-counts")
+def _run_counts(spark: SparkSession, tables_dir: str, run_path: str | None, top_x: int | None) -> str:
+    """Run the count stream with all that it keeps under one folder; returns the folder."""
+    base = (run_path or scratch_path(spark, "stream-counts")).rstrip("/")
     SC.start_count_stream(
         spark,
         detections_path(tables_dir),
         _names(spark, tables_dir),
-        scratch_path(spark, "stream-survivors"),
-        scratch_path(spark, "stream-count-deltas"),
-        counts_path,
-        scratch_path(spark, "stream-count-checkpoint"),
-        ranking_path=ranking_path,
-        top_x=top_x,
+        f"{base}/survivors",
+        f"{base}/deltas",
+        f"{base}/counts",
+        f"{base}/checkpoint",
+        ranking_path=f"{base}/ranking" if top_x is not None else None,
+        top_x=top_x or 0,
+        max_files_per_trigger=FILES_AT_ONCE,
     ).awaitTermination()
-    return counts_path
+    return base
+
 
+def streaming_item_counts(
+    spark: SparkSession, tables_dir: str, run_path: str | None = None
+) -> DataFrame:
+    """Running counts per location name and item over the detection stream.
 
-def streaming_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running counts per location name and item over the detection stream."""
-    return spark.read.parquet(_run_counts(spark, tables_dir, None, 10))
+    With the ``run_path`` of an earlier run, the counts go on from there.
+    """
+    return spark.read.parquet(f"{_run_counts(spark, tables_dir, run_path, None)}/counts")
 
 
 def streaming_top_items_per_location(
-    spark: SparkSession, tables_dir: str, top_x: int = 10
+    spark: SparkSession, tables_dir: str, top_x: int = 10, run_path: str | None = None
 ) -> DataFrame:
-    """The top items per location name, republished after every micro-batch."""
-    ranking_path = scratch_path(spark, "stream-ranking")
-    _run_counts(spark, tables_dir, ranking_path, top_x)
-    return io.read_ranking(spark, ranking_path)
+    """The top items per location name, republished after every micro-batch.
+
+    With the ``run_path`` of an earlier run, the ranking goes on from there.
+    """
+    return io.read_ranking(spark, f"{_run_counts(spark, tables_dir, run_path, top_x)}/ranking")
 
 
 def streaming_windowed_item_counts(
@@ -410,18 +441,15 @@ def streaming_windowed_item_counts(
 ) -> DataFrame:
     """Closed hourly counts per location name and item from the detection stream.
 
-    Rows with a clock more than a day ahead go to a quarantine table instead.
+    Rows whose clock is unset or more than a day ahead are kept apart, not counted.
     """
-    output = scratch_path(spark, "stream-hourly")
-    SW.start_clock_quarantine_stream(
-        spark,
-        detections_path(tables_dir),
-        scratch_path(spark, "stream-clock-quarantine"),
-        scratch_path(spark, "stream-clock-quarantine-checkpoint"),
+    output, checked = scratch_path(spark, "stream-hourly"), scratch_path(spark, "stream-clocks")
+    SW.start_clock_stream(
+        spark, detections_path(tables_dir), checked, scratch_path(spark, "stream-clocks-checkpoint")
     ).awaitTermination()
     SW.start_hourly_stream(
         spark,
-        detections_path(tables_dir),
+        checked,
         _names(spark, tables_dir),
         output,
         scratch_path(spark, "stream-hourly-checkpoint"),

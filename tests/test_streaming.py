@@ -9,6 +9,7 @@ import pytest
 from conftest import detections_df, locations_df
 from pyspark.sql import functions as F
 
+from sightrank import jobs
 from sightrank import schemas as S
 from sightrank.functions.conform import conform_detections, conform_locations
 from sightrank.operators.dedup import dedup_detections
@@ -23,7 +24,7 @@ from sightrank.streaming.dedup import start_dedup_stream, start_late_merge_strea
 from sightrank.streaming.store import read_store
 from sightrank.streaming.windowed import (
     read_hourly,
-    start_clock_quarantine_stream,
+    start_clock_stream,
     start_hourly_stream,
 )
 
@@ -127,9 +128,12 @@ def test_hourly_stream_counts_closed_hours(spark, tmp_dir):
     detections_df(spark, first).coalesce(1).write.parquet(f"{source}/a")
     detections_df(spark, second).coalesce(1).write.parquet(f"{source}/b")
     names = unique_locations(conform_locations(locations_df(spark, [(1, "North Gate")])))
-    out = f"{tmp_dir}/hours"
+    out, checked = f"{tmp_dir}/hours", f"{tmp_dir}/checked"
+    start_clock_stream(
+        spark, source, checked, f"{tmp_dir}/cckpt", max_files_per_trigger=1
+    ).awaitTermination()
     start_hourly_stream(
-        spark, source, names, out, f"{tmp_dir}/ckpt", delay="10 minutes",
+        spark, checked, names, out, f"{tmp_dir}/ckpt", delay="10 minutes",
         max_files_per_trigger=1,
     ).awaitTermination()
     got = {(r.item_name, r.item_count) for r in read_hourly(spark, out).collect()}
@@ -137,25 +141,31 @@ def test_hourly_stream_counts_closed_hours(spark, tmp_dir):
     assert got == {("car", 5)}
 
 
-def test_future_clocks_are_quarantined_not_counted(spark, tmp_dir):
+def test_broken_clocks_are_kept_apart_not_counted(spark, tmp_dir):
     hour = 3_600_000
     base = 1_772_000_000_000 - (1_772_000_000_000 % hour)
     far_future = 4_102_444_800_000  # 2100-01-01, a broken clock
-    rows = [(1, 10, i, "car", base + i) for i in range(4)] + [(1, 10, 99, "bus", far_future)]
+    rows = [(1, 10, i, "car", base + i) for i in range(4)] + [
+        (1, 10, 99, "bus", far_future),
+        (1, 10, 98, "bus", 0),
+        (1, 10, 97, "bus", None),
+    ]
     later = [(1, 10, 200, "car", base + 5 * hour)]
     source = f"{tmp_dir}/src"
     detections_df(spark, rows).coalesce(1).write.parquet(f"{source}/a")
     detections_df(spark, later).coalesce(1).write.parquet(f"{source}/b")
     names = unique_locations(conform_locations(locations_df(spark, [(1, "North Gate")])))
-    start_clock_quarantine_stream(
-        spark, source, f"{tmp_dir}/quarantine", f"{tmp_dir}/qckpt", max_files_per_trigger=1
+    checked = f"{tmp_dir}/checked"
+    start_clock_stream(
+        spark, source, checked, f"{tmp_dir}/cckpt", max_files_per_trigger=1
     ).awaitTermination()
     start_hourly_stream(
-        spark, source, names, f"{tmp_dir}/hours", f"{tmp_dir}/ckpt", delay="10 minutes",
+        spark, checked, names, f"{tmp_dir}/hours", f"{tmp_dir}/ckpt", delay="10 minutes",
         max_files_per_trigger=1,
     ).awaitTermination()
-    quarantined = [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/quarantine").collect()]
-    assert quarantined == [(1, 10, 99, "bus", far_future)]
+    stored = {tuple(r) for r in spark.read.parquet(checked).collect()}
+    states = {99: "ahead", 98: "unset", 97: "unset"}
+    assert stored == {(*row, states.get(row[2], "usable")) for row in rows + later}
     # without the broken clock the watermark stays near real time, so the first hour closes
     # with all of its rows instead of everything after the broken row being dropped as late
     got = {(r.item_name, r.item_count) for r in read_hourly(spark, f"{tmp_dir}/hours").collect()}
@@ -206,3 +216,22 @@ def test_unknown_survivor_keeper_is_rejected(spark, tmp_dir):
             spark, f"{tmp_dir}/src", names, f"{tmp_dir}/store", f"{tmp_dir}/deltas",
             f"{tmp_dir}/counts", f"{tmp_dir}/ckpt", survivors_in="memory",
         )
+
+
+def _deliver(spark, tables_dir, rows, name):
+    """Add a file to the made-up detections table."""
+    detections_df(spark, rows).coalesce(1).write.parquet(f"{tables_dir}/detections.parquet/{name}")
+
+
+def test_streaming_jobs_resume_and_publish_one_row_per_key(spark, tmp_dir):
+    rows, tables = _made_up_detections(21), f"{tmp_dir}/tables"
+    locations_df(spark, LOCATIONS).write.parquet(f"{tables}/geolocations.parquet")
+    names = unique_locations(conform_locations(locations_df(spark, LOCATIONS)))
+    kept = (f"{tmp_dir}/store", f"{tmp_dir}/ckpt", f"{tmp_dir}/survivors")
+    for name, until in (("a", 150), ("b", len(rows))):
+        _deliver(spark, tables, rows[:until], name)
+        survivors = dedup_detections(conform_detections(detections_df(spark, rows[:until])))
+        jobs.streaming_dedup_detections(spark, tables, *kept)
+        assert _rows(spark.read.parquet(kept[2])) == _rows(survivors)
+        counts = jobs.streaming_item_counts(spark, tables, f"{tmp_dir}/counts")
+        assert _rows(counts) == _rows(count_items(survivors, names))
