@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from sightrank.llm.staging import ROW_ID, numbered, staged, with_row_id
 
 #: Words whose ids a Python worker remembers; the memory starts afresh beyond it.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 #: Documents that a task encodes before it hands their ids on.
 DOCUMENTS_AT_ONCE = 256
 #: Characters that, at the end of a word, the tokenizer always splits from the letters before them.
