@@ -26,8 +26,8 @@ from sightrank.llm.staging import ROW_ID, numbered, staged, with_row_id
 
 #: Words whose ids a Python worker remembers; the memory starts afresh beyond it.
 REMEMBERED_WORDS = 1_000_000
-#: Documents that a task encodes before it hands their ids on.
-DOCUMENTS_AT_ONCE = 256
+#: Documents whose new words a task encodes together.
+DOCUMENTS_AT_ONCE = 64
 #: Characters that, at the end of a word, the tokenizer always splits from the letters before them.
 CLOSING = ".,;:!?%&*$#|)]}"
 #: How byte-level vocabularies spell bytes: as the Latin-1 character where it prints, else as one from 256 on.
@@ -67,15 +67,16 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {"": b""}
 
-    def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        missing = set(words).difference(self.words)
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        missing = words.difference(self.words)
         if missing:
             if len(self.words) + len(missing) > REMEMBERED_WORDS:
-                self.words, self.stems, missing = {}, {"": b""}, set(words)
+                self.words, self.stems, missing = {}, {"": b""}, words
             self._learn(missing)
-        return b"".join(map(self.words.__getitem__, words))
+        return [b"".join(map(self.words.__getitem__, x)) for x in split]
 
     def _learn(self, words: set[str]) -> None:
         parts = {}
@@ -119,8 +120,8 @@ def token_ids(text, tokenizer_file: str, separator: int = 0):
         ids = encoder(definition).ids
         for texts in batches:
             for at in range(0, len(texts), DOCUMENTS_AT_ONCE):
-                part = texts.slice(at, DOCUMENTS_AT_ONCE).to_pylist()
-                yield pa.array([ids(text or "") + end for text in part], pa.binary())
+                part = [text or "" for text in texts.slice(at, DOCUMENTS_AT_ONCE).to_pylist()]
+                yield pa.array([x + end for x in ids(part)], pa.binary())
 
     return encode(text)
 

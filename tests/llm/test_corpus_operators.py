@@ -63,7 +63,7 @@ def test_word_by_word_ids_equal_those_of_whole_texts():
     texts = ["Don't stop. I'll x's.. '' ΑΣ. ÉCOLE! ñandú, straße (a_b) 12,3%", "", "a\tb c\r\n\nd", "'s 'll. é."]
     for text in texts:
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == whole
+        assert np.frombuffer(encoder.ids(["first text", text])[1], "<u4").tolist() == whole
 
 
 def test_packing_keeps_every_token(documents):
@@ -73,7 +73,7 @@ def test_packing_keeps_every_token(documents):
     encoder = WordEncoder(open(_tokenizer(), encoding="utf-8").read())
     for i, text in texts.items():
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
-        assert b"".join(bytes(r.ids) for r in pieces) == encoder.ids(text) + bytes(4)
+        assert b"".join(bytes(r.ids) for r in pieces) == encoder.ids([text])[0] + bytes(4)
     sequences = defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
