@@ -1,6 +1,8 @@
 """Removing repeated passages: windows of three consecutive lines that occurred before.
 
-Every document is read as its overlapping windows of ``WINDOW`` lines. Of all
+A line here ends at a line break or at the end of a sentence, so that a passage is also
+found inside longer lines of text and where its copy is broken differently.
+Every document is read as its overlapping windows of ``WINDOW`` such lines. Of all
 windows with the same lines, wherever they stand, the first one stays: the one in
 the document with the smallest doc_id, and there the topmost. Lines that any later
 window covers go.
@@ -14,6 +16,13 @@ from pyspark.sql import functions as F
 from sightrank.llm.staging import staged
 
 WINDOW = 3
+#: Where a line begins: after a line break, or after the end of a sentence and the blanks behind it.
+#: The first condition is the cheap one that rules out most places.
+LINE_START = (
+    r"(?<=[\s。！？])(?:(?<=\n)"
+    r"|(?<=[.!?…][\"'”’»)\]]{0,2}[ \t]{1,2})(?=\S)"
+    r"|(?<=[。！？])(?=[^\s。！？”’」』）]))"
+)
 
 
 def with_value(value: Column, use) -> Column:
@@ -21,6 +30,11 @@ def with_value(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _lines(text: Column) -> Column:
+    """The text's lines, each with the line break or blanks that end it."""
+    return F.split(text, LINE_START, -1)
+
+
 def _windows(text: Column) -> Column:
     """An array with each window's first line number and two hashes of its trimmed lines.
 
@@ -42,7 +56,7 @@ def _windows(text: Column) -> Column:
             (F.concat(*lines) != "").alias("filled"),
         )
 
-    lines = F.transform(F.split(text, "\n", -1), lambda line: F.trim(line))
+    lines = F.transform(_lines(text), lambda line: F.btrim(line, F.lit(" \t\r\n")))
     return F.filter(F.transform(with_value(lines, over), hashed), lambda w: w["filled"])
 
 
@@ -78,6 +92,37 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _without_removed(row: Column) -> Column:
+    """The text of ``row.lines`` without those numbered in ``row.removed``.
+
+    Where lines are cut out, a line break stays if there was one before or behind them.
+    """
+    lines, removed = row["lines"], row["removed"]
+    # The removed lines form gaps; kept stretch i lies between gap i - 1 and gap i.
+    starts = F.filter(removed, lambda x, i: F.coalesce(F.get(removed, i - 1) != x - 1, F.lit(True)))
+    ends = F.filter(removed, lambda x, i: F.coalesce(F.get(removed, i + 1) != x + 1, F.lit(True)))
+
+    def joined(gaps: Column) -> Column:
+        def stretch(i: Column) -> Column:
+            start = F.coalesce(F.get(gaps["ends"], i - 1) + 1, F.lit(0))
+            end = F.coalesce(F.get(gaps["starts"], i), F.size(lines))
+            gap_end = F.get(gaps["ends"], i)
+
+            def closed(text: Column) -> Column:
+                broken = F.get(lines, gap_end).endswith("\n") & (text != "") & ~text.endswith("\n")
+                return (
+                    F.when(gap_end == F.size(lines) - 1, F.regexp_replace(text, r"(\n|[ \t]+)\z", ""))
+                    .when(broken, F.concat(F.rtrim(text), F.lit("\n")))
+                    .otherwise(text)
+                )
+
+            return with_value(F.array_join(F.slice(lines, start + 1, end - start), ""), closed)
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(gaps["starts"])), stretch), "")
+
+    return with_value(F.struct(starts.alias("starts"), ends.alias("ends")), joined)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of text, and lines_removed, their number of lines.
 
@@ -88,19 +133,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     gone = repeated_lines(docs).select(F.struct("doc_id", "text_hash").alias("document_key"), "removed")
 
-    def rest(row: Column) -> Column:
-        # The kept lines lie between the removed ones: from after edge i to before edge i + 1.
-        edges = row["edges"]
-
-        def stretch(i: Column) -> Column:
-            start, end = F.element_at(edges, i), F.element_at(edges, i + 1)
-            return F.slice(row["lines"], start + 2, end - start - 1)
-
-        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(1), F.size(edges) - 1), stretch)), "\n")
-
-    lines = F.split("text", "\n", -1)
-    edges = F.concat(F.array(F.lit(-1)), F.col("removed"), F.array(F.size(lines)))
-    kept = with_value(F.struct(lines.alias("lines"), edges.alias("edges")), rest)
+    kept = with_value(F.struct(_lines(F.col("text")).alias("lines"), "removed"), _without_removed)
     columns = [c for c in docs.columns if c != "lines_removed"]
     keyed = docs.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document_key"))
     return keyed.join(gone, "document_key", "left").select(

@@ -197,6 +197,25 @@ def test_lines_equal_brute_force(documents):
     assert found == expected
 
 
+def test_repeated_sentences_inside_longer_lines(documents):
+    passage = "The first one ends here. Does the second? It does!"
+    texts = {
+        0: f"Opening words. {passage} Closing words.",
+        1: f"| menu | Other words. {passage} More of them.\nLast line",
+        2: "Own start. The first one ends here.\nDoes the second?  It does!\nOwn end.\n",
+        3: f"Before. {passage}",
+        4: f"No sentence end {passage}",
+    }
+    found = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(documents(list(texts.items()))).collect()}
+    assert found == {
+        0: (texts[0], 0),
+        1: ("| menu | Other words. More of them.\nLast line", 3),
+        2: ("Own start.\nOwn end.\n", 3),
+        3: ("Before.", 3),
+        4: (texts[4], 0),
+    }
+
+
 def test_mix_meets_targets(documents):
     rng = random.Random(8)
     rows = [(i, " ".join("w" * rng.randint(1, 40)), None, rng.choice(["a", "b", "c", None])) for i in range(400)]
