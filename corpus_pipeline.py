@@ -15,9 +15,21 @@ from sightrank.llm.mixing import mix
 from sightrank.llm.near_duplicates import near_duplicates
 from sightrank.llm.packing import pack, token_pieces
 from sightrank.llm.queries import tokenizer_file
-from sightrank.llm.staging import staged
+from sightrank.llm.staging import ROW_ID, staged, with_row_id
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Tells rows apart where doc_id is null or repeated. It is written with the documents of one
+#: stage, so that it stays the same in the next.
+ROW = "corpus_row"
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    return with_row_id(docs.select(*COLUMNS)).withColumnRenamed(ROW_ID, ROW)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row numbers they were written with, or with new ones if they have none."""
+    return docs.select(*COLUMNS, ROW) if ROW in docs.columns else staged(_with_rows(docs), "corpus-rows")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,18 +44,22 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; those left empty go."""
     rest = drop_repeated_lines(docs.select(*COLUMNS)).where("lines_removed = 0 OR trim(text) != ''")
-    return rest.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
+    return _with_rows(rest.withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return docs.select(*COLUMNS).join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies, whether or not it has a doc_id."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*COLUMNS, ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of all sources takes them, up to twice."""
-    copies = mix(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.select(*COLUMNS).join(copies, "doc_id").select(*COLUMNS)
+    rows = _numbered(docs)
+    copies = mix(rows, carried=(ROW,)).where("copies > 0").select(ROW, "copies")
+    taken = rows.join(copies, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

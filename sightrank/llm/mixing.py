@@ -93,7 +93,9 @@ def balance(documents: DataFrame, targets: DataFrame) -> DataFrame:
     return duals
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, text, source).
 
     Returns doc_id, source, size (words), source_size, target (of the source) and
@@ -102,10 +104,14 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     copies of a source add up to its target as closely as one exchange of a
     single document allows. Repeated rows count as documents of their own; null
     sources form one source, and null or blank texts have size 0 and no effect.
+    Columns named in ``carried`` are returned too, such as one that tells equal rows apart.
     """
     prior = F.coalesce(F.col("prior").cast("double"), F.lit(1.0)) if "prior" in docs.columns else F.lit(1.0)
+    # Random, but the same in every run. Documents without a doc_id are told apart by their text.
+    draw = F.xxhash64(F.lit("mix"), F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id")))
+    size = word_count("text").alias("size")
     rows = staged(
-        with_row_id(docs.select("doc_id", "source", word_count("text").alias("size"), prior.alias("prior"))),
+        with_row_id(docs.select("doc_id", "source", size, prior.alias("prior"), draw.alias("draw"), *carried)),
         "mixing-sizes",
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -114,8 +120,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     # A rate just below a whole number, left by the last Newton step, means that number.
     whole = F.floor(rate + 1e-5)
     chance = F.greatest(rate - whole, F.lit(0.0))
-    # Random, but the same in every run: how far down its source's list a document stands.
-    place = (F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 40)) / float(1 << 40)) / chance
+    # How far down its source's list a document stands.
+    place = (F.pmod("draw", F.lit(1 << 40)) / float(1 << 40)) / chance
     rated = (
         rows.withColumn("source_key", F.struct("source"))
         .join(duals, "source_key")
@@ -124,10 +130,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
         .withColumn("place", F.when((chance > 0) & (F.col("size") > 0), place))
         .withColumn("run", F.least(F.floor(F.col("place") * (RUNS // 4)), F.lit(RUNS - 1)).cast("int"))
     )
-    return _rounded(rated)
+    return _rounded(rated, carried)
 
 
-def _rounded(rated: DataFrame) -> DataFrame:
+def _rounded(rated: DataFrame, carried: tuple[str, ...]) -> DataFrame:
     """Give the last copy to the documents that stand first, until the source has its target.
 
     Sums of short runs find the run in which the target falls; only that run's
@@ -164,6 +170,7 @@ def _rounded(rated: DataFrame) -> DataFrame:
             F.coalesce(extra, F.lit(False)).cast("int").alias("extra"),
             F.col("run").isNotNull().alias("open"),
             ROW_ID,
+            *carried,
         ),
         "mixing-copies",
     )
@@ -187,4 +194,5 @@ def _rounded(rated: DataFrame) -> DataFrame:
         "source_size",
         "target",
         (F.col("whole") + extra).cast("int").alias("copies"),
+        *carried,
     )
