@@ -48,10 +48,17 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, whether or not it has a doc_id."""
+    """One row of each group of near copies: that with the smallest doc_id, or any if none has one."""
     rows = _numbered(docs)
     groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    return rows.join(groups.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(*COLUMNS, ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    kept = (
+        rows.select("doc_id", ROW)
+        .join(groups.select(F.col("doc_id").alias(ROW), "class_id"), ROW)
+        .groupBy("class_id")
+        .agg(first)
+    )
+    return rows.join(kept, ROW, "left_semi").select(*COLUMNS, ROW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,7 +108,9 @@ def mix(
     """
     prior = F.coalesce(F.col("prior").cast("double"), F.lit(1.0)) if "prior" in docs.columns else F.lit(1.0)
     # Random, but the same in every run. Documents without a doc_id are told apart by their text.
-    draw = F.xxhash64(F.lit("mix"), F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.col("doc_id")))
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit("mix"), "text")).otherwise(
+        F.xxhash64(F.lit("mix"), "doc_id")
+    )
     size = word_count("text").alias("size")
     rows = staged(
         with_row_id(docs.select("doc_id", "source", size, prior.alias("prior"), draw.alias("draw"), *carried)),

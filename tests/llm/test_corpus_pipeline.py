@@ -19,3 +19,14 @@ def test_documents_without_an_id_stay(spark, documents):
     taken = Counter(r.text for r in P.mix_sources(spark, kept, "").collect())
     assert set(taken) == {text for _, text, *_ in rows}
     assert taken.total() == 18
+
+
+def test_equal_rows_stay_once_and_the_mix_meets_its_target(spark, documents):
+    rows = [(i, _text(i), None, "a") for i in range(10, 20)]
+    copies = [(5, _text(10), None, "a")] * 6
+    kept = P.drop_near_duplicates(spark, documents(rows + copies), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [5, *range(11, 20)]
+    # Equal rows that reach the mix are taken one by one.
+    taken = Counter(r.doc_id for r in P.mix_sources(spark, documents(rows + copies), "").collect())
+    assert taken.total() == 24
+    assert taken[5] <= 12
