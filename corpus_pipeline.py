@@ -35,10 +35,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written in some language; texts without a letter go.
 
-    lang becomes the predicted language, so that documents without one get it too.
+    lang becomes the predicted language, so that documents without one get it too. It stays
+    as it is where nothing could be predicted, as when no document has a language to learn from.
     """
-    found = identify_languages(docs.select(*COLUMNS), docs)
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
+    found = identify_languages(docs.select(*COLUMNS), docs).where(F.col("text").rlike(r"\p{L}"))
+    predicted = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce(predicted, "lang")).select(*COLUMNS)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

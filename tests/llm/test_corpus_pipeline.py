@@ -30,3 +30,8 @@ def test_equal_rows_stay_once_and_the_mix_meets_its_target(spark, documents):
     taken = Counter(r.doc_id for r in P.mix_sources(spark, documents(rows + copies), "").collect())
     assert taken.total() == 24
     assert taken[5] <= 12
+
+
+def test_documents_stay_when_no_language_is_known(spark, documents):
+    rows = [(0, "some words"), (1, "otras palabras"), (2, "12 + 3"), (3, ""), (4, None)]
+    assert {(r.doc_id, r.lang) for r in P.keep_identified(spark, documents(rows), "").collect()} == {(0, None), (1, None)}
