@@ -1,6 +1,7 @@
 """Finding credentials in documents, with a random forest that sorts out false positives.
 
-Long runs of letters and digits are candidates. Each gets figures about its length,
+Long runs of letters and digits are candidates, and so is whatever is quoted or assigned
+after a credential's name. Each gets figures about its length,
 its changes between kinds of characters, the dictionary words in it, the path or
 address that it may be part of, and the words before it. A forest trained from
 labelled findings then says how likely each candidate is a real secret.
@@ -19,11 +20,20 @@ from sightrank.llm.staging import ROW_ID, staged, with_row_id
 
 #: A candidate: at least 16 characters of the alphabets that keys are written in, one of them a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: What a credential is called right before its value.
+CREDENTIAL = r"(?:pass(?:word|wd|phrase)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key|apikey)"
+#: The text up to a value after such a name, the name with all that leads to the value, and the value:
+#: all between quotes, or else up to white space, a closing mark or an address's next parameter.
+#: Each match begins where the last one ended, so that the text is read only once.
+NAMED_VALUE = (
+    r"(?is)\G(.*?)(" + CREDENTIAL + r"[\"']?(?:\s*(?::=|=>|[=:])\s*[\"']?|\s+[\"']))"
+    r"((?<=\")[^\r\n]+?(?<!\\)(?=\")|(?<=')[^\r\n]+?(?<!\\)(?=')|[^\s\"']+?(?=&\w+=|[.,;)}\]]*(?:[\s\"'<]|\z)))"
+)
 #: Words that announce a credential.
 NAMES = r"(?i)(passw|passphrase|pwd|secret|token|api|key|auth|credential|bearer|private)"
 #: Formats that only credentials have: issuers' prefixes, and values assigned to a credential's name.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abpr]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$"
-ASSIGNED = r"(?i)(password|passwd|pwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?$"
+ASSIGNED = r"(?i)" + CREDENTIAL + r"[\"']?\s*(:=|=>|[=:])\s*[\"']?$"
 #: Documents that must have a word before it counts as one of the dictionary.
 DICTIONARY_DOCUMENTS = 3
 #: Labelled findings that the forest learns from, about.
@@ -31,12 +41,61 @@ SAMPLE = 20_000
 FEATURES = ["length", "digits", "changes", "distinct", "dictionary", "path", "named", "assigned"]
 
 
+def _named_values(text: str) -> Column:
+    """Values after a credential's name: an array of word, last_word, candidate, around and before."""
+    gaps, names, values = (F.regexp_extract_all(text, F.lit(NAMED_VALUE), F.lit(i)) for i in (1, 2, 3))
+
+    def spaces(x: Column) -> Column:
+        return F.regexp_count(x, F.lit(r"\s+"))
+
+    def numbered(found: Column) -> Column:
+        # White space never runs on from one part into the next, so its runs add up to the word's number.
+        def add(done: Column, x: Column) -> Column:
+            word = done["word"] + spaces(x["gap"]) + spaces(x["name"])
+            last = word + spaces(x["value"])
+            value = F.struct(
+                word.alias("word"),
+                last.alias("last_word"),
+                x["value"].alias("candidate"),
+                x["value"].alias("around"),
+                x["name"].alias("before"),
+            )
+            return F.struct(last.alias("word"), F.concat(done["values"], F.array(value)).alias("values"))
+
+        kind = "array<struct<word:int,last_word:int,candidate:string,around:string,before:string>>"
+        start = F.struct(F.lit(0).alias("word"), F.array().cast(kind).alias("values"))
+        return F.aggregate(found, start, add, lambda done: done["values"])
+
+    return numbered(F.arrays_zip(gaps.alias("gap"), names.alias("name"), values.alias("value")))
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate with its surroundings: doc_id, word (its number in the text), candidate, around, before.
 
     ``around`` is the run of characters without white space that holds the candidate,
-    ``before`` the two words ahead of it and what stands before it in its own.
+    ``before`` the two words ahead of it and what stands before it in its own. For a
+    value after a credential's name, they are the value and that name. A run that is
+    only a part of such a value isn't a candidate of its own.
     """
+    named = F.when(F.col("text").rlike(NAMED_VALUE), _named_values("text"))
+    columns = ["doc_id", "word", "candidate", "around", "before"]
+    values = docs.select("doc_id", F.explode(named).alias("v")).select("doc_id", "v.*")
+    # Values that are runs themselves are found among the runs.
+    values = values.where(~F.col("candidate").rlike(f"^(?:{CANDIDATE})$")).select(*columns)
+
+    def holds(value: Column) -> Column:
+        return (
+            F.col("word").between(value["word"], value["last_word"])
+            & value["candidate"].contains(F.col("candidate"))
+            & (value["candidate"] != F.col("candidate"))
+        )
+
+    runs = _long_runs(docs.withColumn("named", named))
+    return runs.where(~F.coalesce(F.exists("named", holds), F.lit(False))).select(*columns).union(values)
+
+
+def _long_runs(docs: DataFrame) -> DataFrame:
+    """Candidates by their characters alone, with the column named of their document."""
 
     def with_neighbours(words: Column) -> Column:
         none = F.array(F.lit(""))
@@ -49,10 +108,9 @@ def candidates(docs: DataFrame) -> DataFrame:
     found = F.filter(numbered, lambda w: w["around"].rlike(CANDIDATE))
     return (
         docs.where(F.col("text").rlike(CANDIDATE))
-        .select("doc_id", F.explode(found).alias("w"))
-        .select("doc_id", "w.*", F.explode(F.regexp_extract_all("w.around", F.lit(CANDIDATE), F.lit(0))).alias("candidate"))
+        .select("doc_id", "named", F.explode(found).alias("w"))
+        .select("doc_id", "named", "w.*", F.explode(F.regexp_extract_all("w.around", F.lit(CANDIDATE), F.lit(0))).alias("candidate"))
         .withColumn("before", F.concat_ws(" ", "two", "one", F.expr("substring_index(around, candidate, 1)")))
-        .select("doc_id", "word", "candidate", "around", "before")
     )
 
 

@@ -269,3 +269,15 @@ def test_secrets_and_numbers(documents):
         if i % 2:
             secrets.add((i, key))
     assert {(r.doc_id, r.candidate) for r in find_secrets(documents(rows)).collect()} == secrets
+    # Made-up credentials that are short, without a digit, or hold other characters.
+    named = {
+        200: ('password = "Tr0ub4dor&3"', 2, "Tr0ub4dor&3"),
+        201: ('then secret = "correcthorsebatterystaple".', 3, "correcthorsebatterystaple"),
+        202: ("db:\n  passwd: hunter2, port: 80", 2, "hunter2"),
+        203: ('{"token": "one two 0123456789abcdef0123 three"}', 1, "one two 0123456789abcdef0123 three"),
+        204: ("see https://example.org/?api_key=Zx9&page=2", 1, "Zx9"),
+    }
+    rows += [(i, text) for i, (text, *_) in named.items()]
+    found = [(r.doc_id, r.word, r.candidate) for r in find_secrets(documents(rows)).collect()]
+    assert sorted(x for x in found if x[0] >= 200) == [(i, word, value) for i, (_, word, value) in named.items()]
+    assert {(i, value) for i, _, value in found if i < 200} == secrets
