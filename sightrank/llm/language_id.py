@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from sightrank.llm.ftrl import Ftrl, softmax
+from sightrank.llm.sampling import drawn_texts
 
 #: Prediction for a text without any letter.
 UNDETERMINED = "und"
@@ -88,20 +89,20 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit a model to ``labelled`` (text, lang); rows without either, or without a letter, are left out.
 
     N-gram statistics cover all rows. The weights come from a random sample of about
-    ``sample`` whole texts, drawn alike from every language so that rare ones count,
-    which is all that reaches the driver.
+    ``sample`` distinct whole texts, drawn alike from every language so that rare ones
+    count, which is all that reaches the driver.
     """
     rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = {r["lang"]: (r["n"], r["texts"]) for r in counts.collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
     frequencies = _document_frequencies(rows.select("text"))
-    idf = np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1
+    idf = np.log((1 + sum(n for n, _ in sizes.values())) / (1 + frequencies)) + 1
     each = sample / len(languages)
-    share = F.element_at(F.create_map(*(F.lit(v) for k in languages for v in (k, each / sizes[k]))), F.col("lang"))
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < share * (1 << 30)
-    taken = rows.where(drawn).select("lang", _sparse_counts("text").alias("counts")).toPandas()
+    share = F.element_at(F.create_map(*(F.lit(v) for k in languages for v in (k, each / sizes[k][1]))), F.col("lang"))
+    taken = drawn_texts(rows, share).select("lang", _sparse_counts("text").alias("counts")).toPandas()
     taken = taken.sort_values(["lang", "counts"]).sample(frac=1, random_state=7)
 
     examples = []

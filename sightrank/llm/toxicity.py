@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from sightrank.llm.ftrl import Ftrl
+from sightrank.llm.sampling import drawn_texts
 from sightrank.llm.word_hashes import runs_of_words, word_hashes
 
 #: Labelled documents of the training sample, about.
@@ -47,13 +48,12 @@ def _features(texts: pa.Array) -> pa.Array:
 def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit a model to ``labelled`` (text, toxic 0 or 1); rows without a label are left out.
 
-    The weights come from a random sample of about ``sample`` whole texts, which is
-    all that reaches the driver. Without both labels the model scores all texts alike.
+    The weights come from a random sample of about ``sample`` distinct whole texts,
+    which is all that reaches the driver. Without both labels the model scores all texts alike.
     """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select("text", "toxic")
-    share = sample / max(rows.count(), 1)
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) < share * (1 << 30)
-    taken = rows.where(drawn).select("toxic", _features("text").alias("features")).toPandas()
+    share = sample / max(rows.select(F.xxhash64("text"), "toxic").distinct().count(), 1)
+    taken = drawn_texts(rows, F.lit(share)).select("toxic", _features("text").alias("features")).toPandas()
     taken = taken.sort_values(["toxic", "features"]).sample(frac=1, random_state=7)
     found = [np.frombuffer(x, np.uint32) for x in taken["features"]]
     labels = taken["toxic"].to_numpy(float)

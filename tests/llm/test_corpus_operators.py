@@ -23,6 +23,7 @@ from sightrank.llm.packing import WordEncoder, pack, plan_slots, token_pieces
 from sightrank.llm.resharding import reshard, transfers
 from sightrank.llm.secret_scan import find_secrets
 from sightrank.llm.toxicity import score_toxicity
+from sightrank.llm.toxicity import train as train_toxicity
 
 ODD = [(None, None), (0, ""), (1, None), (2, " \n\t "), (3, "one"), (3, "one"), (4, "a " * 30_000), (5, "é日本 ½\x00")]
 OPERATORS = {
@@ -124,6 +125,16 @@ def test_toxicity_of_held_out_texts(spark):
     assert sum((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[400:]) >= 97
 
 
+def test_copies_of_a_text_do_not_outweigh_the_training_sample(spark):
+    rng = random.Random(11)
+    rows = [(" ".join(_words(rng, 20) + ["zork"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(150)]
+    once, often = (
+        train_toxicity(spark.createDataFrame(x, "text string, toxic int")) for x in (rows, rows + rows[:1] * 75)
+    )
+    assert len(once.features) and once.features.tolist() == often.features.tolist()
+    assert (once.weights.tolist(), once.bias) == (often.weights.tolist(), often.bias)
+
+
 def _groups(links, ids):
     parent = {i: i for i in ids}
 
