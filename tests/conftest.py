@@ -3,12 +3,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from sightrank import schemas as S
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,29 +32,3 @@ def data_root() -> str:
 @pytest.fixture
 def tmp_dir() -> str:
     return tempfile.mkdtemp(prefix="run-")
-
-
-def detections_df(spark, rows):
-    return spark.createDataFrame(rows, S.DETECTIONS)
-
-
-def locations_df(spark, rows):
-    return spark.createDataFrame(rows, S.LOCATIONS)
-
-
-def duck_over(tables: dict[str, str]):
-    """A DuckDB connection with a view per table name over Parquet paths."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name, path in tables.items():
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def table_dir_views(folder: str):
-    return duck_over(
-        {
-            t: f"{folder}/{t}.parquet"
-            for t in ("detections", "geolocations", "late_detections")
-        }
-    )

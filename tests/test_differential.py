@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
-from conftest import table_dir_views
+from tables import table_dir_views
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import detections_df, locations_df
+from tables import detections_df, locations_df
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import detections_df, locations_df
+from tables import detections_df, locations_df
 
 from sightrank.functions.conform import conform_detections, conform_locations
 from sightrank.operators.dedup import dedup_detections

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import detections_df, locations_df
+from tables import detections_df, locations_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

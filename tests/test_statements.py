@@ -10,7 +10,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from conftest import table_dir_views
+from tables import table_dir_views
 
 from sightrank import job_statements as Q
 from sightrank import jobs

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from conftest import detections_df, locations_df
+from tables import detections_df, locations_df
 from pyspark.sql import functions as F
 
 from sightrank import jobs
