@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightrank.llm.embedding_dedup import near_duplicate_vectors
+from sightrank.llm.exact_duplicates import exact_duplicates
 from sightrank.llm.fingerprints import fingerprint, likeness, with_next
 from sightrank.llm.language_id import identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
@@ -130,3 +131,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials found in the documents, false positives sorted out."""
     return find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents with exactly the same text that every document belongs to, and the one that stays."""
+    return exact_duplicates(_table(spark, tables_dir, "documents"))
