@@ -18,6 +18,7 @@ from sightrank.llm.packing import pack, token_pieces
 from sightrank.llm.resharding import reshard
 from sightrank.llm.secret_scan import find_secrets
 from sightrank.llm.toxicity import score_toxicity
+from sightrank.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -136,3 +137,8 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of documents with exactly the same text that every document belongs to, and the one that stays."""
     return exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four directions in which all embeddings vary most."""
+    return whiten(_table(spark, tables_dir, "embeddings"))
