@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 
 from sightrank.llm.staging import ROW_ID, numbered, staged, with_row_id
 
-#: Words whose ids a Python worker remembers; the memory starts afresh beyond it.
-REMEMBERED_WORDS = 1_000_000
+#: Words that a Python worker learns before it forgets those that it hasn't met since the last time.
+REMEMBERED_WORDS = 400_000
 #: Documents whose new words a task encodes together.
 DOCUMENTS_AT_ONCE = 64
 #: Characters that, at the end of a word, the tokenizer always splits from the letters before them.
@@ -66,6 +66,7 @@ class WordEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {"": b""}
+        self.older_words, self.older_stems = self.words, self.stems
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
@@ -74,8 +75,11 @@ class WordEncoder:
         missing = words.difference(self.words)
         if missing:
             if len(self.words) + len(missing) > REMEMBERED_WORDS:
+                self.older_words, self.older_stems = self.words, self.stems
                 self.words, self.stems, missing = {}, {"": b""}, words
-            self._learn(missing)
+            known = {word: self.older_words[word] for word in missing if word in self.older_words}
+            self.words |= known
+            self._learn(missing.difference(known))
         return [b"".join(map(self.words.__getitem__, x)) for x in split]
 
     def _learn(self, words: set[str]) -> None:
@@ -85,6 +89,9 @@ class WordEncoder:
             stem = stem if stem[-1:].isalnum() else word
             parts[word] = (stem.lower() if stem.isascii() else stem, word[len(stem) :])
         new = {part for pair in parts.values() for part in pair}.difference(self.stems)
+        known = {stem: self.older_stems[stem] for stem in new if stem in self.older_stems}
+        self.stems |= known
+        new.difference_update(known)
         plain = [x for x in new if x.isalpha() and x.islower() and is_normalized("NFC", x)]
         if plain:
             spelt = [x if x.isascii() else x.encode().decode("latin-1").translate(BYTE_LETTERS) for x in plain]
@@ -202,11 +209,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
     rank = F.col("length_rank") - F.col("first_rank")
     # The plan's size depends on the capacity alone, so it is safe to broadcast.
-    return (
-        numbered(rows, ["length"], "length_rank")
+    places = (
+        numbered(rows.select(ROW_ID, "length"), ["length"], "length_rank")
         .join(F.broadcast(slots), "length")
         .where((rank >= 0) & (rank < F.col("slots")))
-        .withColumn("sequence_id", F.col("first_sequence") + F.floor(rank / F.col("per_sequence")))
-        .withColumn("offset", F.col("first_offset") + rank % F.col("per_sequence") * F.col("length"))
-        .select(*(c for c in rows.columns if c != ROW_ID), "sequence_id", "offset")
+        .select(
+            ROW_ID,
+            (F.col("first_sequence") + F.floor(rank / F.col("per_sequence"))).alias("sequence_id"),
+            (F.col("first_offset") + rank % F.col("per_sequence") * F.col("length")).alias("offset"),
+        )
     )
+    # Only the narrow places are held in memory; the pieces stream past them without a sort.
+    return rows.join(places.hint("shuffle_hash"), ROW_ID).drop(ROW_ID)
