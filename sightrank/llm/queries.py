@@ -73,7 +73,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = _held_out(5, 0)
-    return score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id")).select(
+    return score_toxicity(docs, labels.where(~held_out)).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("toxicity").alias("score"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from sightrank.llm.ftrl import Ftrl
-from sightrank.llm.sampling import drawn_texts
+from sightrank.llm.staging import staged
 from sightrank.llm.word_hashes import runs_of_words, word_hashes
 
 #: Labelled documents of the training sample, about.
@@ -45,15 +45,30 @@ def _features(texts: pa.Array) -> pa.Array:
     return pa.array([features_of(x.as_py() or "").tobytes() for x in texts], pa.binary())
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit a model to ``labelled`` (text, toxic 0 or 1); rows without a label are left out.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each distinct text and label one doc_id, with the text's hash instead of the text.
+
+    The hash is worked out where the documents are read, so no text moves to meet its label.
+    """
+    hashed = docs.select("doc_id", F.xxhash64(F.lit("sample"), "text").alias("text_hash"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    return hashed.join(known, "doc_id").groupBy("text_hash", "toxic").agg(F.min("doc_id").alias("doc_id"))
+
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Fit a model to the ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
     The weights come from a random sample of about ``sample`` distinct whole texts,
     which is all that reaches the driver. Without both labels the model scores all texts alike.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select("text", "toxic")
-    share = sample / max(rows.select(F.xxhash64("text"), "toxic").distinct().count(), 1)
-    taken = drawn_texts(rows, F.lit(share)).select("toxic", _features("text").alias("features")).toPandas()
+    texts = staged(labelled_texts(docs, labels), "labelled-texts")
+    share = sample / max(texts.count(), 1)
+    drawn = texts.where(F.pmod("text_hash", F.lit(1 << 30)) < share * (1 << 30)).select("doc_id", "toxic", "text_hash")
+    # The sample's size bounds this broadcast.
+    same_text = F.xxhash64(F.lit("sample"), "text") == F.col("text_hash")
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where(same_text)
+    taken = found.select("toxic", "text_hash", _features("text").alias("features")).toPandas()
+    taken = taken.drop_duplicates(["text_hash", "toxic"])  # repeated rows of a document
     taken = taken.sort_values(["toxic", "features"]).sample(frac=1, random_state=7)
     found = [np.frombuffer(x, np.uint32) for x in taken["features"]]
     labels = taken["toxic"].to_numpy(float)
@@ -92,10 +107,11 @@ def toxicity(text, model: ToxicityModel):
     return score(text)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` with toxicity, by a model trained on ``labelled`` (text, toxic).
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with toxicity, by a model trained on those that ``labels`` (doc_id, toxic) marks.
 
-    Only text enters a score. A column named toxicity is replaced.
+    Only text enters a score. A column named toxicity is replaced. Labels other than 0 and 1,
+    and those of unknown or missing documents, are left out.
     """
     kept = [c for c in docs.columns if c != "toxicity"]
-    return docs.select(*kept, toxicity("text", train(labelled)).alias("toxicity"))
+    return docs.select(*kept, toxicity("text", train(docs, labels)).alias("toxicity"))
