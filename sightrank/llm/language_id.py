@@ -7,13 +7,12 @@ calibrated by one temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -27,7 +26,11 @@ LONGEST, BUCKETS = 3, 1 << 15
 #: Documents of the training sample, about; every fifth of them serves to calibrate.
 SAMPLE = 4000
 EPOCHS = 3
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> Column:
+    """Column expression: whether the column ``text`` has a letter of any script; number signs are none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
 class LanguageModel(NamedTuple):
@@ -92,7 +95,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     ``sample`` distinct whole texts, drawn alike from every language so that rare ones
     count, which is all that reaches the driver.
     """
-    rows = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    rows = labelled.select("text", "lang").where(has_letter("text") & F.col("lang").isNotNull())
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts"))
     sizes = {r["lang"]: (r["n"], r["texts"]) for r in counts.collect()}
     languages = sorted(sizes)
@@ -153,7 +156,7 @@ def predicted_language(text, model: LanguageModel):
         found: list[tuple[str, float]] = []
         for x in texts:
             text = x.as_py()
-            if not text or not model.languages or not LETTER.search(text):
+            if not text or not model.languages or not any(map(str.isalpha, text)):
                 found.append((UNDETERMINED, 0.0))
                 continue
             counts = ngram_counts(text)
