@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightrank.llm.language_id import UNDETERMINED, identify_languages
+from sightrank.llm.language_id import UNDETERMINED, has_letter, identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
 from sightrank.llm.mixing import mix
 from sightrank.llm.near_duplicates import near_duplicates
@@ -38,7 +38,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     lang becomes the predicted language, so that documents without one get it too. It stays
     as it is where nothing could be predicted, as when no document has a language to learn from.
     """
-    found = identify_languages(docs.select(*COLUMNS), docs).where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.select(*COLUMNS), docs).where(has_letter("text"))
     predicted = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
     return found.withColumn("lang", F.coalesce(predicted, "lang")).select(*COLUMNS)
 
