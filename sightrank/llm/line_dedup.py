@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from sightrank.llm.staging import staged
 
 WINDOW = 3
-#: Where a line begins: after a line break, or after the end of a sentence and the blanks behind it.
+#: Windows with less text, in bytes of UTF-8, are no passages: headings, one-word answers and the like.
+LEAST_BYTES = 40
+#: Where a line begins: after a line break, unless the next line is blank and so belongs to the one
+#: before, or after the end of a sentence and the blanks behind it.
 #: The first condition is the cheap one that rules out most places.
 LINE_START = (
-    r"(?<=[\s。！？])(?:(?<=\n)"
+    r"(?<=[\s。！？])(?:(?<=\n)(?=[ \t\r]*+\S)"
     r"|(?<=[.!?…][\"'”’»)\]]{0,2}[ \t]{1,2})(?=\S)"
     r"|(?<=[。！？])(?=[^\s。！？”’」』）]))"
 )
@@ -35,11 +38,11 @@ def _lines(text: Column) -> Column:
     return F.split(text, LINE_START, -1)
 
 
-def _windows(text: Column) -> Column:
+def _windows(text: Column, least_bytes: int) -> Column:
     """An array with each window's first line number and two hashes of its trimmed lines.
 
-    The hashes hold 96 bits together, enough for trillions of windows. Windows of
-    blank lines alone are left out.
+    The hashes hold 96 bits together, enough for trillions of windows. Windows with a
+    blank line, which only the first line can be, or with little text are left out.
     """
 
     def over(lines: Column) -> Column:
@@ -53,17 +56,17 @@ def _windows(text: Column) -> Column:
             at.alias("line"),
             F.xxhash64(*lines).alias("h1"),
             F.hash(*lines).alias("h2"),
-            (F.concat(*lines) != "").alias("filled"),
+            ((lines[0] != "") & (F.octet_length(F.concat(*lines)) >= least_bytes)).alias("filled"),
         )
 
     lines = F.transform(_lines(text), lambda line: F.btrim(line, F.lit(" \t\r\n")))
     return F.filter(F.transform(with_value(lines, over), hashed), lambda w: w["filled"])
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """The lines that go: doc_id, text_hash and removed, their numbers from 0, ascending."""
     spots = staged(
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_windows(F.col("text"))).alias("w"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_windows(F.col("text"), least_bytes)).alias("w"))
         .select("doc_id", "text_hash", "w.line", "w.h1", "w.h2"),
         "line-windows",
     )
@@ -123,15 +126,16 @@ def _without_removed(row: Column) -> Column:
     return with_value(F.struct(starts.alias("starts"), ends.alias("ends")), joined)
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """``docs`` with repeated passages cut out of text, and lines_removed, their number of lines.
 
     Needs doc_id and text; other columns are kept, except one named lines_removed,
     which is replaced. A document of fewer than ``WINDOW`` lines keeps them all, as
-    does a null or empty text. Rows with the same doc_id and the same text count as
+    does a null or empty text. Three lines with less than ``least_bytes`` of text together
+    are no passage. Rows with the same doc_id and the same text count as
     one document and stay alike.
     """
-    gone = repeated_lines(docs).select(F.struct("doc_id", "text_hash").alias("document_key"), "removed")
+    gone = repeated_lines(docs, least_bytes).select(F.struct("doc_id", "text_hash").alias("document_key"), "removed")
 
     kept = with_value(F.struct(_lines(F.col("text")).alias("lines"), "removed"), _without_removed)
     columns = [c for c in docs.columns if c != "lines_removed"]
