@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -22,7 +23,7 @@ from sightrank.llm.mixing import mix
 from sightrank.llm.packing import WordEncoder, pack, plan_slots, token_pieces
 from sightrank.llm.resharding import reshard, transfers
 from sightrank.llm.secret_scan import find_secrets
-from sightrank.llm.toxicity import score_toxicity
+from sightrank.llm.toxicity import labelled_texts, score_toxicity
 from sightrank.llm.toxicity import train as train_toxicity
 
 ODD = [(None, None), (0, ""), (1, None), (2, " \n\t "), (3, "one"), (3, "one"), (4, "a " * 30_000), (5, "é日本 ½\x00")]
@@ -32,7 +33,7 @@ OPERATORS = {
     "near duplicates": N.near_duplicates,
     "mix": mix,
     "shards": lambda d: reshard(d, 3, 5, 50),
-    "toxicity": lambda d: score_toxicity(d, d.selectExpr("text", "CAST(NULL AS INT) AS toxic")),
+    "toxicity": lambda d: score_toxicity(d, d.selectExpr("doc_id", "CAST(NULL AS INT) AS toxic")),
     "next": lambda d: with_next(d, ["text"]),
     "packing": lambda d: pack(token_pieces(d, _tokenizer(), 64), 64),
 }
@@ -112,6 +113,13 @@ def test_languages_of_held_out_texts(documents):
     assert all(0 <= score <= 1 for _, score in found.values())
 
 
+def test_number_signs_have_no_language(documents):
+    learned = documents([(0, "some words", "en", None), (1, "½ ² ⅷ", "xx", None), (2, "andere Worte", "de", None)])
+    found = identify_languages(documents([(0, "½ ½ ²"), (1, "12 _"), (2, "ª"), (3, "words")]), learned)
+    assert [r.lang_pred == "und" for r in found.orderBy("doc_id").collect()] == [True, True, False, False]
+    assert found.where("lang_pred = 'xx'").isEmpty()
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = []
@@ -128,13 +136,29 @@ def test_toxicity_of_held_out_texts(spark):
 def test_copies_of_a_text_do_not_outweigh_the_training_sample(spark):
     rng = random.Random(11)
     rows = [(" ".join(_words(rng, 20) + ["zork"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(150)]
-    once, often = (
-        train_toxicity(spark.createDataFrame(x, "text string, toxic int")) for x in (rows, rows + rows[:1] * 75)
+    tables = (
+        spark.createDataFrame([(i, *r) for i, r in enumerate(x)], "doc_id long, text string, toxic int")
+        for x in (rows, rows + rows[:1] * 75)
     )
+    once, often = (train_toxicity(table, table) for table in tables)
     assert len(once.features) and once.features.tolist() == often.features.tolist()
     assert (once.weights.tolist(), once.bias) == (often.weights.tolist(), often.bias)
 
 
+def test_no_text_moves_to_meet_its_label(spark):
+    table = spark.createDataFrame([(1, "a", 1)], "doc_id long, text string, toxic int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = labelled_texts(table, table)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(moved) >= 2 and not any(re.search(r"\btext#", columns) for columns in moved)
+
+
 def _groups(links, ids):
     parent = {i: i for i in ids}
 
@@ -204,7 +228,7 @@ def test_lines_equal_brute_force(documents):
             if (doc, start) != (i, at):
                 gone |= set(range(max(at, start + 3) if doc == i else at, at + 3))
         expected[i] = "\n".join(x for at, x in enumerate(lines) if at not in gone)
-    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(list(texts.items()))).collect()}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(list(texts.items())), 0).collect()}
     assert found == expected
 
 
@@ -227,6 +251,15 @@ def test_repeated_sentences_inside_longer_lines(documents):
     }
 
 
+def test_headings_and_short_answers_stay(documents):
+    shared = "Yes. No. Yes."
+    texts = {i: f"Summary\n\n\nThis is text number {i}, which no other has. {shared}" for i in range(3)}
+    apart = ["One line of the passage", "  with an indent", "and its last line"]
+    texts |= {i: f"Start {i}\n\n" + "\n \n".join(apart) + "\n\n  End" for i in (5, 6)}
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(list(texts.items()))).collect()}
+    assert found == texts | {6: "Start 6\n\n  End"}
+
+
 def test_mix_meets_targets(documents):
     rng = random.Random(8)
     rows = [(i, " ".join("w" * rng.randint(1, 40)), None, rng.choice(["a", "b", "c", None])) for i in range(400)]
