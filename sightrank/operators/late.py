@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sightrank import schemas as S
 from sightrank.functions.columns import survivor_order, survivor_struct
 from sightrank.operators.dedup import keep_one
-from sightrank.sources.publish import publish, table_exists
+from sightrank.sources.publish import finish_publishing, publish, stored_path
 
 DELIVERY = "delivery"
 # The base table sorts before every late batch, whatever numbers the batches carry.
@@ -104,7 +104,8 @@ def upsert_detections(rows: DataFrame, store_path: str) -> None:
     rerun after a stop neither loses any nor counts one twice.
     """
     rows = rows.select(*S.DETECTION_COLUMNS)
-    if table_exists(rows.sparkSession, store_path):
+    finish_publishing(rows.sparkSession, store_path)
+    if stored_path(rows.sparkSession, store_path):
         rows = rows.unionByName(read_detection_store(rows.sparkSession, store_path))
     survivors = keep_one(rows, S.DETECTION_KEY, survivor_order())
     publish(survivors.select(*S.DETECTION_COLUMNS), store_path)
@@ -112,4 +113,4 @@ def upsert_detections(rows: DataFrame, store_path: str) -> None:
 
 def read_detection_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The survivors stored by ``upsert_detections``."""
-    return spark.read.schema(S.DETECTIONS).parquet(store_path)
+    return spark.read.schema(S.DETECTIONS).parquet(stored_path(spark, store_path) or store_path)

@@ -1,8 +1,8 @@
 """Parquet scans and overwriting writes for detections, locations and rankings.
 
-A path may be a single Parquet file or a folder of them. Every scan reads the
-schema from the file footers and checks it before any row is read; only the
-needed columns are selected, so the scan's ReadSchema stays narrow and any
+A path may be a single Parquet file or a folder of them. Every scan checks the
+schema in the footer of each file before any row is read; only the needed columns
+are selected, so the scan's ReadSchema stays narrow and any
 later filter is pushed into the Parquet reader.
 """
 
@@ -12,28 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightrank import schemas as S
 from sightrank.functions.conform import check_schema, select_typed
-from sightrank.sources.publish import publish
+from sightrank.sources.footers import read_checked
+from sightrank.sources.publish import publish, stored_path
 
 
 def scan_detections(spark: SparkSession, path: str) -> DataFrame:
     """Every stored detection row, values unchanged, with the five detection columns."""
-    raw = spark.read.parquet(path)
-    check_schema(raw, S.DETECTION_SPEC, "detections")
-    return select_typed(raw, S.DETECTIONS)
+    return read_checked(spark, path, S.DETECTIONS, S.DETECTION_SPEC, "detections")
 
 
 def scan_locations(spark: SparkSession, path: str) -> DataFrame:
     """Every stored location row, values unchanged, repeated ids kept."""
-    raw = spark.read.parquet(path)
-    check_schema(raw, S.LOCATION_SPEC, "geolocations")
-    return select_typed(raw, S.LOCATIONS)
+    return read_checked(spark, path, S.LOCATIONS, S.LOCATION_SPEC, "geolocations")
 
 
 def scan_late_detections(spark: SparkSession, path: str) -> DataFrame:
     """Every row of a late delivery: ingest_batch plus the five detection columns."""
-    raw = spark.read.parquet(path)
-    check_schema(raw, S.LATE_SPEC, "late_detections")
-    return select_typed(raw, S.LATE_DETECTIONS)
+    return read_checked(spark, path, S.LATE_DETECTIONS, S.LATE_SPEC, "late_detections")
 
 
 def write_ranking(ranking: DataFrame, path: str) -> None:
@@ -48,9 +43,7 @@ def write_ranking(ranking: DataFrame, path: str) -> None:
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     """Every stored ranking row, unchanged, with no limit and no order."""
-    raw = spark.read.parquet(path)
-    check_schema(raw, S.RANKING_SPEC, "ranking")
-    return select_typed(raw, S.RANKING)
+    return read_checked(spark, stored_path(spark, path) or path, S.RANKING, S.RANKING_SPEC, "ranking")
 
 
 def write_dataset(detections: DataFrame, locations: DataFrame, base_path: str) -> None:

@@ -1,7 +1,14 @@
-"""Replacing a stored table without a moment in which readers can lose both versions."""
+"""Replacing a stored table so that a stop at any moment leaves the old or the new one to be found.
+
+The new table is written beside the old one. A record beside both then names it, and only
+after that do two renames swap them. A run that stops in between leaves the record, from
+which readers find the table and the next writer ends the swap. This needs a file system
+whose folder renames are atomic, such as HDFS, and one writer per path at a time.
+"""
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,42 +17,110 @@ from pyspark.sql import DataFrame, SparkSession
 _own: set[str] = set()
 
 
-def _file_system(spark: SparkSession, path: str):
-    sc = spark.sparkContext
-    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
-    return hadoop_path(path).getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
+class _Files:
+    """The few file operations that publishing needs, on whatever store a path lies in."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        sc = spark.sparkContext
+        self._path = sc._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(path).getFileSystem(sc._jsc.hadoopConfiguration())
+        self._read = sc._jvm.org.apache.commons.io.IOUtils.toString
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def delete(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
+    def write(self, path: str, text: str) -> None:
+        out = self._system.create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return self._read(stream, "UTF-8")
+        finally:
+            stream.close()
+
+
+def _record_path(path: str) -> str:
+    return f"{path}.publishing"
+
 
+def _unfinished(files: _Files, path: str) -> dict[str, str] | None:
+    """What the record says if the new table still waits beside ``path``, else None.
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``."""
-    files, hadoop_path = _file_system(spark, path)
-    return files.exists(hadoop_path(path))
+    A record that was cut off while being written counts as none: nothing had moved by then.
+    """
+    if not files.exists(_record_path(path)):
+        return None
+    try:
+        record = json.loads(files.read(_record_path(path)))
+    except ValueError:
+        return None
+    return record if files.exists(record["fresh"]) else None
+
+
+def stored_path(spark: SparkSession, path: str) -> str | None:
+    """Where the table of ``path`` can be read now, or None if there is none.
+
+    That is ``path`` itself, unless a run stopped while swapping tables.
+    """
+    path = path.rstrip("/")
+    files = _Files(spark, path)
+    if files.exists(path):
+        return path
+    record = _unfinished(files, path)
+    return record["fresh"] if record else None
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """End the swap that an earlier run began at ``path``, if it stopped on the way."""
+    path = path.rstrip("/")
+    files = _Files(spark, path)
+    record = _unfinished(files, path)
+    if record:
+        if files.exists(path):
+            files.move(path, record["replaced"])
+        files.move(record["fresh"], path)
+        spark.catalog.refreshByPath(path)
 
 
 def publish(table: DataFrame, path: str) -> None:
-    """Write ``table`` beside ``path`` and swap it in by renaming once it is complete.
+    """Write ``table`` beside ``path`` and swap it in once it is complete.
 
     A failed write never touches the stored table, and a failed swap puts it back.
-    ``table`` may read from ``path``. The table that was stored before stays beside
-    the new one, as ``<path>.replaced-<id>``, for its owner to delete; one that this
-    process published itself is deleted.
+    ``table`` may read from ``path``; call ``finish_publishing`` before reading it then.
+    The table that was stored before stays beside the new one, as ``<path>.replaced-<id>``,
+    for its owner to delete; one that this process published itself is deleted.
     """
     spark, run = table.sparkSession, uuid.uuid4().hex
     path = path.rstrip("/")
     fresh, replaced = f"{path}.new-{run}", f"{path}.replaced-{run}"
+    finish_publishing(spark, path)
     table.write.parquet(fresh)
-    files, hadoop_path = _file_system(spark, path)
-    had_one = files.exists(hadoop_path(path))
-    if had_one and not files.rename(hadoop_path(path), hadoop_path(replaced)):
-        raise OSError(f"cannot move {path} aside; the new table is at {fresh}")
+    files = _Files(spark, path)
+    files.write(_record_path(path), json.dumps({"fresh": fresh, "replaced": replaced}))
+    had_one = files.exists(path)
+    if had_one:
+        files.move(path, replaced)
     try:
-        if not files.rename(hadoop_path(fresh), hadoop_path(path)):
-            raise OSError(f"cannot move {fresh} to {path}")
+        files.move(fresh, path)
     except Exception:
         if had_one:
-            files.rename(hadoop_path(replaced), hadoop_path(path))
+            files.move(replaced, path)
+        files.delete(_record_path(path))
         raise
+    files.delete(_record_path(path))
     if had_one and path in _own:
-        files.delete(hadoop_path(replaced), True)
+        files.delete(replaced)
     _own.add(path)
     spark.catalog.refreshByPath(path)
