@@ -10,6 +10,7 @@ is approximate have no statement here; their tests check error bounds.
 from __future__ import annotations
 
 from sightrank.functions.conform import CONFORMED_CTE, LOCS_CTE
+from sightrank.operators import activity, delays, distinctive, together
 from sightrank.operators.dedup import SURVIVORS_CTE
 from sightrank.operators.lookup import LOCATED_CTE, NAMES_CTE
 from sightrank.operators.ranking import COUNTS_CTE, RANKED_CTE
@@ -271,3 +272,15 @@ FROM keyed GROUP BY label_key HAVING COUNT(*) >= 2"""
 SILENT_LOCATIONS_SQL = f"""{_BASE}
 SELECT n.geographical_location_oid, n.geographical_location FROM names n
 WHERE n.geographical_location_oid NOT IN (SELECT geographical_location_oid FROM survivors)"""
+
+_SURVIVORS = f"WITH {CONFORMED_CTE},\n{SURVIVORS_CTE}"
+
+ITEMS_SEEN_TOGETHER_SQL = f"{_SURVIVORS},\n{together.ITEMS_SEEN_TOGETHER_SQL}"
+
+ITEM_SIGHTINGS_SQL = f"{_SURVIVORS},\n{activity.ITEM_SIGHTINGS_SQL}"
+
+CAMERA_ACTIVITY_GAPS_SQL = f"WITH {CONFORMED_CTE},\n{activity.CAMERA_ACTIVITY_GAPS_SQL}"
+
+DISTINCTIVE_ITEMS_PER_LOCATION_SQL = f"{_BASE},\n{COUNTS_CTE},\n{distinctive.DISTINCTIVE_ITEMS_SQL}"
+
+LATE_ARRIVAL_DELAYS_SQL = delays.LATE_ARRIVAL_DELAYS_SQL

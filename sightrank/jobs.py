@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightrank import schemas as S
 from sightrank.functions import conform as C
+from sightrank.operators import activity as A
 from sightrank.operators import dedup as D
 from sightrank.operators import late as L
 from sightrank.operators import lookup as K
 from sightrank.operators import quality as Q
 from sightrank.operators import ranking as R
 from sightrank.operators import sketches as X
+from sightrank.operators.delays import late_arrival_delays as delays_of
+from sightrank.operators.distinctive import distinctive_items
+from sightrank.operators.together import items_seen_together as pairs_of
 from sightrank.plans import late_ranking as LR
 from sightrank.plans import ranking_job as J
 from sightrank.plans import reports as P
@@ -48,6 +52,11 @@ def late_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/late_detections.parquet"
 
 
+def receipts_path(tables_dir: str) -> str:
+    """Where the arrivals of late deliveries live in a folder of tables."""
+    return f"{tables_dir.rstrip('/')}/late_receipts.parquet"
+
+
 def _detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.conform_detections(io.scan_detections(spark, detections_path(tables_dir)))
 
@@ -241,6 +250,35 @@ def detection_counts_per_location(spark: SparkSession, tables_dir: str) -> DataF
     return P.detection_counts_per_location(_survivors(spark, tables_dir), _names(spark, tables_dir))
 
 
+def items_seen_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items that turn up at the same location in the same hour, and how telling that is."""
+    return pairs_of(_survivors(spark, tables_dir))
+
+
+def distinctive_items_per_location(
+    spark: SparkSession, tables_dir: str, top_x: int = 10
+) -> DataFrame:
+    """The items that set each location name apart from the others."""
+    return distinctive_items(_counts(spark, tables_dir), top_x)
+
+
+# Cameras over time
+
+
+def item_sightings(
+    spark: SparkSession, tables_dir: str, gap_ms: int = A.SIGHTING_GAP_MS
+) -> DataFrame:
+    """Each camera's detections of one item joined into sightings."""
+    return A.item_sightings(_survivors(spark, tables_dir), gap_ms)
+
+
+def camera_activity_gaps(
+    spark: SparkSession, tables_dir: str, as_of_ms: int | None = None
+) -> DataFrame:
+    """Hours in which a camera saw nothing although it was active before and after."""
+    return A.camera_activity_gaps(_detections(spark, tables_dir), as_of_ms)
+
+
 # Data quality
 
 
@@ -323,6 +361,12 @@ def late_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.late_batch_summary(_detections(spark, tables_dir), _late(spark, tables_dir))
 
 
+def late_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after detection late rows arrive, per location and overall."""
+    late = io.scan_late_detections(spark, late_path(tables_dir))
+    return delays_of(late, io.scan_late_receipts(spark, receipts_path(tables_dir)))
+
+
 def top_items_with_late_detections(
     spark: SparkSession, tables_dir: str, top_x: int = 10, output_path: str | None = None
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Column names and table schemas of the camera-detection data.
 
-Three input tables and one result:
+Four input tables and one result:
 
 * ``detections``: what the cameras saw, one row per delivered detection copy.
 * ``geolocations``: the name of each location id.
 * ``late_detections``: a later delivery of detections, in numbered batches.
+* ``late_receipts``: when each location's share of such a batch arrived.
 * ``ranking``: the stored result, the top items of each location name.
 """
 
@@ -19,6 +20,7 @@ ITEM = "item_name"
 TIME = "timestamp_detected"
 LOC_NAME = "geographical_location"
 BATCH = "ingest_batch"
+RECEIVED = "received_at"
 RANK = "item_rank"
 COUNT = "item_count"
 
@@ -58,6 +60,8 @@ LATE_DETECTIONS = T.StructType(
     ]
 )
 
+RECEIPTS = T.StructType([T.StructField(name, T.LongType()) for name in (BATCH, LOC_ID, RECEIVED)])
+
 RANKING = T.StructType(
     [
         T.StructField(LOC_NAME, T.StringType()),
@@ -77,4 +81,5 @@ DETECTION_SPEC = {
 }
 LOCATION_SPEC = {LOC_ID: "integer", LOC_NAME: "string"}
 LATE_SPEC = {BATCH: "integer", **DETECTION_SPEC}
+RECEIPT_SPEC = {BATCH: "integer", LOC_ID: "integer", RECEIVED: "integer"}
 RANKING_SPEC = {LOC_NAME: "string", RANK: "string", ITEM: "string"}

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,3 +46,14 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     sc = spark.sparkContext
     hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and read it back.
+
+    For tables that several later steps read: the work behind them runs once, survives the
+    loss of executors, and Spark knows their size when it plans joins.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

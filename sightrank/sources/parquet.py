@@ -31,6 +31,11 @@ def scan_late_detections(spark: SparkSession, path: str) -> DataFrame:
     return read_checked(spark, path, S.LATE_DETECTIONS, S.LATE_SPEC, "late_detections")
 
 
+def scan_late_receipts(spark: SparkSession, path: str) -> DataFrame:
+    """Every logged arrival of a location's share of a late batch."""
+    return read_checked(spark, path, S.RECEIPTS, S.RECEIPT_SPEC, "late_receipts")
+
+
 def write_ranking(ranking: DataFrame, path: str) -> None:
     """Store a ranking as Parquet at ``path``, replacing what is there once it is complete.
 

@@ -28,6 +28,6 @@ def table_dir_views(folder: str):
     return duck_over(
         {
             t: f"{folder}/{t}.parquet"
-            for t in ("detections", "geolocations", "late_detections")
+            for t in ("detections", "geolocations", "late_detections", "late_receipts")
         }
     )

@@ -61,6 +61,14 @@ EXACT_JOBS = {
     ),
     "item_label_variants": (jobs.item_label_variants, Q.ITEM_LABEL_VARIANTS_SQL),
     "silent_locations": (jobs.silent_locations, Q.SILENT_LOCATIONS_SQL),
+    "items_seen_together": (jobs.items_seen_together, Q.ITEMS_SEEN_TOGETHER_SQL),
+    "distinctive_items_per_location": (
+        jobs.distinctive_items_per_location,
+        Q.DISTINCTIVE_ITEMS_PER_LOCATION_SQL.format(top_x=10),
+    ),
+    "item_sightings": (jobs.item_sightings, Q.ITEM_SIGHTINGS_SQL.format(gap_ms=1_800_000)),
+    "camera_activity_gaps": (jobs.camera_activity_gaps, Q.CAMERA_ACTIVITY_GAPS_SQL),
+    "late_arrival_delays": (jobs.late_arrival_delays, Q.LATE_ARRIVAL_DELAYS_SQL),
     "merge_late_detections": (jobs.merge_late_detections, Q.MERGE_LATE_DETECTIONS_SQL),
     "late_batch_summary": (jobs.late_batch_summary, Q.LATE_BATCH_SUMMARY_SQL),
     "top_items_with_late_detections": (
@@ -93,7 +101,7 @@ def normalise(value):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
-    return value
+    return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
 def rows_of_job(spark, job, folder):
