@@ -27,6 +27,7 @@ from sightrank.plans import ranking_job as J
 from sightrank.plans import reports as P
 from sightrank.session import scratch_path
 from sightrank.sources import parquet as io
+from sightrank.sources import survivor_store
 from sightrank.sources.publish import publish
 from sightrank.streaming import counts as SC
 from sightrank.streaming import dedup as SD
@@ -349,11 +350,11 @@ def approx_top_items_per_location(
 def merge_late_detections(
     spark: SparkSession, tables_dir: str, store_path: str | None = None
 ) -> DataFrame:
-    """Upsert all detections and late batches into a table of survivors and read it back."""
+    """Upsert all detections and late batches into a store of survivors and read it back."""
     path = store_path or scratch_path(spark, "detection-store")
     late = _late(spark, tables_dir).select(*S.DETECTION_COLUMNS)
-    L.upsert_detections(_detections(spark, tables_dir).unionByName(late), path)
-    return L.read_detection_store(spark, path)
+    survivor_store.upsert(_detections(spark, tables_dir).unionByName(late), path)
+    return survivor_store.read(spark, path)
 
 
 def late_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,10 +397,11 @@ def ranking_changes_after_late(spark: SparkSession, tables_dir: str, top_x: int
 
 
 def _published(spark: SparkSession, store: str, table_path: str | None) -> DataFrame:
-    """Publish the store's current survivors as a plain table, one row per key, and read it."""
-    path = table_path or scratch_path(spark, "survivors")
-    publish(SS.read_store(spark, store), path)
-    return spark.read.schema(S.DETECTIONS).parquet(path)
+    """The store's current survivors, one row per key; written as a plain table if a path is given."""
+    if table_path is None:
+        return SS.read_store(spark, store)
+    publish(SS.read_store(spark, store), table_path)
+    return spark.read.schema(S.DETECTIONS).parquet(table_path)
 
 
 def streaming_dedup_detections(

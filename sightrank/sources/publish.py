@@ -13,49 +13,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightrank.sources.files import Files
+
 #: Tables that this process has published, so it may delete them once it replaces them.
 _own: set[str] = set()
 
 
-class _Files:
-    """The few file operations that publishing needs, on whatever store a path lies in."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        sc = spark.sparkContext
-        self._path = sc._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(path).getFileSystem(sc._jsc.hadoopConfiguration())
-        self._read = sc._jvm.org.apache.commons.io.IOUtils.toString
-
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
-
-    def move(self, source: str, target: str) -> None:
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"cannot move {source} to {target}")
-
-    def delete(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
-
-    def write(self, path: str, text: str) -> None:
-        out = self._system.create(self._path(path), True)
-        try:
-            out.write(bytearray(text.encode()))
-        finally:
-            out.close()
-
-    def read(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
-            return self._read(stream, "UTF-8")
-        finally:
-            stream.close()
-
-
 def _record_path(path: str) -> str:
     return f"{path}.publishing"
 
 
-def _unfinished(files: _Files, path: str) -> dict[str, str] | None:
+def _unfinished(files: Files, path: str) -> dict[str, str] | None:
     """What the record says if the new table still waits beside ``path``, else None.
 
     A record that was cut off while being written counts as none: nothing had moved by then.
@@ -75,7 +43,7 @@ def stored_path(spark: SparkSession, path: str) -> str | None:
     That is ``path`` itself, unless a run stopped while swapping tables.
     """
     path = path.rstrip("/")
-    files = _Files(spark, path)
+    files = Files(spark, path)
     if files.exists(path):
         return path
     record = _unfinished(files, path)
@@ -85,7 +53,7 @@ def stored_path(spark: SparkSession, path: str) -> str | None:
 def finish_publishing(spark: SparkSession, path: str) -> None:
     """End the swap that an earlier run began at ``path``, if it stopped on the way."""
     path = path.rstrip("/")
-    files = _Files(spark, path)
+    files = Files(spark, path)
     record = _unfinished(files, path)
     if record:
         if files.exists(path):
@@ -107,7 +75,7 @@ def publish(table: DataFrame, path: str) -> None:
     fresh, replaced = f"{path}.new-{run}", f"{path}.replaced-{run}"
     finish_publishing(spark, path)
     table.write.parquet(fresh)
-    files = _Files(spark, path)
+    files = Files(spark, path)
     files.write(_record_path(path), json.dumps({"fresh": fresh, "replaced": replaced}))
     had_one = files.exists(path)
     if had_one:

@@ -22,7 +22,7 @@ Every write replaces only this epoch's folders and the published tables, and
 the lookup reads only earlier epochs, so a micro-batch that runs again after
 a restart produces the same rows: nothing is lost or counted twice.
 
-That lookup scans the store's key columns once per micro-batch, which suits
+That lookup scans the parts of the store that the micro-batch touches, which suits
 backfills and large, infrequent micro-batches. For a long-running stream of
 small micro-batches, ``survivors_in="state"`` keeps each key's survivor in
 per-key state instead (``applyInPandasWithState``, RocksDB-backed on a
@@ -50,7 +50,7 @@ from sightrank.sources.parquet import write_ranking
 from sightrank.sources.publish import publish
 from sightrank.streaming.dedup import survivor_updates
 from sightrank.streaming.source import detection_stream
-from sightrank.streaming.store import epoch_path, init_store, read_store
+from sightrank.streaming.store import epoch_path, init_store, read_store, write_epoch
 
 DELTA = "delta"
 OLD_ITEM = "replaced_item"
@@ -234,10 +234,12 @@ def start_count_stream(
         updates = updates.persist()
         previous = read_store(session, store_path, before_epoch=epoch, keys=updates)
         changes = survivor_changes(updates, previous)
-        changes.write.mode("overwrite").parquet(epoch_path(store_path, epoch))
+        changed = epoch_path(f"{store_path.rstrip('/')}/changes", epoch)
+        changes.write.mode("overwrite").parquet(changed)
         updates.unpersist()
-        written = session.read.parquet(epoch_path(store_path, epoch))
+        written = session.read.parquet(changed)
         count_moves(written).write.mode("overwrite").parquet(epoch_path(deltas_path, epoch))
+        write_epoch(written, store_path, epoch)
         publish_counts(session)
 
     writer = (

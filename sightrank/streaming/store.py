@@ -1,56 +1,34 @@
-"""A table of detection survivors that streaming jobs keep up to date.
+"""The survivors that streaming jobs keep, one version of the store per micro-batch.
 
-The store is a Parquet table partitioned by ``epoch``. Each micro-batch
-writes the survivors it changed into its own ``epoch=<batch id>`` folder,
-replacing that folder if the batch runs again after a restart, so a batch is
-never applied twice and never lost. A base table, if any, lives in the
-``epoch=-1`` folder. Because a survivor is a minimum over copies, the
-current store is simply the best row per key over all epochs.
+A batch that runs again after a restart builds on the version before it and replaces its own,
+so it is never applied twice and never lost. See ``sources.survivor_store``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from sightrank import schemas as S
-from sightrank.functions.columns import survivor_order
-from sightrank.operators.dedup import keep_one
+from sightrank.sources import survivor_store
 
 EPOCH = "epoch"
-BASE_EPOCH = -1
-_STORED = T.StructType([*S.DETECTIONS.fields, T.StructField(EPOCH, T.LongType())])
 
 
-def epoch_path(store_path: str, epoch: int) -> str:
-    return f"{store_path.rstrip('/')}/{EPOCH}={int(epoch)}"
+def epoch_path(table_path: str, epoch: int) -> str:
+    """Where a table that is divided by micro-batch holds those of one."""
+    return f"{table_path.rstrip('/')}/{EPOCH}={int(epoch)}"
 
 
 def write_epoch(rows: DataFrame, store_path: str, epoch: int) -> None:
-    """Write one epoch's rows, replacing only that epoch's folder."""
-    rows.select(*S.DETECTION_COLUMNS).write.mode("overwrite").parquet(epoch_path(store_path, epoch))
-
-
-def has_epoch(spark: SparkSession, store_path: str, epoch: int) -> bool:
-    """Whether the epoch's folder has been written completely (its job committed)."""
-    try:
-        spark.read.text(f"{epoch_path(store_path, epoch)}/_SUCCESS").limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Merge one micro-batch into the store."""
+    survivor_store.upsert(rows, store_path, version=int(epoch) + 1)
 
 
 def init_store(spark: SparkSession, store_path: str, base: DataFrame | None = None) -> None:
-    """Write the base epoch once: ``base`` survivors, or an empty table.
-
-    On a restart the base is already there and is left as it is.
-    """
-    if has_epoch(spark, store_path, BASE_EPOCH):
-        return
-    rows = base if base is not None else spark.createDataFrame([], S.DETECTIONS)
-    write_epoch(rows, store_path, BASE_EPOCH)
+    """Start the store with ``base`` survivors or empty; one that is there already is left as it is."""
+    if not survivor_store.has_version(spark, store_path):
+        rows = base if base is not None else spark.createDataFrame([], S.DETECTIONS)
+        survivor_store.upsert(rows, store_path, version=0)
 
 
 def read_store(
@@ -59,16 +37,10 @@ def read_store(
     before_epoch: int | None = None,
     keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The current survivors: the best row per detection key over all epochs.
+    """The current survivors, one row per detection key.
 
-    ``before_epoch`` reads the store as it was before that epoch (the filter
-    prunes epoch folders). ``keys`` restricts it to those detection keys; the
-    semi-join runs before the per-key reduction, so only matching rows are
-    shuffled, and Spark broadcasts ``keys`` when they are small enough.
+    ``before_epoch`` reads the store as it was before that micro-batch; ``keys`` restricts it
+    to those detections and reads only the parts of the store that hold them.
     """
-    rows = spark.read.schema(_STORED).parquet(store_path)
-    if before_epoch is not None:
-        rows = rows.where(F.col(EPOCH) < F.lit(int(before_epoch)))
-    if keys is not None:
-        rows = rows.join(keys.select(*S.DETECTION_KEY), list(S.DETECTION_KEY), "left_semi")
-    return keep_one(rows, S.DETECTION_KEY, survivor_order()).select(*S.DETECTION_COLUMNS)
+    before = None if before_epoch is None else int(before_epoch) + 1
+    return survivor_store.read(spark, store_path, before, keys)

@@ -6,7 +6,6 @@ import pytest
 from tables import detections_df
 
 from sightrank.functions.conform import SchemaError
-from sightrank.operators.late import read_detection_store, upsert_detections
 from sightrank.sources import publish as P
 from sightrank.sources.parquet import scan_detections
 from sightrank.streaming.source import detection_stream
@@ -21,7 +20,7 @@ def stopping_at(monkeypatch, step: int):
     left = [step]
 
     def ending(name):
-        operation = getattr(P._Files, name)
+        operation = getattr(P.Files, name)
 
         def run(self, *args):
             left[0] -= 1
@@ -29,33 +28,43 @@ def stopping_at(monkeypatch, step: int):
                 raise Stop
             return operation(self, *args)
 
-        monkeypatch.setattr(P._Files, name, run)
+        monkeypatch.setattr(P.Files, name, run)
 
     for name in ("write", "move", "delete"):
         ending(name)
 
 
+def add(spark, path, numbers):
+    """Publish what is stored at ``path`` together with ``numbers``."""
+    P.finish_publishing(spark, path)
+    rows = spark.createDataFrame([(i,) for i in numbers], "id long")
+    P.publish(rows.union(spark.read.parquet(path)).distinct() if P.stored_path(spark, path) else rows, path)
+
+
+def stored(spark, path):
+    return {r.id for r in spark.read.parquet(P.stored_path(spark, path)).collect()}
+
+
 @pytest.mark.parametrize("step", range(1, 6))
 def test_a_stop_at_any_step_loses_no_row(spark, tmp_dir, step):
-    store = f"{tmp_dir}/store"
-    upsert_detections(detections_df(spark, [(1, 1, 1, "car", 10)]), store)
+    path = f"{tmp_dir}/table"
+    add(spark, path, {1})
     with pytest.MonkeyPatch.context() as patch:
         stopping_at(patch, step)
         with pytest.raises(Stop):
-            upsert_detections(detections_df(spark, [(1, 1, 2, "bus", 20)]), store)
-    ids = {r.detection_oid for r in read_detection_store(spark, store).collect()}
-    assert ids in ({1}, {1, 2})
-    upsert_detections(detections_df(spark, [(1, 1, 3, "van", 30)]), store)
-    after = {r.detection_oid for r in spark.read.parquet(store).collect()}
-    assert after >= ids | {1, 3}
-    upsert_detections(detections_df(spark, [(1, 1, 2, "bus", 20)]), store)
-    assert {r.detection_oid for r in read_detection_store(spark, store).collect()} == {1, 2, 3}
+            add(spark, path, {2})
+    found = stored(spark, path)
+    assert found in ({1}, {1, 2})
+    add(spark, path, {3})
+    assert {r.id for r in spark.read.parquet(path).collect()} >= found | {3}
+    add(spark, path, {2})
+    assert stored(spark, path) == {1, 2, 3}
 
 
 def test_a_record_cut_off_while_written_is_ignored(spark, tmp_dir):
     store = f"{tmp_dir}/store"
     P.publish(spark.range(3), store)
-    P._Files(spark, store).write(f"{store}.publishing", '{"fresh": "')
+    P.Files(spark, store).write(f"{store}.publishing", '{"fresh": "')
     P.publish(spark.range(5), store)
     assert P.stored_path(spark, store) == store and spark.read.parquet(store).count() == 5
 
