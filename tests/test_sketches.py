@@ -85,3 +85,21 @@ def test_small_locations_are_within_bounds(spark):
     counts = approx_distinct_detections(rows)
     off = "abs(approx_detections - (10 + geographical_location_oid % 10)) > 0.05 * (10 + geographical_location_oid % 10)"
     assert counts.where(off).count() == 0
+
+
+def test_top_items_among_very_many_labels(spark):
+    """A location with 60,000 labels, of which five stand out, and one where none does; both made up."""
+    from sightrank.operators.sketches import approx_top_items_per_location
+
+    frequent = spark.range(20_000).selectExpr("IF(id % 5 = 4, NULL, concat('often ', id % 5)) AS item_name")
+    rare = spark.range(60_000).selectExpr("concat('rare ', id) AS item_name")
+    rows = frequent.union(rare).selectExpr("1L AS geographical_location_oid", "item_name")
+    rows = rows.union(rare.selectExpr("2L", "item_name")).repartition(7)
+    names = spark.createDataFrame([(1, "busy"), (2, None)], "geographical_location_oid long, geographical_location string")
+    found = approx_top_items_per_location(rows, names, 10).collect()
+    busy = {r.item_name: r.estimated_count for r in found if r.geographical_location == "busy"}
+    assert set(busy) >= {None, "often 0", "often 1", "often 2", "often 3"}
+    assert all(abs(n - (1 if item and item.startswith("rare") else 4000)) <= 800 for item, n in busy.items())
+    quiet = [r for r in found if r.geographical_location is None]
+    assert quiet and all(abs(r.estimated_count - 1) <= 600 for r in quiet)
+    assert approx_top_items_per_location(rows, names, 0).isEmpty()
