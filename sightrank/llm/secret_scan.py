@@ -29,16 +29,21 @@ NAMED_VALUE = (
     r"(?is)\G(.*?)(" + CREDENTIAL + r"[\"']?(?:\s*(?::=|=>|[=:])\s*[\"']?|\s+[\"']))"
     r"((?<=\")[^\r\n]+?(?<!\\)(?=\")|(?<=')[^\r\n]+?(?<!\\)(?=')|[^\s\"']+?(?=&\w+=|[.,;)}\]]*(?:[\s\"'<]|\z)))"
 )
-#: Words that announce a credential.
-NAMES = r"(?i)(passw|passphrase|pwd|secret|token|api|key|auth|credential|bearer|private)"
 #: Formats that only credentials have: issuers' prefixes, and values assigned to a credential's name.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36,}$|^xox[abpr]-|^sk_live_|^AIza[A-Za-z0-9_-]{35}$"
 ASSIGNED = r"(?i)" + CREDENTIAL + r"[\"']?\s*(:=|=>|[=:])\s*[\"']?$"
+#: Values that stand for a credential without being one: gaps to fill in, masks, empty values and code.
+PLACEHOLDER = (
+    r"(?i)^[<{\[$%]|^(?:none|null|nil|true|false|undefined|n/a|tbd|todo)$"
+    r"|^(?:your|my|some|example|sample|dummy|change.?me)(?![a-z])|[x*.#_-]{3,}$|[(\[{]$|\w[(\[]|^[a-z_]+(?:\.[a-z_]+)+$"
+)
 #: Documents that must have a word before it counts as one of the dictionary.
 DICTIONARY_DOCUMENTS = 3
 #: Labelled findings that the forest learns from, about.
 SAMPLE = 20_000
-FEATURES = ["length", "digits", "changes", "distinct", "dictionary", "path", "named", "assigned"]
+#: What the forest sees. Whether a value was assigned to a credential's name isn't among it, as that
+#: makes the labels where nobody has given any.
+FEATURES = ["length", "digits", "changes", "distinct", "symbols", "dictionary", "path", "prose"]
 
 
 def _named_values(text: str) -> Column:
@@ -146,22 +151,22 @@ def described(docs: DataFrame) -> DataFrame:
         (F.length(F.regexp_replace(text, "[^0-9]", "")) / length).alias("digits"),
         ((stretches - 1) / length).alias("changes"),
         (F.size(F.array_distinct(F.split(text, ""))) / F.least(length, F.lit(64))).alias("distinct"),
+        (F.length(F.regexp_replace(text, r"[\p{L}\p{N}]", "")) / length).alias("symbols"),
         (F.coalesce("covered", F.lit(0)) / length).alias("dictionary"),
         F.length(F.regexp_replace("around", r"[^/.@\\]", "")).cast("double").alias("path"),
-        F.col("before").rlike(NAMES).cast("double").alias("named"),
-        F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
+        (F.length(F.regexp_replace("before", r"[^\p{Ll} ]", "")) / F.greatest(F.length("before"), F.lit(1))).alias("prose"),
     )
 
 
 def labelled_by_format(found: DataFrame) -> DataFrame:
     """Findings whose format settles the matter, as a start where nobody has labelled any.
 
-    label is 1 for issued keys and values assigned to a credential's name, and 0 for
-    plain numbers, such as those of cards, and for candidates made of dictionary words.
+    label is 1 for issued keys. It is 0 for plain numbers, such as those of cards, for
+    dictionary words, and for placeholders and code. Of the others it is 1 for those
+    assigned to a credential's name.
     """
-    label = F.when(F.col("candidate").rlike(ISSUED) | F.col("before").rlike(ASSIGNED), 1.0).when(
-        F.col("candidate").rlike("^[0-9_/+-]+$") | (F.col("dictionary") > 0.5), 0.0
-    )
+    plain = F.col("candidate").rlike("^[0-9_/+-]+$") | (F.col("dictionary") > 0.5) | F.col("candidate").rlike(PLACEHOLDER)
+    label = F.when(F.col("candidate").rlike(ISSUED), 1.0).when(plain, 0.0).when(F.col("before").rlike(ASSIGNED), 1.0)
     return found.withColumn("label", label).where("label IS NOT NULL")
 
 

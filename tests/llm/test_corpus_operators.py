@@ -22,7 +22,7 @@ from sightrank.llm.line_dedup import drop_repeated_lines
 from sightrank.llm.mixing import mix
 from sightrank.llm.packing import WordEncoder, pack, plan_slots, token_pieces
 from sightrank.llm.resharding import reshard, transfers
-from sightrank.llm.secret_scan import find_secrets
+from sightrank.llm.secret_scan import described, find_secrets, labelled_by_format
 from sightrank.llm.toxicity import labelled_texts, score_toxicity
 from sightrank.llm.toxicity import train as train_toxicity
 
@@ -325,3 +325,32 @@ def test_secrets_and_numbers(documents):
     found = [(r.doc_id, r.word, r.candidate) for r in find_secrets(documents(rows)).collect()]
     assert sorted(x for x in found if x[0] >= 200) == [(i, word, value) for i, (_, word, value) in named.items()]
     assert {(i, value) for i, _, value in found if i < 200} == secrets
+
+
+def _findings(rng, start, count):
+    """Made-up documents that assign credentials, plain words, placeholders and code to credentials' names."""
+    words = ["required", "practice", "optional", "expired", "rotated", "missing"]
+    holders = ["None", "<your key here>", "os.environ[", "null", "getenv(", "config.token", "xxxxxxxx", "${SECRET}"]
+    rows, real = [], set()
+    for i in range(start, start + count):
+        name = rng.choice(["password", "The secret", "token", "api_key"])
+        key = "".join(rng.choices("ABCDEFabcdefghijkmnpqrstuvwxyz0123456789", k=rng.choice([12, 20, 32, 40])))
+        value = (key, rng.choice(words), rng.choice(holders))[i % 3]
+        quote = rng.choice(['"', "'"]) if " " in value or i % 2 else ""
+        rows.append((i, f"It is {' and '.join(rng.sample(words, 3))} here. {name}: {quote}{value}{quote} every day"))
+        if value == key:
+            real.add((i, key))
+    return rows, real
+
+
+def test_the_forest_sorts_out_held_out_findings(documents):
+    rng = random.Random(12)
+    learned, _ = _findings(rng, 0, 300)
+    others, real = _findings(rng, 1000, 150)
+    others += [(2000, "password: required"), (2001, "The secret: practice every day"), (2002, "token = None"),
+               (2003, 'api_key = "<your key here>"'), (2004, "password = os.environ['X']")]
+    others += [(3000 + i, "what is required needs practice") for i in range(3)]
+    found = find_secrets(documents(others), labelled_by_format(described(documents(learned)))).collect()
+    reported = {(r.doc_id, r.candidate) for r in found}
+    assert len(reported - real) <= 2 and len(real - reported) <= 2
+    assert not any(2000 <= r.doc_id < 3000 for r in found)
