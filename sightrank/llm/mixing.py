@@ -178,15 +178,17 @@ def _rounded(rated: DataFrame, carried: tuple[str, ...]) -> DataFrame:
     )
     # What is still missing, or too much, goes to the document whose size comes nearest to it.
     taken = F.sum(F.col("size") * (F.col("whole") + F.col("extra")))
-    short = chosen.groupBy("source_key").agg((F.max("target") - taken).alias("short"))
+    # One row per source each. Written first, so that Spark knows how small these two tables are.
+    short = staged(chosen.groupBy("source_key").agg((F.max("target") - taken).alias("short")), "mixing-short")
     after = F.abs(F.col("short") - F.col("size") * (1 - 2 * F.col("extra")))
-    change = (
+    change = staged(
         chosen.where("open")
         .join(short, "source_key")
         .where(after < F.abs("short"))
         .groupBy("source_key")
         .agg(F.min(F.struct(after.alias("after"), "doc_id", ROW_ID)).alias("change"))
-        .select("source_key", F.col(f"change.{ROW_ID}").alias("changed"))
+        .select("source_key", F.col(f"change.{ROW_ID}").alias("changed")),
+        "mixing-change",
     )
     extra = F.when(F.col(ROW_ID) == F.col("changed"), 1 - F.col("extra")).otherwise(F.col("extra"))
     return chosen.join(change, "source_key", "left").select(

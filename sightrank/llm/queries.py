@@ -12,7 +12,7 @@ from sightrank.llm.exact_duplicates import exact_duplicates
 from sightrank.llm.fingerprints import fingerprint, likeness, with_next
 from sightrank.llm.language_id import identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
-from sightrank.llm.mixing import mix
+from sightrank.llm.mixing import mix, word_count
 from sightrank.llm.near_duplicates import near_duplicates
 from sightrank.llm.packing import pack, token_pieces
 from sightrank.llm.resharding import reshard
@@ -117,8 +117,12 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a mix of all sources, weighed 3, 1, 2 in turn, takes from each document."""
-    return mix(_table(spark, tables_dir, "documents")).select(
+    """How many words a mix of all sources, weighed 3, 1, 2 in turn, takes from each document.
+
+    Within a source, texts of fewer than 100 words are half as welcome as longer ones.
+    """
+    welcome = F.when(word_count(F.col("text")) < 100, 0.5).otherwise(1.0)
+    return mix(_table(spark, tables_dir, "documents").withColumn("prior", welcome)).select(
         "doc_id",
         "size",
         "source_size",

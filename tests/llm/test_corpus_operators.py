@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from sightrank.llm import mixing as M
 from sightrank.llm import near_duplicates as N
 from sightrank.llm.embedding_dedup import near_duplicate_vectors
 from sightrank.llm.fingerprints import fingerprint, likeness, with_next
@@ -276,6 +277,28 @@ def test_mix_meets_targets(documents):
         assert abs(taken[source] - target) <= 5
 
 
+def test_newton_steps_find_the_rates_of_unequal_priors(spark, documents, monkeypatch):
+    rng = random.Random(13)
+    rows = [(i, " ".join("w" * rng.randint(1, 40)), None, "abc"[i % 3]) for i in range(600)]
+    priors = {i: rng.choice([0.2, 1.0, 3.0]) for i, *_ in rows}
+    prior = spark.createDataFrame(list(priors.items()), "doc_id long, prior double")
+    steps = []
+    write = M.staged
+    monkeypatch.setattr(M, "staged", lambda df, purpose: steps.append(purpose) or write(df, purpose))
+    found = M.mix(documents(rows).join(prior, "doc_id")).collect()
+    assert 2 <= steps.count("mixing-duals") - 1 < 12
+    for source in "abc":
+        mine = [r for r in found if r.source == source]
+        low, high = -20.0, 20.0
+        for _ in range(80):  # the dual by bisection
+            dual = (low + high) / 2
+            rates = {r.doc_id: min(2.0, priors[r.doc_id] * float(np.exp(dual))) for r in mine}
+            low, high = (dual, high) if sum(r.size * rates[r.doc_id] for r in mine) < mine[0].target else (low, dual)
+        assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) <= 20
+        off = [r for r in mine if not np.floor(rates[r.doc_id] + 1e-4) <= r.copies <= np.ceil(rates[r.doc_id] - 1e-4)]
+        assert len(off) <= 1  # one document may settle what rounding leaves
+
+
 def test_shards_are_even_and_move_the_fewest_bytes(documents):
     out, into = transfers({0: 90, 1: 10, 2: 20}, {0: 40, 1: 40, 2: 40})
     assert out == {0: 50, 1: 0, 2: 0} and into == {0: 0, 1: 30, 2: 20}
