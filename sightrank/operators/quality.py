@@ -102,9 +102,10 @@ def detection_quality_summary(raw_detections: DataFrame, locations: DataFrame) -
 
     Counts nulls per column on the raw rows, then distinct keys (null ids as
     0), duplicate rows, keys whose copies carry different labels, and keys
-    whose location id is not in the location table. Rows are summed per
-    (key, label), then per key, then per location id, all in hash aggregates
-    that combine map-side; the lookup of known ids sees one row per id.
+    whose location id is not in the location table. Rows are summed per key,
+    then per location id, in hash aggregates that combine map-side; labels
+    take part as 64-bit hashes, of which two copies of a key differ if the
+    smallest isn't the largest. The lookup of known ids sees one row per id.
     """
     check_schema(raw_detections, S.DETECTION_SPEC, "detections")
     flags = [F.col(c).isNull().cast("bigint").alias(name) for name, c in _NULL_FLAGS.items()]
@@ -112,22 +113,17 @@ def detection_quality_summary(raw_detections: DataFrame, locations: DataFrame) -
         id_or_zero(S.LOC_ID),
         id_or_zero(S.CAMERA_ID),
         id_or_zero(S.DETECTION_ID),
-        F.col(S.ITEM).alias("__item"),
+        F.xxhash64(F.col(S.ITEM).isNull(), S.ITEM).alias("__label"),
         *flags,
     )
     sums = [F.sum(name).alias(name) for name in _NULL_FLAGS]
-    per_item = rows.groupBy(*S.DETECTION_KEY, "__item").agg(
-        F.count(F.lit(1)).alias("rows"), *sums
-    )
-    per_key = per_item.groupBy(*S.DETECTION_KEY).agg(
-        F.sum("rows").alias("rows"),
-        F.count(F.lit(1)).alias("labels"),
-        *[F.sum(name).alias(name) for name in _NULL_FLAGS],
+    per_key = rows.groupBy(*S.DETECTION_KEY).agg(
+        F.count(F.lit(1)).alias("rows"), (F.min("__label") != F.max("__label")).alias("differ"), *sums
     )
     per_loc = per_key.groupBy(S.LOC_ID).agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("keys"),
-        F.sum((F.col("labels") >= 2).cast("bigint")).alias("conflicting"),
+        F.sum(F.col("differ").cast("bigint")).alias("conflicting"),
         *[F.sum(name).alias(name) for name in _NULL_FLAGS],
     )
     known = location_ids(locations).withColumn("__known", F.lit(True))

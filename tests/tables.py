@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 
 from sightrank import schemas as S
@@ -25,9 +27,11 @@ def duck_over(tables: dict[str, str]):
 
 
 def table_dir_views(folder: str):
+    """A DuckDB connection with a view for each table of camera detections that the folder holds."""
     return duck_over(
         {
             t: f"{folder}/{t}.parquet"
             for t in ("detections", "geolocations", "late_detections", "late_receipts")
+            if os.path.exists(f"{folder}/{t}.parquet")
         }
     )
