@@ -22,7 +22,7 @@ from sightrank.llm.language_id import identify_languages
 from sightrank.llm.line_dedup import drop_repeated_lines
 from sightrank.llm.mixing import mix
 from sightrank.llm.packing import WordEncoder, pack, plan_slots, token_pieces
-from sightrank.llm.resharding import reshard, transfers
+from sightrank.llm.resharding import reshard, rewrite_shards, transfers
 from sightrank.llm.secret_scan import described, find_secrets, labelled_by_format
 from sightrank.llm.toxicity import labelled_texts, score_toxicity
 from sightrank.llm.toxicity import train as train_toxicity
@@ -315,6 +315,18 @@ def test_shards_are_even_and_move_the_fewest_bytes(documents):
     assert all(len(shards) == 1 for shards in homes.values())
 
 
+def test_rewritten_shards_hold_every_row_that_moved(spark, documents, tmp_path):
+    texts = {i: f"text {i} " + "x" * (i % 50) for i in range(400)}
+    docs = documents(list(texts.items()))
+    placed = reshard(docs, 3, 5)
+    touched = {r.shard for r in rewrite_shards(docs, placed, f"{tmp_path}/shards").collect()}
+    rows = {r.doc_id: r for r in placed.collect()}
+    assert touched == {x for r in rows.values() if r.shard != r.old_shard for x in (r.shard, r.old_shard)}
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert sorted(r.doc_id for r in written) == sorted(i for i, r in rows.items() if r.shard in touched)
+    assert all((r.text, r.shard, r.slot) == (texts[r.doc_id], rows[r.doc_id].shard, rows[r.doc_id].slot) for r in written)
+
+
 def test_fingerprints_follow_the_text(documents):
     rng = random.Random(9)
     texts = {i: " ".join(_words(rng, 300)) for i in range(12)}
