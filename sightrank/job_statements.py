@@ -10,10 +10,12 @@ is approximate have no statement here; their tests check error bounds.
 from __future__ import annotations
 
 from sightrank.functions.conform import CONFORMED_CTE, LOCS_CTE
-from sightrank.operators import activity, delays, distinctive, together
+from sightrank.operators import activity, delays, distinctive, overlaps, together
 from sightrank.operators.dedup import SURVIVORS_CTE
 from sightrank.operators.lookup import LOCATED_CTE, NAMES_CTE
 from sightrank.operators.ranking import COUNTS_CTE, RANKED_CTE
+from sightrank.plans import trends
+from sightrank.sources.detection_store import LOAD_DETECTION_STORE_SQL as STORE_SQL
 
 _DETECTION_COLS = (
     "geographical_location_oid, video_camera_oid, detection_oid, item_name, timestamp_detected"
@@ -284,3 +286,11 @@ CAMERA_ACTIVITY_GAPS_SQL = f"WITH {CONFORMED_CTE},\n{activity.CAMERA_ACTIVITY_GA
 DISTINCTIVE_ITEMS_PER_LOCATION_SQL = f"{_BASE},\n{COUNTS_CTE},\n{distinctive.DISTINCTIVE_ITEMS_SQL}"
 
 LATE_ARRIVAL_DELAYS_SQL = delays.LATE_ARRIVAL_DELAYS_SQL
+
+OVERLAPPING_CAMERAS_SQL = f"{_SURVIVORS},\n{overlaps.OVERLAPPING_CAMERAS_SQL}"
+
+TOP_ITEMS_PER_LOCATION_WEEKLY_SQL = f"{_BASE},\n{trends.TOP_ITEMS_PER_LOCATION_WEEKLY_SQL}"
+
+ITEM_SURGES_SQL = f"{_BASE},\n{trends.ITEM_SURGES_SQL}"
+
+LOAD_DETECTION_STORE_SQL = f"WITH {CONFORMED_CTE},\n{LOCS_CTE},\n{STORE_SQL}"

@@ -9,6 +9,7 @@ path; without one they write under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightrank import schemas as S
 from sightrank.functions import conform as C
@@ -21,11 +22,15 @@ from sightrank.operators import ranking as R
 from sightrank.operators import sketches as X
 from sightrank.operators.delays import late_arrival_delays as delays_of
 from sightrank.operators.distinctive import distinctive_items
+from sightrank.operators.overlaps import APART_MS
+from sightrank.operators.overlaps import overlapping_cameras as overlaps_of
 from sightrank.operators.together import items_seen_together as pairs_of
 from sightrank.plans import late_ranking as LR
 from sightrank.plans import ranking_job as J
 from sightrank.plans import reports as P
+from sightrank.plans import trends as T
 from sightrank.session import scratch_path
+from sightrank.sources import detection_store
 from sightrank.sources import parquet as io
 from sightrank.sources import survivor_store
 from sightrank.sources.publish import publish
@@ -34,6 +39,8 @@ from sightrank.streaming import dedup as SD
 from sightrank.streaming import store as SS
 from sightrank.streaming import windowed as SW
 
+#: Start of the forecast week: 2026-03-22 00:00 UTC.
+FORECAST_START_MS = 1_774_137_600_000
 #: Files that one micro-batch of the streaming jobs takes at most, so that a backfill runs in bounded steps.
 FILES_AT_ONCE = 1000
 
@@ -124,6 +131,16 @@ def write_dataset(spark: SparkSession, tables_dir: str, base_path: str | None =
     return io.scan_detections(spark, f"{base}/detections.parquet")
 
 
+def load_detection_store(
+    spark: SparkSession, tables_dir: str, store_path: str | None = None, as_of_ms: int | None = None
+) -> DataFrame:
+    """Sort detections into a store divided by day and a table of set-aside rows; return both with the outcome."""
+    path = store_path or scratch_path(spark, "daily-store")
+    detection_store.load(_detections(spark, tables_dir), _locations(spark, tables_dir), path, as_of_ms)
+    stored = detection_store.read_stored(spark, path).withColumn("outcome", F.lit(detection_store.STORED))
+    return stored.unionByName(detection_store.read_set_aside(spark, path))
+
+
 # Conforming, dedup and lookup
 
 
@@ -241,6 +258,15 @@ def top_items_per_location_daily(
     )
 
 
+def top_items_per_location_weekly(
+    spark: SparkSession, tables_dir: str, top_x: int = 5
+) -> DataFrame:
+    """The most detected items of every location name per ISO week."""
+    return T.top_items_per_location_weekly(
+        _survivors(spark, tables_dir), _names(spark, tables_dir), top_x
+    )
+
+
 def hourly_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detections per location name, UTC hour and item."""
     return P.hourly_item_counts(_survivors(spark, tables_dir), _names(spark, tables_dir))
@@ -263,9 +289,34 @@ def distinctive_items_per_location(
     return distinctive_items(_counts(spark, tables_dir), top_x)
 
 
+def item_surges(
+    spark: SparkSession, tables_dir: str, threshold: float = 3.0, as_of_ms: int | None = None
+) -> DataFrame:
+    """Hours in which an item turned up at a location far more often than usual at that time of day."""
+    return T.item_surges(
+        _survivors(spark, tables_dir), _names(spark, tables_dir), threshold, as_of_ms
+    )
+
+
+def forecast_hourly_detections(
+    spark: SparkSession, tables_dir: str, start_ms: int = FORECAST_START_MS
+) -> DataFrame:
+    """Every location's detections forecast for each hour of a week, next to what happened."""
+    return T.forecast_hourly_detections(
+        _survivors(spark, tables_dir), _names(spark, tables_dir), start_ms
+    )
+
+
 # Cameras over time
 
 
+def overlapping_cameras(
+    spark: SparkSession, tables_dir: str, apart_ms: int = APART_MS
+) -> DataFrame:
+    """Pairs of cameras at one location that see the same items at the same moments."""
+    return overlaps_of(_survivors(spark, tables_dir), apart_ms)
+
+
 def item_sightings(
     spark: SparkSession, tables_dir: str, gap_ms: int = A.SIGHTING_GAP_MS
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,11 +71,16 @@ def publish(table: DataFrame, path: str) -> None:
     The table that was stored before stays beside the new one, as ``<path>.replaced-<id>``,
     for its owner to delete; one that this process published itself is deleted.
     """
-    spark, run = table.sparkSession, uuid.uuid4().hex
+    publish_folder(table.sparkSession, path, table.write.parquet)
+
+
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """``publish`` for whatever ``write`` stores under the folder that it is given, such as several tables."""
+    run = uuid.uuid4().hex
     path = path.rstrip("/")
     fresh, replaced = f"{path}.new-{run}", f"{path}.replaced-{run}"
     finish_publishing(spark, path)
-    table.write.parquet(fresh)
+    write(fresh)
     files = Files(spark, path)
     files.write(_record_path(path), json.dumps({"fresh": fresh, "replaced": replaced}))
     had_one = files.exists(path)

@@ -69,6 +69,13 @@ EXACT_JOBS = {
     "item_sightings": (jobs.item_sightings, Q.ITEM_SIGHTINGS_SQL.format(gap_ms=1_800_000)),
     "camera_activity_gaps": (jobs.camera_activity_gaps, Q.CAMERA_ACTIVITY_GAPS_SQL),
     "late_arrival_delays": (jobs.late_arrival_delays, Q.LATE_ARRIVAL_DELAYS_SQL),
+    "overlapping_cameras": (jobs.overlapping_cameras, Q.OVERLAPPING_CAMERAS_SQL.format(apart_ms=2000)),
+    "top_items_per_location_weekly": (
+        jobs.top_items_per_location_weekly,
+        Q.TOP_ITEMS_PER_LOCATION_WEEKLY_SQL.format(top_x=5),
+    ),
+    "item_surges": (jobs.item_surges, Q.ITEM_SURGES_SQL.format(threshold=3)),
+    "load_detection_store": (jobs.load_detection_store, Q.LOAD_DETECTION_STORE_SQL),
     "merge_late_detections": (jobs.merge_late_detections, Q.MERGE_LATE_DETECTIONS_SQL),
     "late_batch_summary": (jobs.late_batch_summary, Q.LATE_BATCH_SUMMARY_SQL),
     "top_items_with_late_detections": (
