@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightrank.llm.staging import numbered, staged, with_row_id
+from sightrank.session import scratch_path
 
 #: Blocks in all, so many that a shard can be filled closely.
 BLOCKS = 6144
@@ -94,47 +95,67 @@ def place_blocks(blocks: dict[int, tuple[int, int]], shards: int) -> dict[int, i
     return placed
 
 
-def reshard(docs: DataFrame, old_shards: int, new_shards: int, blocks: int = BLOCKS) -> DataFrame:
-    """Spread documents, so far hashed over ``old_shards``, evenly over ``new_shards``.
-
-    Returns doc_id, size (UTF-8 bytes of the text and 8 more), text_crc32, block,
-    old_shard, shard and slot, the place in the shard, from 0 without gaps. Shards
-    come out nearly equal in bytes; equal texts stay together, so a text whose
-    copies exceed a shard's share fills one of its own. Null texts count as empty.
-    """
-    text = F.coalesce("text", F.lit(""))
-    rows = staged(
-        with_row_id(
-            docs.select(
-                "doc_id",
-                (F.octet_length(text) + 8).cast("long").alias("size"),
-                F.crc32(text).alias("text_crc32"),
-                F.pmod(F.xxhash64(text), F.lit(blocks)).cast("int").alias("block"),
-            )
-        ),
-        "shard-rows",
-    )
-    sizes = {r["block"]: (r["block"] % old_shards, r["size"]) for r in rows.groupBy("block").agg(F.sum("size").alias("size")).collect()}
-    plan = rows.sparkSession.createDataFrame(
+def planned_blocks(docs: DataFrame, old_shards: int, new_shards: int, blocks: int = BLOCKS) -> DataFrame:
+    """Where each block lies and where it goes: block, old_shard and shard, one row per block that isn't empty."""
+    found = docs.select(_block(blocks).alias("block"), _size().alias("size")).groupBy("block").agg(F.sum("size").alias("size"))
+    sizes = {r["block"]: (r["block"] % old_shards, r["size"]) for r in found.collect()}
+    return docs.sparkSession.createDataFrame(
         [(b, sizes[b][0], shard) for b, shard in place_blocks(sizes, new_shards).items()],
         "block int, old_shard int, shard int",
     )
-    # The plan has one row per block, a fixed number.
-    placed = staged(rows.join(F.broadcast(plan), "block"), "shard-plan")
-    return numbered(placed, ["shard"], "slot").select(
-        "doc_id", "size", "text_crc32", "block", "old_shard", "shard", "slot"
-    )
 
 
-def rewrite_shards(docs: DataFrame, placed: DataFrame, path: str) -> DataFrame:
-    """Write the shards whose rows change under ``path``, one folder per shard, and return their numbers.
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
+
+
+def _size() -> Column:
+    return (F.octet_length(_text()) + 8).cast("long")
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64(_text()), F.lit(blocks)).cast("int")
+
+
+def _changing(plan: DataFrame) -> DataFrame:
+    """Numbers of the shards that lose a block or get one."""
+    moved = plan.where("shard != old_shard")
+    return moved.select("shard").union(moved.select("old_shard")).distinct()
 
-    ``placed`` comes from ``reshard``. A shard that loses no block and gets none keeps
-    its files, so it isn't written. Needs unique doc_ids.
+
+def rewrite_shards(docs: DataFrame, plan: DataFrame, path: str, blocks: int = BLOCKS) -> DataFrame:
+    """Write the shards whose rows change under ``path``, one folder per shard, and read them back.
+
+    ``plan`` comes from ``planned_blocks``. A shard that loses no block and gets none keeps
+    its files, so it isn't written. Rows keep their columns, but for one called shard.
     """
-    moved = placed.where("shard != old_shard")
-    touched = moved.select("shard").union(moved.select("old_shard")).distinct()
-    # One row per shard.
-    rows = placed.join(F.broadcast(touched), "shard").select("doc_id", "shard", "slot")
-    docs.drop("shard", "slot").join(rows, "doc_id").write.partitionBy("shard").parquet(path)
-    return touched
+    rows = docs.drop("shard")
+    goes = plan.join(_changing(plan), "shard", "left_semi").select(F.col("block").alias("goes_block"), "shard")
+    # The plan has one row per block, a fixed number. Rebalancing divides a large shard over several files.
+    moved = rows.join(F.broadcast(goes), _block(blocks) == F.col("goes_block")).select(*(rows[c] for c in rows.columns), "shard")
+    moved.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(moved.schema).parquet(path)
+
+
+def reshard(docs: DataFrame, old_shards: int, new_shards: int, blocks: int = BLOCKS, path: str | None = None) -> DataFrame:
+    """Spread documents, so far hashed over ``old_shards``, evenly over ``new_shards``.
+
+    Rewrites the shards that change under ``path`` (default: the checkpoint folder) and
+    returns what all shards then hold: doc_id, size (UTF-8 bytes of the text and 8 more),
+    text_crc32, block, old_shard, shard and slot, the place in the shard, from 0 without
+    gaps. Shards come out nearly equal in bytes; equal texts stay together, so a text whose
+    copies exceed a shard's share fills one of its own. Null texts count as empty, and rows
+    with a null or repeated doc_id are documents of their own.
+    """
+    plan = planned_blocks(docs, old_shards, new_shards, blocks)
+    written = rewrite_shards(docs, plan, path or scratch_path(docs.sparkSession, "shards"), blocks)
+
+    def held(rows: DataFrame, shards: DataFrame) -> DataFrame:
+        found = rows.select("doc_id", _size().alias("size"), F.crc32(_text()).alias("text_crc32"), _block(blocks).alias("block"))
+        return found.join(F.broadcast(shards), "block")
+
+    unchanged = plan.join(_changing(plan), "shard", "left_anti").select(*plan.columns)
+    rows = staged(with_row_id(held(written, plan).unionByName(held(docs, unchanged))), "shard-rows")
+    return numbered(rows, ["shard"], "slot").select(
+        "doc_id", "size", "text_crc32", "block", "old_shard", "shard", "slot"
+    )

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sightrank.llm import mixing as M
 from sightrank.llm import near_duplicates as N
@@ -317,14 +318,27 @@ def test_shards_are_even_and_move_the_fewest_bytes(documents):
 
 def test_rewritten_shards_hold_every_row_that_moved(spark, documents, tmp_path):
     texts = {i: f"text {i} " + "x" * (i % 50) for i in range(400)}
-    docs = documents(list(texts.items()))
-    placed = reshard(docs, 3, 5)
-    touched = {r.shard for r in rewrite_shards(docs, placed, f"{tmp_path}/shards").collect()}
-    rows = {r.doc_id: r for r in placed.collect()}
-    assert touched == {x for r in rows.values() if r.shard != r.old_shard for x in (r.shard, r.old_shard)}
+    docs = documents(list(texts.items())).withColumn("block", F.lit("kept")).withColumn("shard", F.lit("old"))
+    rows = {r.doc_id: r for r in reshard(docs, 3, 5, path=f"{tmp_path}/shards").collect()}
+    touched = {x for r in rows.values() if r.shard != r.old_shard for x in (r.shard, r.old_shard)}
     written = spark.read.parquet(f"{tmp_path}/shards").collect()
     assert sorted(r.doc_id for r in written) == sorted(i for i, r in rows.items() if r.shard in touched)
-    assert all((r.text, r.shard, r.slot) == (texts[r.doc_id], rows[r.doc_id].shard, rows[r.doc_id].slot) for r in written)
+    assert all((r.text, r.shard, r.block) == (texts[r.doc_id], rows[r.doc_id].shard, "kept") for r in written)
+    assert sorted((r.shard, r.slot) for r in rows.values()) == [
+        (shard, slot) for shard, n in sorted(Counter(r.shard for r in rows.values()).items()) for slot in range(n)
+    ]
+
+
+def test_shards_without_moves_keep_their_files(spark, documents, tmp_path):
+    docs = documents([(i, f"text {i}") for i in range(300)] + [(None, "text 1"), (5, "text 5"), (1000, None)])
+    plan = spark.createDataFrame([(b, b % 3, 1 if b == 0 else b % 3) for b in range(50)], "block int, old_shard int, shard int")
+    found = rewrite_shards(docs, plan, f"{tmp_path}/some", blocks=50).collect()
+    assert {r.shard for r in found} == {0, 1}
+    homes = {r.doc_id: r.old_shard for r in reshard(docs, 3, 3, 50).collect()}
+    assert {i for i, shard in homes.items() if shard != 2} == {r.doc_id for r in found}
+    alone = reshard(docs, 1, 1, path=f"{tmp_path}/none").collect()
+    assert sorted(r.slot for r in alone) == list(range(303))
+    assert not [x for x in os.listdir(f"{tmp_path}/none") if x.startswith("shard=")]
 
 
 def test_fingerprints_follow_the_text(documents):
