@@ -22,6 +22,7 @@ from sightrank.operators import ranking as R
 from sightrank.operators import sketches as X
 from sightrank.operators.delays import late_arrival_delays as delays_of
 from sightrank.operators.distinctive import distinctive_items
+from sightrank.operators.location_groups import location_groups as groups_of
 from sightrank.operators.overlaps import APART_MS
 from sightrank.operators.overlaps import overlapping_cameras as overlaps_of
 from sightrank.operators.together import items_seen_together as pairs_of
@@ -289,6 +290,11 @@ def distinctive_items_per_location(
     return distinctive_items(_counts(spark, tables_dir), top_x)
 
 
+def location_groups(spark: SparkSession, tables_dir: str, groups: int = 5) -> DataFrame:
+    """Location names grouped by the mix of items seen there."""
+    return groups_of(_counts(spark, tables_dir), groups)
+
+
 def item_surges(
     spark: SparkSession, tables_dir: str, threshold: float = 3.0, as_of_ms: int | None = None
 ) -> DataFrame:
