@@ -504,7 +504,7 @@ def streaming_merge_late_detections(
 def _run_counts(spark: SparkSession, tables_dir: str, run_path: str | None, top_x: int | None) -> str:
     """Run the count stream with all that it keeps under one folder; returns the folder."""
     base = (run_path or scratch_path(spark, "stream-counts")).rstrip("/")
-    SC.start_count_stream(
+    stream = SC.start_count_stream(
         spark,
         detections_path(tables_dir),
         _names(spark, tables_dir),
@@ -515,7 +515,12 @@ def _run_counts(spark: SparkSession, tables_dir: str, run_path: str | None, top_
         ranking_path=f"{base}/ranking" if top_x is not None else None,
         top_x=top_x or 0,
         max_files_per_trigger=FILES_AT_ONCE,
-    ).awaitTermination()
+    )
+    stream.awaitTermination()
+    if top_x is not None and not any(p["numInputRows"] for p in stream.recentProgress):
+        # Without new files no micro-batch ranked the counts, which an earlier run left.
+        ranked = R.rank_items(spark.read.parquet(f"{base}/counts"))
+        io.write_ranking(R.format_ranking(R.top_items(ranked, top_x)), f"{base}/ranking")
     return base
 
 

@@ -235,3 +235,12 @@ def test_streaming_jobs_resume_and_publish_one_row_per_key(spark, tmp_dir):
         assert _rows(spark.read.parquet(kept[2])) == _rows(survivors)
         counts = jobs.streaming_item_counts(spark, tables, f"{tmp_dir}/counts")
         assert _rows(counts) == _rows(count_items(survivors, names))
+
+
+def test_a_ranking_without_new_files_takes_the_counts_of_an_earlier_run(spark, data_root, tmp_dir):
+    folder, run = f"{data_root}/sf0.001", f"{tmp_dir}/run"
+    jobs.streaming_item_counts(spark, folder, run)
+    for top_x in (3, 1):
+        found = jobs.streaming_top_items_per_location(spark, folder, top_x, run)
+        expected = jobs.write_ranking(spark, folder, top_x=top_x)
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
