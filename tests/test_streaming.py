@@ -23,6 +23,7 @@ from sightrank.streaming.counts import start_count_stream
 from sightrank.streaming.dedup import start_dedup_stream, start_late_merge_stream
 from sightrank.streaming.store import read_store
 from sightrank.streaming.windowed import (
+    name_hours,
     read_hourly,
     start_clock_stream,
     start_hourly_stream,
@@ -244,3 +245,13 @@ def test_a_ranking_without_new_files_takes_the_counts_of_an_earlier_run(spark, d
         found = jobs.streaming_top_items_per_location(spark, folder, top_x, run)
         expected = jobs.write_ranking(spark, folder, top_x=top_x)
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_closed_hours_are_not_broadcast(spark):
+    # Range(0) stands for the batch that closes hours: Spark takes it to be empty.
+    closed = spark.range(0).selectExpr(
+        "id AS geographical_location_oid", "struct(now() AS start, now() AS end) AS window", "'car' AS item_name", "id AS item_count"
+    )
+    names = unique_locations(conform_locations(locations_df(spark, LOCATIONS)))
+    plan = name_hours(closed, names)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
