@@ -53,7 +53,8 @@ def _version(spark: SparkSession, path: str, below: int | None = None) -> tuple[
 def _read_pieces(spark: SparkSession, path: str, pieces: Pieces) -> DataFrame:
     paths = [f"{path}/data/run={run}/part={part}" for part, found in pieces.items() for run, _ in found]
     if not paths:
-        return spark.createDataFrame([], _STORED)
+        # Known to be empty when a query is planned, so joins with it move nothing.
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in _STORED))
     return spark.read.schema(_STORED).option("basePath", f"{path}/data").parquet(*paths)
 
 
@@ -74,9 +75,11 @@ def _survivors(rows: DataFrame) -> DataFrame:
     return keep_one(rows, S.DETECTION_KEY, survivor_order())
 
 
-def upsert(rows: DataFrame, path: str, version: int | None = None, parts: int = PARTS) -> None:
+def upsert(rows: DataFrame, path: str, version: int | None = None, parts: int = PARTS) -> DataFrame:
     """Merge conformed detections into the store at ``path``, or start it with ``parts`` parts.
 
+    Returns the survivors among ``rows`` alone, as the store now holds them.
+
     A survivor is a minimum, so rows may come in any order and more than once. ``version``
     numbers the result and builds on the one before, so a numbered delivery that runs
     again replaces its own result; without it the next number is taken.
@@ -85,6 +88,7 @@ def upsert(rows: DataFrame, path: str, version: int | None = None, parts: int =
     before = _version(spark, path, version)
     number, parts, pieces = before or (-1, parts, {})
     run, counts = _write_pieces(_survivors(rows.select(*S.DETECTION_COLUMNS)).select("*", _part(parts)), path)
+    delivered = _read_pieces(spark, path, {part: [(run, size)] for part, size in counts.items()})
     together: Pieces = {}
     for part, size in counts.items():
         found = pieces.setdefault(part, [])
@@ -104,6 +108,7 @@ def upsert(rows: DataFrame, path: str, version: int | None = None, parts: int =
     files = Files(spark, path)
     number = number + 1 if version is None else version
     files.write(f"{path}/versions/{number}.json", json.dumps({"parts": parts, "pieces": pieces}))
+    return delivered.select(*S.DETECTION_COLUMNS)
 
 
 def has_version(spark: SparkSession, path: str) -> bool:
@@ -124,7 +129,7 @@ def read(
     if found is None:
         return spark.createDataFrame([], S.DETECTIONS)
     _, parts, pieces = found
-    if keys is not None:
+    if keys is not None and pieces:
         touched = {r["part"] for r in keys.select(_part(parts)).distinct().collect()}
         pieces = {part: x for part, x in pieces.items() if part in touched}
 

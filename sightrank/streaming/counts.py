@@ -3,23 +3,18 @@
 A count must follow a detection when a better copy arrives later and
 replaces its survivor: the old item loses one, the new item gains one.
 
-The survivor of each key is kept by Spark's streaming aggregation (as in
-``streaming.dedup``): JVM state in the checkpoint, with a partial aggregate
-before the state shuffle so repeated copies collapse in every task. In
-update mode each micro-batch yields the keys it touched with their best copy
-so far. ``foreachBatch`` then
-
-1. looks up the previous survivor of just those keys in the survivor store
-   (a semi-join against the touched keys, before any shuffle);
-2. writes the keys whose survivor changed, with the item they replaced,
-   to the store's epoch for this micro-batch;
-3. turns those changes into count moves (+1 new item, -1 replaced item),
-   summed per (location id, item) into a delta table for the epoch;
+The survivor of each key is kept in the survivor store (as in ``streaming.dedup``), which
+has a version for every micro-batch. ``foreachBatch``
+
+1. reduces the micro-batch to the best copy of each key and merges those into the store;
+2. looks up the previous survivor of just those keys in the version before;
+3. turns the keys whose survivor changed into count moves (+1 new item, -1 replaced item),
+   summed per (location id, item) into a delta table for the micro-batch;
 4. republishes counts per location name, and optionally the top-X ranking,
    from the small delta table.
 
-Every write replaces only this epoch's folders and the published tables, and
-the lookup reads only earlier epochs, so a micro-batch that runs again after
+Every write replaces only what the same micro-batch wrote and the published tables, and
+the lookup reads only earlier versions, so a micro-batch that runs again after
 a restart produces the same rows: nothing is lost or counted twice.
 
 That lookup scans the parts of the store that the micro-batch touches, which suits
@@ -48,7 +43,6 @@ from sightrank.operators.lookup import attach_names
 from sightrank.operators.ranking import format_ranking, rank_items, top_items
 from sightrank.sources.parquet import write_ranking
 from sightrank.sources.publish import publish
-from sightrank.streaming.dedup import survivor_updates
 from sightrank.streaming.source import detection_stream
 from sightrank.streaming.store import epoch_path, init_store, read_store, write_epoch
 
@@ -86,12 +80,12 @@ def survivor_changes(updates: DataFrame, previous: DataFrame) -> DataFrame:
 
 def count_moves(changes: DataFrame) -> DataFrame:
     """Count moves per (location id, item): +1 for new survivors, -1 for replaced ones."""
-    gained = changes.select(S.LOC_ID, S.ITEM, F.lit(1).cast("bigint").alias(DELTA))
-    lost = changes.where(F.col(REPLACED)).select(
-        S.LOC_ID, F.col(OLD_ITEM).alias(S.ITEM), F.lit(-1).cast("bigint").alias(DELTA)
-    )
+    alike = changes.groupBy(S.LOC_ID, S.ITEM, OLD_ITEM, REPLACED).agg(F.count("*").alias("n"))
+    gained = F.struct(F.col(S.ITEM).alias(S.ITEM), F.col("n").alias(DELTA))
+    lost = F.struct(F.col(OLD_ITEM).alias(S.ITEM), F.negative("n").alias(DELTA))
+    moves = F.when(F.col(REPLACED), F.array(gained, lost)).otherwise(F.array(gained))
     return (
-        gained.unionByName(lost)
+        alike.select(S.LOC_ID, F.inline(moves))
         .groupBy(S.LOC_ID, S.ITEM)
         .agg(F.sum(DELTA).cast("bigint").alias(DELTA))
         .where(F.col(DELTA) != 0)
@@ -196,7 +190,7 @@ def start_count_stream(
 
     ``names`` is the unique location dimension; it is read again for every
     micro-batch, so renamed locations take effect on the next batch.
-    ``survivors_in`` is ``"store"`` (JVM aggregation plus a store lookup) or
+    ``survivors_in`` is ``"store"`` (the survivor store and a lookup in it) or
     ``"state"`` (per-key state); ``store_path`` is used only by the former.
     """
     spark.createDataFrame([], MOVES).write.mode("overwrite").parquet(epoch_path(deltas_path, -1))
@@ -227,25 +221,16 @@ def start_count_stream(
         raise ValueError(f"survivors_in must be 'store' or 'state', not {survivors_in!r}")
     init_store(spark, store_path)
 
-    def publish_changes(updates: DataFrame, epoch: int) -> None:
-        session = updates.sparkSession
-        # The touched keys are used twice (lookup and comparison); keep them so
-        # the micro-batch is computed once. Its size is bounded by the trigger.
-        updates = updates.persist()
+    def publish_changes(rows: DataFrame, epoch: int) -> None:
+        session = rows.sparkSession
+        updates = write_epoch(rows, store_path, epoch)
         previous = read_store(session, store_path, before_epoch=epoch, keys=updates)
-        changes = survivor_changes(updates, previous)
-        changed = epoch_path(f"{store_path.rstrip('/')}/changes", epoch)
-        changes.write.mode("overwrite").parquet(changed)
-        updates.unpersist()
-        written = session.read.parquet(changed)
-        count_moves(written).write.mode("overwrite").parquet(epoch_path(deltas_path, epoch))
-        write_epoch(written, store_path, epoch)
+        moves = count_moves(survivor_changes(updates, previous))
+        moves.write.mode("overwrite").parquet(epoch_path(deltas_path, epoch))
         publish_counts(session)
 
     writer = (
-        survivor_updates(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
+        stream.writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish_changes)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,45 +1,29 @@
 """Continuous deduplication of detections, and late deliveries merged as they arrive.
 
-The survivor of each key is kept by Spark's own streaming aggregation: the
-minimum of a struct ordered like the survivor order. The state lives in the
-query's checkpoint (use the RocksDB state store provider on a cluster), and
-each micro-batch partially aggregates its rows before the state shuffle, so
-a key delivered many times in one batch ships one row per task. In update
-mode every micro-batch emits the keys it touched with their new survivor;
-``foreachBatch`` writes them to the survivor store (see ``store``).
+The survivor of each key is kept in the survivor store (see ``store``), which has a version
+for every micro-batch. ``foreachBatch`` reduces a micro-batch to its best copies, with a key
+delivered many times shipping one row per task, and merges them into the store. The stream
+itself keeps no state, so the keys seen so far need no memory; its checkpoint holds which
+files were read. Checkpoints of streams that kept survivors in Spark's state can't be resumed:
+start those with a new checkpoint and a new store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightrank import schemas as S
-from sightrank.functions.columns import survivor_struct
 from sightrank.functions.conform import conform_detections, conform_late_detections
 from sightrank.streaming.source import detection_stream, late_detection_stream
 from sightrank.streaming.store import init_store, write_epoch
 
 
-def survivor_updates(conformed: DataFrame) -> DataFrame:
-    """Per key, the best copy seen so far; a streaming aggregation for update mode."""
-    best = conformed.groupBy(*S.DETECTION_KEY).agg(F.min(survivor_struct()).alias("__best"))
-    return best.select(
-        S.LOC_ID,
-        S.CAMERA_ID,
-        S.DETECTION_ID,
-        F.col("__best")["i"].alias(S.ITEM),
-        F.col("__best")["t"].alias(S.TIME),
-    )
-
-
 def _start(
-    updates: DataFrame, store_path: str, checkpoint_path: str, available_now: bool
+    detections: DataFrame, store_path: str, checkpoint_path: str, available_now: bool
 ) -> StreamingQuery:
     writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
+        detections.writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(lambda rows, epoch: write_epoch(rows, store_path, epoch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -62,9 +46,7 @@ def start_dedup_stream(
     """
     init_store(spark, store_path)
     stream = detection_stream(spark, detections_path, max_files_per_trigger)
-    return _start(
-        survivor_updates(conform_detections(stream)), store_path, checkpoint_path, available_now
-    )
+    return _start(conform_detections(stream), store_path, checkpoint_path, available_now)
 
 
 def start_late_merge_stream(
@@ -86,4 +68,4 @@ def start_late_merge_stream(
     stream = conform_late_detections(
         late_detection_stream(spark, late_path, max_files_per_trigger)
     ).select(*S.DETECTION_COLUMNS)
-    return _start(survivor_updates(stream), store_path, checkpoint_path, available_now)
+    return _start(stream, store_path, checkpoint_path, available_now)

@@ -19,9 +19,9 @@ def epoch_path(table_path: str, epoch: int) -> str:
     return f"{table_path.rstrip('/')}/{EPOCH}={int(epoch)}"
 
 
-def write_epoch(rows: DataFrame, store_path: str, epoch: int) -> None:
-    """Merge one micro-batch into the store."""
-    survivor_store.upsert(rows, store_path, version=int(epoch) + 1)
+def write_epoch(rows: DataFrame, store_path: str, epoch: int) -> DataFrame:
+    """Merge one micro-batch into the store; returns the batch's own survivors."""
+    return survivor_store.upsert(rows, store_path, version=int(epoch) + 1)
 
 
 def init_store(spark: SparkSession, store_path: str, base: DataFrame | None = None) -> None:

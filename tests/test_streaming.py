@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -255,3 +256,13 @@ def test_closed_hours_are_not_broadcast(spark):
     names = unique_locations(conform_locations(locations_df(spark, LOCATIONS)))
     plan = name_hours(closed, names)._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_dedup_detections, jobs.streaming_item_counts])
+def test_streams_over_all_keys_keep_no_state_of_their_own(spark, tmp_dir, job):
+    tables, run = f"{tmp_dir}/tables", f"{tmp_dir}/run"
+    locations_df(spark, LOCATIONS).write.parquet(f"{tables}/geolocations.parquet")
+    _deliver(spark, tables, _made_up_detections(22), "a")
+    paths = (f"{run}/store", f"{run}/checkpoint") if job is jobs.streaming_dedup_detections else (run,)
+    assert job(spark, tables, *paths).count()
+    assert os.path.isdir(f"{run}/checkpoint/commits") and not os.path.exists(f"{run}/checkpoint/state")
