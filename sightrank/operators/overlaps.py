@@ -3,12 +3,13 @@
 Time is cut into cells no longer than the allowed distance, so detections of one cell
 always match, and those of the next cells only near the border. Each camera is therefore
 described once per cell by how far its own detections reach into it. Cameras meet in a join
-on the cell, and what they match is added up in the same task.
+on the cell, and what they match is added up in the same task. Most detections have no other
+camera near them; those are told apart first, by blocks of cells, and only counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightrank import schemas as S
@@ -18,6 +19,8 @@ from sightrank.session import stored_once
 APART_MS = 2_000
 #: Cameras of one cell that a task compares with all others there.
 CAMERAS_PER_PART = 2_000
+#: Cells of a block. Longer blocks let through more detections that no other camera matches.
+BLOCK = 64
 
 
 def overlapping_cameras(
@@ -48,9 +51,19 @@ def overlapping_cameras(
         .groupBy(*place, S.CAMERA_ID, "at")
         .agg(F.count("*").alias("n"))
     )
+    # Cells at the border of a block also count for the block next to it.
+    blocks = F.array_distinct(F.array(*(F.floor((F.col("cell") + step) / BLOCK) for step in (0, -1, 1))))
+    of_block = Window.partitionBy(S.LOC_ID, "no_item", "item", "block")
+    moments = stored_once(
+        moments.withColumn("block", F.explode(blocks))
+        .withColumn("met", F.min(S.CAMERA_ID).over(of_block) < F.max(S.CAMERA_ID).over(of_block))
+        .where(F.col("block") == F.floor(F.col("cell") / BLOCK))
+        .drop("block"),
+        "camera-moments",
+    )
     # A camera's moments within a cell are at most as many as the cell has milliseconds.
     cells = stored_once(
-        moments.groupBy(*place, S.CAMERA_ID).agg(
+        moments.where("met").groupBy(*place, S.CAMERA_ID).agg(
             F.collect_list(F.struct("at", "n")).alias("moments"),
             F.sum("n").alias("n"),
             F.min("at").alias("first"),
@@ -99,7 +112,7 @@ def overlapping_cameras(
         )
         .where("matched_a > 0")
     )
-    seen = cells.groupBy(S.LOC_ID, S.CAMERA_ID).agg(F.sum("n").alias("n"))
+    seen = moments.groupBy(S.LOC_ID, S.CAMERA_ID).agg(F.sum("n").alias("n"))
     for side in ("a", "b"):
         pairs = pairs.join(
             seen.select(S.LOC_ID, F.col(S.CAMERA_ID).alias(f"camera_{side}"), F.col("n").alias(f"detections_{side}")),

@@ -10,8 +10,10 @@ from tables import detections_df, locations_df
 
 from sightrank import jobs
 from sightrank.functions.columns import MS_PER_DAY, MS_PER_HOUR
+from sightrank.operators import overlaps
 from sightrank.operators.overlaps import overlapping_cameras
 from sightrank.plans.trends import forecast_hourly_detections, item_surges
+from sightrank.session import stored_once
 from sightrank.sources import detection_store
 
 START = 2000 * MS_PER_DAY
@@ -38,6 +40,22 @@ def test_overlaps_equal_a_plain_loop(spark, apart, cameras_per_part):
     assert all(r.overlap == (r.matched_a + r.matched_b) / (r.detections_a + r.detections_b) for r in found)
 
 
+def test_only_detections_near_another_camera_are_compared(spark, monkeypatch):
+    compared = {}
+
+    def watched(df, purpose):
+        compared[purpose] = df.count()
+        return stored_once(df, purpose)
+
+    monkeypatch.setattr(overlaps, "stored_once", watched)
+    # Every second is a cell of its own here; cells 63 and 64 lie in different blocks.
+    rows = [(1, 1, i, "car", 10_000_000 + i * 200_000) for i in range(50)]
+    rows += [(1, 2, 98, "car", 63_999), (1, 3, 99, "car", 64_001)]
+    (found,) = overlapping_cameras(detections_df(spark, rows), 999).collect()
+    assert tuple(found) == (1, 2, 3, 1, 1, 1, 1, 1.0)
+    assert compared["camera-cells"] == 2
+
+
 def test_a_surge_stands_out_from_the_same_hour_of_other_days(spark):
     times = [day * MS_PER_DAY + 9 * MS_PER_HOUR for day in range(1, 11)] + [5 * MS_PER_DAY + 9 * MS_PER_HOUR + 1] * 8
     rows = [(1, 1, i, "car", at) for i, at in enumerate(times)] + [(1, 1, 99, "car", 0), (1, 1, 98, "car", 900 * MS_PER_DAY)]
