@@ -19,6 +19,8 @@ from sightrank.session import stored_once
 CLOSE = 1e-7
 #: One location in so many may end up nearer to another group's centre.
 SETTLED = 1000
+#: Shares of mixes that a task takes in each step.
+SHARES_PER_PART = 500_000
 
 
 def location_groups(counts: DataFrame, groups: int = 5) -> DataFrame:
@@ -49,11 +51,19 @@ def location_groups(counts: DataFrame, groups: int = 5) -> DataFrame:
         number = F.row_number().over(Window.orderBy("mix"))  # at most one row per group
         found = mixes.select("mix", number.alias("group_id"), F.lit(0.0).alias("distance"))
     else:
+        points = _by_mix(points).persist()
         found = _settled(points, int(groups)).select("mix", (F.col("group") + 1).alias("group_id"), F.col("own").alias("distance"))
+        points.unpersist()
     of_print = mixes.select("print_1", "print_2", "mix").join(found, "mix")
     return names.join(of_print, ["print_1", "print_2"]).select(S.LOC_NAME, "group_id", "distance")
 
 
+def _by_mix(points: DataFrame) -> DataFrame:
+    """The shares with those of a mix together and in order, so that no later step has to shuffle them."""
+    parts = 1 + points.count() // SHARES_PER_PART
+    return points.repartition(parts, "mix").sortWithinPartitions("mix")
+
+
 def _settled(points: DataFrame, groups: int) -> DataFrame:
     """Move mixes to the nearest centre until hardly any moves: mix, group and own, the distance to its centre."""
     placed = _filled(_nearest(points, _seeds(points, groups), groups), groups)

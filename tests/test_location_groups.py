@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from sightrank import jobs
+from sightrank.operators import location_groups as module
 from sightrank.operators.location_groups import location_groups
 
 COUNTS = "geographical_location string, item_name string, item_count long"
@@ -64,6 +65,18 @@ def test_few_different_mixes_and_no_rows(spark):
     assert location_groups(spark.createDataFrame([], COUNTS), 5).collect() == []
 
 
+def test_steps_shuffle_groups_but_not_shares(spark, monkeypatch):
+    monkeypatch.setattr(module, "SHARES_PER_PART", 50)
+    shares = [(m, 1, f"item {i}", 0.1) for m in range(40) for i in range(10)]
+    points = module._by_mix(spark.createDataFrame(shares, "mix long, weight long, item string, share double")).persist()
+    # Tables of many locations are too large to broadcast.
+    placed = spark.createDataFrame([(m, m % 2) for m in range(40)], "mix long, group int").hint("merge")
+    joined = points.join(placed, "mix").groupBy("mix", "weight").count()
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert plan.count("Exchange") == 1 and joined.count() == 40
+    points.unpersist()
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_stored_tables(spark, data_root, scale):
     counts = [tuple(r) for r in jobs.count_items(spark, f"{data_root}/{scale}").collect()]
