@@ -61,7 +61,7 @@ def _read_pieces(spark: SparkSession, path: str, pieces: Pieces) -> DataFrame:
 def _write_pieces(rows: DataFrame, path: str) -> tuple[str, dict[int, int]]:
     """Write rows with a column part; returns the run's name and how many rows each part got."""
     run = uuid.uuid4().hex
-    rows.repartition("part").write.partitionBy("part").parquet(f"{path}/data/run={run}")
+    rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{path}/data/run={run}")
     written = T.StructType([_STORED["part"]])
     counts = rows.sparkSession.read.schema(written).parquet(f"{path}/data/run={run}").groupBy("part").count()
     return run, {r["part"]: r["count"] for r in counts.collect()}

@@ -75,3 +75,16 @@ def test_an_empty_store(spark, tmp_dir):
     assert not store.has_version(spark, path) and store.read(spark, path).isEmpty()
     store.upsert(detections_df(spark, []), path)
     assert store.has_version(spark, path) and store.read(spark, path).isEmpty()
+
+
+def test_several_tasks_write_a_large_part(spark, tmp_dir):
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(40_000).selectExpr("id % 9 AS geographical_location_oid", "id % 7 AS video_camera_oid", "id AS detection_oid", "'car' AS item_name", "id * 7919 AS timestamp_detected")
+        delivered = store.upsert(rows, f"{tmp_dir}/store", parts=1)
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert delivered.count() == 40_000 and len(delivered.inputFiles()) > 1
