@@ -59,7 +59,10 @@ def location_groups(counts: DataFrame, groups: int = 5) -> DataFrame:
 
 
 def _by_mix(points: DataFrame) -> DataFrame:
-    """The shares with those of a mix together and in order, so that no later step has to shuffle them."""
+    """The shares with those of a mix together and in order.
+
+    Later steps then shuffle them only if the centres are too large to broadcast.
+    """
     parts = 1 + points.count() // SHARES_PER_PART
     return points.repartition(parts, "mix").sortWithinPartitions("mix")
 
