items_seen_together: deduplicate per location and drop items that are alone

Symptom: items_seen_together shuffled 503 MB for a table of 66 MB (6 million detections).
Evidence: After the dedup, the rows were shuffled again for the distinct items of an occasion, to number them, to count each occasion's items, to join that count and twice to form pairs.
Fix: Detections of a location now stay in one task from the dedup on, where distinct items and their number per occasion come from one sort; locations too busy for that are spread as before. Items alone in their occasion are no longer numbered or joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 1050 s, shuffle 5.25 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.91 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 671 -> 445 MB; at 6 GB of input CPU 6788 -> 4154 s, shuffle 31.54 -> 16.74 GB, spill 1.85 -> 0.26 GB, read 10.78 -> 11.63 GB, longest task 74 -> 42 s, peak JVM execution memory of a task 1409 -> 906 MB; with hot keys, at 1 GB of input CPU 1407 -> 868 s, shuffle 4.24 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.72 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -82,6 +82,10 @@ def _survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.dedup_detections(_detections(spark, tables_dir))
 
 
+def _survivors_by_place(spark: SparkSession, tables_dir: str, *place: str) -> list[DataFrame]:
+    return D.dedup_by_place(_detections(spark, tables_dir), place)
+
+
 def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.unique_locations(_locations(spark, tables_dir))
 
@@ -280,7 +284,7 @@ def detection_counts_per_location(spark: SparkSession, tables_dir: str) -> DataF
 
 def items_seen_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of items that turn up at the same location in the same hour, and how telling that is."""
-    return pairs_of(_survivors(spark, tables_dir))
+    return pairs_of(_survivors_by_place(spark, tables_dir, S.LOC_ID))
 
 
 def distinctive_items_per_location(

@@ -9,7 +9,8 @@ shuffle hashes all key columns together, so a hot location spreads evenly.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from sightrank import schemas as S
 from sightrank.functions.columns import survivor_order
 
 _COPY_NO = "__copy_no"
+#: Groups of places, for each task of a shuffle, whose detections are counted to find busy places.
+GROUPS_PER_TASK = 16
 
 
 def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -43,6 +46,31 @@ def dedup_detections(detections: DataFrame) -> DataFrame:
     return keep_one(detections, S.DETECTION_KEY, survivor_order())
 
 
+def dedup_by_place(detections: DataFrame, place: Sequence[str]) -> list[DataFrame]:
+    """The survivors of ``dedup_detections``, in one or two parts that have no place in common.
+
+    ``place`` names some of the key's columns. The first part keeps all detections of a place
+    in one task, so grouping them by the place and anything else needs no further shuffle. A
+    place with more rows than half a task's share would make that task too large: such places
+    are the second part, spread by the whole key. Copies of the first part move before they are
+    dropped; a detection with very many copies makes its place busy. Run steps with ``each_part``.
+    """
+    tasks = int(detections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Places can be very many, so rows are counted for groups of them.
+    group = F.pmod(F.xxhash64(*place), F.lit(GROUPS_PER_TASK * tasks))
+    most = detections.count() / tasks / 2
+    counts = detections.groupBy(group.alias("group")).agg(F.count("*").alias("rows"))
+    busy = [row["group"] for row in counts.where(F.col("rows") > most).collect()]
+    together = dedup_detections(detections.where(~group.isin(busy)).repartition(*place))
+    return [together, dedup_detections(detections.where(group.isin(busy)))] if busy else [together]
+
+
+def each_part(survivors: DataFrame | Sequence[DataFrame], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The results of ``step`` over a table of survivors, or over each of its parts, in one table."""
+    parts = [survivors] if isinstance(survivors, DataFrame) else survivors
+    return reduce(DataFrame.union, map(step, parts))
+
+
 # The survivors as SQL, built on the ``conformed`` statement of
 # functions.conform.
 SURVIVORS_CTE = """survivors AS (

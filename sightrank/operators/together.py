@@ -8,51 +8,61 @@ makes more than a fixed number of pairs per item.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightrank import schemas as S
 from sightrank.functions.columns import MS_PER_HOUR
+from sightrank.operators.dedup import each_part, keep_one
 from sightrank.session import stored_once
 
 #: Different items of one occasion that a task pairs with all others there.
 ITEMS_PER_PART = 2_000
 
 
-def items_seen_together(survivors: DataFrame, items_per_part: int | None = None) -> DataFrame:
+def items_seen_together(
+    survivors: DataFrame | Sequence[DataFrame], items_per_part: int | None = None
+) -> DataFrame:
     """Per pair of items that share an occasion: how many they share, how many each has, and the lift.
 
     The lift tells how much more often the two meet than if they turned up independently.
-    Takes deduplicated detections; those timed 0 have no known hour and are left out. A null
-    item is an ordinary one. item_a is the smaller by code point, null last.
+    Takes deduplicated detections, also in parts that have no location in common; those timed 0
+    have no known hour and are left out. A null item is an ordinary one. item_a is the smaller
+    by code point, null last.
     """
     part_size = items_per_part or ITEMS_PER_PART
     occasion = [S.LOC_ID, "hour"]
-    seen = stored_once(
-        survivors.where(F.col(S.TIME) != 0)
-        .select(S.LOC_ID, F.floor(F.col(S.TIME) / F.lit(MS_PER_HOUR)).alias("hour"), S.ITEM)
-        .distinct(),
-        "items-per-occasion",
-    )
+
+    def per_occasion(part: DataFrame) -> DataFrame:
+        hour = F.floor(F.col(S.TIME) / F.lit(MS_PER_HOUR)).alias("hour")
+        items = part.where(F.col(S.TIME) != 0).select(S.LOC_ID, hour, S.ITEM)
+        # Sorted by occasion and item once, which serves both the distinct items and their number.
+        return keep_one(items, [*occasion, S.ITEM], [F.col(S.ITEM)]).withColumn("size", F.count("*").over(Window.partitionBy(*occasion)))
+
+    seen = stored_once(each_part(survivors, per_occasion), "items-per-occasion")
     items = stored_once(
         seen.groupBy(S.ITEM).agg(F.count("*").alias("occasions")).withColumn("no", F.monotonically_increasing_id()),
         "items",
     )
+    # An item alone in its occasion meets no other.
     numbered = stored_once(
-        seen.join(items, seen[S.ITEM].eqNullSafe(items[S.ITEM])).select(*occasion, "no"), "numbered-items"
+        seen.where("size > 1").join(items, seen[S.ITEM].eqNullSafe(items[S.ITEM])).select(*occasion, "size", "no"),
+        "numbered-items",
     )
-    sizes = stored_once(numbered.groupBy(*occasion).agg(F.count("*").alias("size")), "occasions")
     parts = F.ceil(F.col("size") / part_size)
-    sized = numbered.join(sizes, occasion)
-    one = sized.select(*occasion, F.col("no").alias("one"), F.pmod("no", parts).alias("part"))
-    other = sized.select(*occasion, F.col("no").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    one = numbered.select(*occasion, F.col("no").alias("one"), F.pmod("no", parts).alias("part"))
+    other = numbered.select(*occasion, F.col("no").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     pairs = (
         one.join(other, [*occasion, "part"])
         .where("one < other")
         .groupBy("one", "other")
         .agg(F.count("*").alias("occasions_together"))
     )
-    total = sizes.count()
+    # An occasion of n items has n rows.
+    of_size = seen.groupBy("size").agg((F.count("*") / F.col("size")).alias("occasions"))
+    total = int(of_size.agg(F.sum("occasions")).first()[0] or 0)
 
     def with_item(rows: DataFrame, number: str) -> DataFrame:
         labels = items.select(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from tables import detections_df, locations_df
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sightrank import schemas as S
 from sightrank.functions.conform import SchemaError, conform_detections
 from sightrank.operators.ranking import count_items
-from sightrank.operators.dedup import dedup_detections
+from sightrank.operators.dedup import dedup_by_place, dedup_detections, each_part
 from sightrank.operators.lookup import unique_locations
 from sightrank.functions.conform import conform_locations
 from sightrank.plans.ranking_job import run_ranking_job, top_items_per_location
@@ -205,3 +208,17 @@ def test_hot_key_threshold_is_read_at_call_time(spark, monkeypatch):
     plan = lookup.lookup_location(survivors, names)._jdf.queryExecution().optimizedPlan().toString()
     assert "> 2)" in plan
     assert lookup.lookup_location(survivors, names).count() == 7
+
+
+def test_parts_by_place_hold_the_same_survivors(spark):
+    rows = [(loc, i % 3, i, "car", i) for loc in range(300) for i in range(10)]
+    rows += [(None, None, None, item, at) for item in (None, "b", "a") for at in (None, 5)]
+    rows += [(loc, camera, i, None, at) for loc, camera, i, _, at in rows[:900]]
+    rows += [(7, 1, 1000 + i % 900, "bus", i) for i in range(2000)]
+    detections = conform_detections(detections_df(spark, rows))
+    parts = dedup_by_place(detections, [S.LOC_ID])
+    together, busy = ({r[0] for r in part.select(S.LOC_ID).distinct().collect()} for part in parts)
+    assert 7 in busy and not together & busy and len(together) > 200
+    found = each_part(parts, lambda part: part).collect()
+    assert Counter(found) == Counter(dedup_detections(detections).collect())
+    assert each_part(dedup_by_place(detections.limit(0), [S.LOC_ID]), lambda part: part).count() == 0

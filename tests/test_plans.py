@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from tables import detections_df
+
 from sightrank import jobs
+from sightrank.operators import together
 from sightrank.plans.ranking_job import top_items_per_location
+from sightrank.session import stored_once
 
 
 def _plan(df) -> str:
@@ -74,3 +78,24 @@ def test_approximate_distinct_count_does_not_deduplicate(spark, data_root):
     plan = _plan(df)
     assert "Window" not in plan
     assert "hll_sketch_agg" in plan
+
+
+def many_places(spark, folder: str) -> str:
+    """A folder of tables with detections at many locations, each with a pair of items and one that is alone."""
+    rows = [(loc, i % 2, i, item, hour * 3_600_000) for loc in range(400) for i, (item, hour) in enumerate([("car", 1), ("bus", 1), ("van", 2)])]
+    detections_df(spark, rows).write.parquet(f"{folder}/detections.parquet")
+    return folder
+
+
+def test_items_of_an_occasion_meet_in_one_shuffle(spark, tmp_dir, monkeypatch):
+    shuffles, rows = {}, {}
+
+    def watched(df, purpose):
+        shuffles[purpose], rows[purpose] = _plan(df).count("Exchange"), df.count()
+        return stored_once(df, purpose)
+
+    monkeypatch.setattr(together, "stored_once", watched)
+    (pair,) = jobs.items_seen_together(spark, many_places(spark, tmp_dir)).collect()
+    assert tuple(pair) == ("bus", "car", 400, 400, 400, 2.0)
+    assert shuffles["items-per-occasion"] == 1
+    assert (rows["items-per-occasion"], rows["numbered-items"]) == (1200, 800)
