item_sightings: shuffle detections once, by camera

Symptom: item_sightings shuffled 548 MB for a table of 66 MB (6 million detections).
Evidence: Three shuffles moved nearly all rows: by detection for the dedup (146 MB), by cell of time (201 MB) and by camera and item (200 MB). Cells hardly reduced the rows.
Fix: Detections of a camera stay in one task from the dedup on and are joined into sightings there by one sort. Cameras too busy for that are still spread and reduced to cells first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1166 -> 836 s, shuffle 5.64 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.61 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 5200 -> 2918 s, shuffle 34.04 -> 9.10 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 9.60 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 1165 -> 783 s, shuffle 5.01 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.58 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -331,7 +331,7 @@ def item_sightings(
     spark: SparkSession, tables_dir: str, gap_ms: int = A.SIGHTING_GAP_MS
 ) -> DataFrame:
     """Each camera's detections of one item joined into sightings."""
-    return A.item_sightings(_survivors(spark, tables_dir), gap_ms)
+    return A.item_sightings(_survivors_by_place(spark, tables_dir, *A.CAMERA), gap_ms)
 
 
 def camera_activity_gaps(

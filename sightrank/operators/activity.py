@@ -1,48 +1,65 @@
 """What cameras did over time: sightings of one item, and hours in which nothing was detected.
 
-Both reports first reduce detections to cells of time inside every task, so the rows that
-meet in one group grow with the time that a camera ran and not with how much it saw.
+Before detections of a busy camera meet in one group, they are reduced to cells of time inside
+every task, so the rows of that group grow with the time it ran and not with how much it saw.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightrank import schemas as S
 from sightrank.functions.columns import MS_PER_HOUR
+from sightrank.operators.dedup import each_part
 
 #: Detections of an item further apart than this, in milliseconds, are different sightings.
 SIGHTING_GAP_MS = 30 * 60_000
 CAMERA = (S.LOC_ID, S.CAMERA_ID)
 
 
-def item_sightings(survivors: DataFrame, gap_ms: int = SIGHTING_GAP_MS) -> DataFrame:
+def item_sightings(survivors: DataFrame | Sequence[DataFrame], gap_ms: int = SIGHTING_GAP_MS) -> DataFrame:
     """Join each camera's detections of one item into sightings with start, end and count.
 
     A detection at most ``gap_ms`` after the one before belongs to the same sighting, which
-    may thus last far longer. Takes deduplicated detections; a null item is an ordinary one.
+    may thus last far longer. Takes deduplicated detections, also in parts that have no camera
+    in common; a null item is an ordinary one.
     """
-    # Detections within one cell lie at most the gap apart, so a cell never spans two sightings.
-    cell = F.floor(F.col(S.TIME) / F.lit(int(gap_ms) + 1))
-    cells = survivors.groupBy(*CAMERA, S.ITEM, cell.alias("cell")).agg(
-        F.min(S.TIME).alias("first"), F.max(S.TIME).alias("last"), F.count(F.lit(1)).alias("detections")
-    )
-    in_order = Window.partitionBy(*CAMERA, S.ITEM).orderBy("cell")
-    begins = F.coalesce(F.col("first") - F.lag("last").over(in_order) > int(gap_ms), F.lit(True))
-    return (
-        cells.withColumn("begins", begins.cast("long"))
-        .withColumn("sighting", F.sum("begins").over(in_order))
-        .groupBy(*CAMERA, S.ITEM, "sighting")
-        .agg(
-            F.min("first").alias("first_detected"),
-            F.max("last").alias("last_detected"),
-            F.sum("detections").alias("detection_count"),
+    in_order = Window.partitionBy(*CAMERA, S.ITEM).orderBy("first")
+
+    def joined(runs: DataFrame) -> DataFrame:
+        """Sightings of runs of detections; each is told by its last run, all in one sort."""
+        begins = F.coalesce(F.col("first") - F.lag("last").over(in_order) > int(gap_ms), F.lit(True))
+        ends = F.coalesce(F.lead("first").over(in_order) - F.col("last") > int(gap_ms), F.lit(True))
+        last_runs = (
+            runs.withColumn("begin", F.when(begins, F.col("first")))
+            .withColumn("ends", ends)
+            .withColumn("first_detected", F.max("begin").over(in_order))
+            .withColumn("counted", F.sum("detections").over(in_order))
+            .where("ends")
         )
-        .drop("sighting")
-    )
+        before = F.coalesce(F.lag("counted").over(in_order), F.lit(0))
+        return last_runs.select(
+            *CAMERA, S.ITEM, "first_detected", F.col("last").alias("last_detected"), (F.col("counted") - before).alias("detection_count")
+        )
+
+    def by_cell(part: DataFrame) -> DataFrame:
+        # Detections within one cell lie at most the gap apart, so a cell never spans two sightings.
+        cell = F.floor(F.col(S.TIME) / F.lit(int(gap_ms) + 1))
+        return joined(
+            part.groupBy(*CAMERA, S.ITEM, cell.alias("cell"))
+            .agg(F.min(S.TIME).alias("first"), F.max(S.TIME).alias("last"), F.count(F.lit(1)).alias("detections"))
+            .drop("cell")
+        )
+
+    def one_by_one(part: DataFrame) -> DataFrame:
+        time = F.col(S.TIME)
+        return joined(part.select(*CAMERA, S.ITEM, time.alias("first"), time.alias("last"), F.lit(1).alias("detections")))
+
+    return each_part(survivors, by_cell, one_by_one)
 
 
 def camera_activity_gaps(detections: DataFrame, as_of_ms: int | None = None) -> DataFrame:

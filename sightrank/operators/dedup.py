@@ -65,10 +65,20 @@ def dedup_by_place(detections: DataFrame, place: Sequence[str]) -> list[DataFram
     return [together, dedup_detections(detections.where(group.isin(busy)))] if busy else [together]
 
 
-def each_part(survivors: DataFrame | Sequence[DataFrame], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The results of ``step`` over a table of survivors, or over each of its parts, in one table."""
-    parts = [survivors] if isinstance(survivors, DataFrame) else survivors
-    return reduce(DataFrame.union, map(step, parts))
+def each_part(
+    survivors: DataFrame | Sequence[DataFrame],
+    step: Callable[[DataFrame], DataFrame],
+    together: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The results of ``step`` over a table of survivors, or over each of its parts, in one table.
+
+    ``together`` takes the place of ``step`` for the part that keeps places in one task: nothing
+    there moves any more, so it needs no reduction first.
+    """
+    if isinstance(survivors, DataFrame):
+        return step(survivors)
+    first, *others = survivors
+    return reduce(DataFrame.union, map(step, others), (together or step)(first))
 
 
 # The survivors as SQL, built on the ``conformed`` statement of

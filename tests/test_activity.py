@@ -10,7 +10,8 @@ import pytest
 from tables import detections_df
 
 from sightrank import schemas as S
-from sightrank.operators.activity import camera_activity_gaps, item_sightings
+from sightrank.operators.activity import CAMERA, camera_activity_gaps, item_sightings
+from sightrank.operators.dedup import dedup_by_place
 from sightrank.operators.delays import late_arrival_delays
 from sightrank.operators.together import items_seen_together
 
@@ -29,9 +30,7 @@ def detections(seed=1, count=600):
     return rows
 
 
-@pytest.mark.parametrize("gap", [0, 5 * 60_000, HOUR])
-def test_sightings_equal_a_plain_loop(spark, gap):
-    rows = detections()
+def sightings(rows, gap):
     times = defaultdict(list)
     for loc, camera, _, item, at in rows:
         times[loc, camera, item].append(at)
@@ -43,11 +42,27 @@ def test_sightings_equal_a_plain_loop(spark, gap):
             if i == len(found) or found[i] - found[i - 1] > gap:
                 expected.append((*key, found[start], found[i - 1], i - start))
                 start = i
+    return expected
+
+
+@pytest.mark.parametrize("gap", [0, 5 * 60_000, HOUR])
+def test_sightings_equal_a_plain_loop(spark, gap):
+    rows = detections()
     got = [tuple(r) for r in item_sightings(detections_df(spark, rows), gap).collect()]
-    assert Counter(got) == Counter(expected)
+    assert Counter(got) == Counter(sightings(rows, gap))
     assert sum(r[-1] for r in got) == len(rows)
 
 
+@pytest.mark.parametrize("gap", [0, 2])
+def test_sightings_of_quiet_and_busy_cameras(spark, gap):
+    rng = random.Random(6)
+    quiet = [(loc, 1, i, rng.choice(["car", None, ""]), rng.randint(-5, 9)) for loc in range(300) for i in range(12)]
+    rows = quiet + [(7, 2, i, "car", rng.choice([0, rng.randint(0, 900)])) for i in range(1500)]
+    parts = dedup_by_place(detections_df(spark, rows + rows[:99]), CAMERA)
+    assert len(parts) == 2
+    assert Counter(map(tuple, item_sightings(parts, gap).collect())) == Counter(sightings(rows, gap))
+
+
 @pytest.mark.parametrize("items_per_part", [1, 2, 1000])
 def test_pairs_equal_a_plain_loop(spark, items_per_part):
     rows = detections(2, 150) + [(9, 9, 1000 + i, f"item {i}", 5 * HOUR) for i in range(12)] + [(1, 1, 5000, "unset", 0)]

@@ -99,3 +99,9 @@ def test_items_of_an_occasion_meet_in_one_shuffle(spark, tmp_dir, monkeypatch):
     assert tuple(pair) == ("bus", "car", 400, 400, 400, 2.0)
     assert shuffles["items-per-occasion"] == 1
     assert (rows["items-per-occasion"], rows["numbered-items"]) == (1200, 800)
+
+
+def test_sightings_take_one_shuffle(spark, tmp_dir):
+    found = jobs.item_sightings(spark, many_places(spark, tmp_dir))
+    assert _plan(found).count("Exchange") == 1
+    assert found.count() == 1200
